@@ -1,0 +1,41 @@
+-- Clean haul points from the raw log and its corrections (reference SQL for tests).
+WITH first_lines AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY idlance ORDER BY row_no) AS rn FROM haul_records
+    ) WHERE rn = 1
+), texts AS (
+    SELECT *,
+        trim(replace(replace(coalesce(lon_inicio, lon_final), ',', '.'), chr(160), ''), ' ') AS lon_t,
+        trim(replace(replace(coalesce(lat_inicio, lat_final), ',', '.'), chr(160), ''), ' ') AS lat_t
+    FROM first_lines
+    WHERE coalesce(lon_inicio, lon_final) IS NOT NULL AND coalesce(lat_inicio, lat_final) IS NOT NULL
+), nums AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(lon_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(lon_t AS DOUBLE) END AS lon_v,
+        CASE WHEN regexp_full_match(lat_t, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(lat_t AS DOUBLE) END AS lat_v
+    FROM texts
+), fixes AS (
+    SELECT haul_id, bool_or(lon_corrected IS NULL) AS blocked,
+           min(lon_corrected) AS lo, max(lon_corrected) AS hi
+    FROM haul_fixes GROUP BY haul_id
+), decoded AS (
+    SELECT n.idlance, n.dia, n.profmax, n.profmin, f.blocked, f.lo, f.hi,
+        -(trunc(lon_v / 100000) + (lon_v - 100000 * trunc(lon_v / 100000)) / 1000 / 60) AS lon_dec,
+        trunc(lat_v / 100000) + (lat_v - 100000 * trunc(lat_v / 100000)) / 1000 / 60 AS lat
+    FROM nums n LEFT JOIN fixes f ON f.haul_id = n.idlance
+    WHERE lon_v IS NOT NULL AND lat_v IS NOT NULL
+)
+SELECT idlance AS haul_id,
+    lpad(regexp_extract(trim(dia, ' '), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})', 1), 2, '0') || '/' ||
+    lpad(regexp_extract(trim(dia, ' '), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})', 2), 2, '0') || '/' ||
+    regexp_extract(trim(dia, ' '), '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})', 3) AS date,
+    CASE WHEN lo = hi THEN lo ELSE lon_dec END AS lon,
+    lat,
+    greatest(CASE WHEN isnan(profmax) THEN NULL ELSE profmax END,
+             CASE WHEN isnan(profmin) THEN NULL ELSE profmin END) AS depth
+FROM decoded
+WHERE NOT coalesce(blocked, false)
+  AND NOT coalesce(lo <> hi, false)
+  AND greatest(CASE WHEN isnan(profmax) THEN NULL ELSE profmax END,
+               CASE WHEN isnan(profmin) THEN NULL ELSE profmin END) IS NOT NULL
+  AND regexp_matches(trim(dia, ' '), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')

@@ -1,0 +1,7 @@
+-- Sea tiles of the grid numbered in (j, i) order, sea being bit 1 of the mask (reference SQL for tests).
+SELECT CAST(row_number() OVER (ORDER BY j, i) - 1 AS BIGINT) AS tile_id, j, i,
+       lon AS tile_lon, lat AS tile_lat
+FROM grid_cells
+WHERE mask IS NOT NULL AND NOT isnan(mask) AND NOT isinf(mask)
+  AND mask IS DISTINCT FROM (SELECT min(fill_value) FROM layer_attrs WHERE variable = 'mask')
+  AND ((CAST(trunc(mask) AS BIGINT) % 65536 + 65536) % 65536) & 1 <> 0
