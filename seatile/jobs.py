@@ -1,8 +1,8 @@
 """Named jobs over a tables folder: each takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 The folder holds one Parquet dataset per input table (``haul_records.parquet``, ``grid_cells.parquet``
-and so on). Every job uses the library defaults for its parameters; call the operators directly for
-other settings.
+and so on). Every job uses the library defaults for its parameters; call the operators and plans
+directly for other settings or to write results.
 """
 
 from __future__ import annotations
@@ -10,24 +10,104 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatile.operators import cleaning, nearest
-from seatile.plans import conditions
+from seatile.operators import audit, cleaning, cube, extract, grid, nearest, products, regions, temporal
+from seatile.plans import conditions, monthly, product, requests
+from seatile.plans.ordering import global_rank
 from seatile.plans.tile_tables import HaulWorkspace, assigned_table, tile_days_table
-from seatile.sources.tables import Tables
+from seatile.sources.tables import Tables, haul_log_ingest as _ingest
 
 
 def _ws(spark: SparkSession, tables_dir: str) -> HaulWorkspace:
     return HaulWorkspace(Tables(spark, tables_dir))
 
 
-# --- cleaning ---------------------------------------------------------------------------------
+def _tables(spark: SparkSession, tables_dir: str) -> Tables:
+    return Tables(spark, tables_dir)
+
+
+# --- haul log and cleaning -------------------------------------------------------------------
+
+def haul_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(_tables(spark, tables_dir).haul_records)
+
+
+def dedupe_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = _tables(spark, tables_dir).haul_records.select(*cleaning.RAW_COLUMNS)
+    return cleaning.dedupe_first(r).select(*cleaning.RAW_COLUMNS)
+
+
+def points_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = _tables(spark, tables_dir).haul_records
+    return cleaning.points_with_position(r).select(
+        "row_no", "idlance", "lon_inicio", "lat_inicio", "lon_final", "lat_final"
+    )
+
+
+def decode_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.decode_positions(_tables(spark, tables_dir).haul_records)
+
+
+def drop_blocklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cleaning.drop_blocklisted(t.haul_records, t.haul_fixes).select("row_no", "idlance")
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.apply_corrections(_ws(spark, tables_dir).annotated)
+
+
+def normalize_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.normalize_days(_tables(spark, tables_dir).haul_records)
+
 
 def clean_hauls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ws(spark, tables_dir).points.select("haul_id", "date", "lon", "lat", "depth")
+
+
+def haul_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cleaning.cleaning_report(t.haul_records, t.haul_fixes)
+
+
+# --- grid -----------------------------------------------------------------------------------
+
+def mask_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return grid.mask_surface(_tables(spark, tables_dir).grid_cells)
+
+
+def sea_mask_bitwise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return grid.sea_mask_bitwise(t.grid_cells, t.layer_attrs, sea_value=1)
+
+
+def sea_mask_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return grid.sea_mask_categorical(t.grid_cells, t.layer_attrs)
+
+
+def tile_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ws(spark, tables_dir).grid.tiles.select("tile_id", "j", "i", "tile_lon", "tile_lat")
+
+
+def cell_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return grid.cell_bounds(_ws(spark, tables_dir).grid)
+
+
+def grid_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return grid.grid_validate(t.grid_cells, t.ocean_cube, t.ocean_surface)
+
+
+# --- reference latitude and nearest tile ------------------------------------------------------
+
+def reference_latitude(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
-    return ws.points.select("haul_id", "date", "lon", "lat", "depth")
+    return nearest.reference_latitudes(ws.points, ws.grid)
+
 
+def reference_latitude_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest.approx_median(_ws(spark, tables_dir).points, "lat")
 
-# --- nearest tile -----------------------------------------------------------------------------
 
 def nearest_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
@@ -35,20 +115,160 @@ def nearest_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched.select("haul_id", "tile_id", F.sqrt("d2").alias("dist"))
 
 
-def tile_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nearest_tile_within(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
-    return ws.tile_days.select("tile_id", "time", "tile_lon_center", "tile_lat_center", "deepest_depth")
+    return nearest.nearest_tile(ws.points, ws.grid, ws.lat0, tolerance=0.1).select("haul_id", "tile_id")
 
 
-def build_tile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tile_days_table(_ws(spark, tables_dir))
+def tile_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    matched = nearest.nearest_tile(ws.points, ws.grid, ws.lat0, tolerance=0.1)
+    return nearest.with_tile_centre(matched, ws.grid).select(
+        "haul_id", "tile_id", F.col("tile_j").alias("j"), F.col("tile_i").alias("i"),
+        "tile_lon_center", "tile_lat_center",
+    )
+
+
+def sample_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest.sample_points(_ws(spark, tables_dir).points, n=50, seed=0).select("haul_id", "lon", "lat")
+
+
+def nearest_exhaustive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    sample = nearest.sample_points(ws.points, n=50, seed=0)
+    return nearest.nearest_exhaustive(sample, ws.grid, ws.lat0)
 
 
 def assign_hauls_to_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assigned_table(_ws(spark, tables_dir))
 
 
-# --- conditions -------------------------------------------------------------------------------
+def assignment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    tiles_mean = ws.grid.tiles.agg(F.avg("tile_lat")).first()[0]
+    a = nearest.nearest_tile(ws.points, ws.grid, ws.lat0)
+    b = nearest.nearest_tile(ws.points, ws.grid, tiles_mean)
+    return audit.assignment_audit(a, b, ws.grid)
+
+
+def assignment_accuracy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    sample = nearest.sample_points(ws.points, n=50, seed=0).cache()
+    fast = nearest.nearest_tile(sample, ws.grid, ws.lat0)
+    exhaustive = nearest.nearest_exhaustive(sample, ws.grid, ws.lat0)
+    return audit.accuracy_summary(fast, exhaustive, ws.grid)
+
+
+# --- tile-days --------------------------------------------------------------------------------
+
+def tile_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ws(spark, tables_dir).tile_days.select(
+        "tile_id", "time", "tile_lon_center", "tile_lat_center", "deepest_depth"
+    )
+
+
+def build_tile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tile_days_table(_ws(spark, tables_dir))
+
+
+def tile_day_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract.tile_day_quality(_ws(spark, tables_dir).assigned)
+
+
+def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    td = _ws(spark, tables_dir).tile_days.select("tile_id", "time", "deepest_depth")
+    return global_rank(td, ["tile_id", "time"]).select("rank", "tile_id", "time", "deepest_depth")
+
+
+# --- regions ---------------------------------------------------------------------------------
+
+def bbox_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.bbox_extent(_ws(spark, tables_dir).points, pad=0.0)
+
+
+def bbox_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return regions.bbox_filter(ws.points, ws.tables.region_boxes)
+
+
+def bbox_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return regions.bbox_orphans(ws.points, ws.tables.region_boxes)
+
+
+def band_count_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.band_count_advice(_tables(spark, tables_dir).region_boxes)
+
+
+def lat_band_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return regions.lat_band_assign(ws.points, ws.tables.region_boxes, n_bands=3)
+
+
+def lat_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return regions.lat_band_summary(ws.points, ws.tables.region_boxes, n_bands=3)
+
+
+def first_containing_bbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return regions.first_containing_bbox(ws.grid.tiles, ws.tables.region_boxes)
+
+
+def static_layer_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return regions.static_layer_subset(t.grid_cells, t.region_boxes)
+
+
+# --- time ------------------------------------------------------------------------------------
+
+def normalize_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.normalize_utc(_tables(spark, tables_dir).fetch_windows)
+
+
+def time_blocks_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.time_blocks_by_count(_tables(spark, tables_dir).fetch_windows)
+
+
+def time_blocks_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.time_blocks_by_duration(_tables(spark, tables_dir).fetch_windows)
+
+
+def month_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return temporal.month_periods(_tables(spark, tables_dir).region_boxes)
+
+
+# --- cube ------------------------------------------------------------------------------------
+
+def cube_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cube.cube_dedupe(_tables(spark, tables_dir).ocean_cube)
+
+
+def cube_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cube.cube_subset(_tables(spark, tables_dir).ocean_cube)
+
+
+def cube_subset_many(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cube.cube_subset_many(t.ocean_cube, t.region_boxes)
+
+
+def tile_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return cube.tile_frame(ws.grid, ws.tables.ocean_cube, ws.tables.ocean_surface, "thetao")
+
+
+def tile_frame_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return cube.tile_frame_multi(ws.grid, ws.tables.ocean_cube, ws.tables.ocean_surface, ("thetao", "so"))
+
+
+def tile_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return cube.tile_time_series(ws.grid, ws.tables.ocean_cube, "thetao", 0.5)
+
+
+# --- conditions and extraction ----------------------------------------------------------------
 
 def tile_day_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
@@ -65,6 +285,66 @@ def surface_at_tile_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conditions.surface_at_tile_days(ws, ws.tables.ocean_surface)
 
 
-def haul_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return cleaning.cleaning_report(t.haul_records, t.haul_fixes)
+def tile_day_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return requests.tile_day_requests(ws, ws.tables.region_boxes)
+
+
+def tile_day_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return requests.tile_day_extract(ws, ws.tables.region_boxes, ws.tables.ocean_cube)
+
+
+def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return requests.pending_requests(ws, ws.tables.region_boxes, ws.tables.extract_log)
+
+
+def extract_top_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return requests.extract_top_up(ws, ws.tables.region_boxes, ws.tables.ocean_cube, ws.tables.extract_log)
+
+
+def coverage_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return requests.coverage_diff(ws, ws.tables.region_boxes, ws.tables.extract_log)
+
+
+def extract_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return product.extract_product(ws, ws.tables.ocean_cube, ws.tables.extract_log, n_bands=1)
+
+
+def tile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product.tile_series(extract_product(spark, tables_dir))
+
+
+# --- monthly exports -------------------------------------------------------------------------
+
+def period_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return monthly.period_export(ws.grid, ws.tables.ocean_cube, ws.tables.grid_cells)
+
+
+def concat_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.concat_periods(period_export(spark, tables_dir))
+
+
+def monthly_block_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.month_blocks(period_export(spark, tables_dir), n=None)
+
+
+def regional_monthly_cubes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    monthly.check_grid(ws.tables.ocean_cube, ws.tables.grid_cells)
+    return monthly.regional_monthly_cubes(ws.grid, ws.tables.ocean_cube, ws.tables.region_boxes)
+
+
+# --- product files ---------------------------------------------------------------------------
+
+def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.file_manifest(_tables(spark, tables_dir).product_files)
+
+
+def period_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.period_blocks(_tables(spark, tables_dir).product_files)
