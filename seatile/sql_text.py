@@ -1,0 +1,23 @@
+"""Reference SQL kept beside the operators, used to check their results on small tables.
+
+Each ``<name>.sql`` file is plain SQL over the input tables, registered as views under their table
+names. It states what one query returns, independently of how the Spark job computes it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+PACKAGE_DIR = Path(__file__).resolve().parent
+
+
+def reference_sql(name: str) -> str:
+    """The text of ``<name>.sql`` from whichever package folder holds it."""
+    found = sorted(PACKAGE_DIR.rglob(f"{name}.sql"))
+    if not found:
+        raise KeyError(f"no reference SQL named {name}")
+    return found[0].read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in PACKAGE_DIR.rglob("*.sql"))
