@@ -5,18 +5,44 @@ from __future__ import annotations
 import pytest
 
 from seatile import jobs
-from seatile.sql_text import reference_sql
+from seatile.operators import cleaning_sql, grid_sql, nearest_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
-# job name -> (job, reference SQL file name)
+# job name -> (job, reference SQL)
 CHECKED = {
-    "clean_hauls": (jobs.clean_hauls, "clean_hauls"),
-    "tile_catalog": (jobs.tile_catalog, "sea_tiles"),
+    "haul_log_ingest": (jobs.haul_log_ingest, cleaning_sql.HAUL_LOG_INGEST),
+    "dedupe_first": (jobs.dedupe_first, cleaning_sql.FIRST_LINE_PER_HAUL),
+    "points_with_position": (jobs.points_with_position, cleaning_sql.LINES_WITH_POSITION),
+    "decode_positions": (jobs.decode_positions, cleaning_sql.DECODED_POSITIONS),
+    "drop_blocklisted": (jobs.drop_blocklisted, cleaning_sql.UNBLOCKED_LINES),
+    "apply_corrections": (jobs.apply_corrections, cleaning_sql.CORRECTED_POINTS),
+    "normalize_days": (jobs.normalize_days, cleaning_sql.NORMALIZED_DAYS),
+    "clean_hauls": (jobs.clean_hauls, cleaning_sql.CLEAN_POINTS),
+    "haul_cleaning_report": (jobs.haul_cleaning_report, cleaning_sql.CLEANING_REPORT),
+    "mask_surface": (jobs.mask_surface, grid_sql.MASK_SURFACE),
+    "sea_mask_bitwise": (jobs.sea_mask_bitwise, grid_sql.SEA_BY_BIT),
+    "sea_mask_categorical": (jobs.sea_mask_categorical, grid_sql.SEA_BY_CLASS),
+    "tile_catalog": (jobs.tile_catalog, grid_sql.SEA_TILES),
+    "cell_bounds": (jobs.cell_bounds, grid_sql.TILE_RECTANGLES),
+    "grid_validate": (jobs.grid_validate, grid_sql.SOURCE_GRID_CHECK),
+    "reference_latitude": (jobs.reference_latitude, nearest_sql.REFERENCE_LATITUDES),
+    "nearest_tile": (jobs.nearest_tile, nearest_sql.NEAREST_TILE),
+    "nearest_tile_within": (jobs.nearest_tile_within, nearest_sql.NEAREST_TILE_WITHIN_TENTH),
+    "tile_lookup": (jobs.tile_lookup, nearest_sql.TILE_CENTRES_WITHIN_TENTH),
+    "sample_points": (jobs.sample_points, nearest_sql.SEEDED_SAMPLE),
+    "nearest_exhaustive": (jobs.nearest_exhaustive, nearest_sql.SAMPLE_NEAREST_EXHAUSTIVE),
+    "assign_hauls_to_tiles": (jobs.assign_hauls_to_tiles, nearest_sql.ASSIGNED_HAULS),
+    "assignment_audit": (jobs.assignment_audit, nearest_sql.ASSIGNMENT_COMPARISON),
+    "assignment_accuracy_audit": (jobs.assignment_accuracy_audit, nearest_sql.SAMPLE_ACCURACY),
+    "tile_days": (jobs.tile_days, nearest_sql.TILE_DAYS),
+    "build_tile_tables": (jobs.build_tile_tables, nearest_sql.TILE_DAYS_TABLE),
+    "tile_day_quality": (jobs.tile_day_quality, nearest_sql.TILE_DAY_VIOLATIONS),
+    "ordered_series": (jobs.ordered_series, nearest_sql.RANKED_TILE_DAYS),
 }
 
 
 @pytest.mark.parametrize("name", sorted(CHECKED))
 def test_job_matches_reference_sql(spark, medium_tables, name):
-    job, sql_name = CHECKED[name]
-    cols, rows = duckdb_rows(medium_tables, reference_sql(sql_name))
+    job, sql = CHECKED[name]
+    cols, rows = duckdb_rows(medium_tables, sql)
     assert_same_rows(job(spark, medium_tables), cols, rows)
