@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from seatile import jobs
-from seatile.operators import cleaning_sql, grid_sql, nearest_sql
+from seatile.operators import cleaning_sql, cube_sql, grid_sql, nearest_sql, products_sql, regions_sql, temporal_sql
+from seatile.plans import extraction_sql, monthly_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
 # job name -> (job, reference SQL)
@@ -38,6 +39,40 @@ CHECKED = {
     "build_tile_tables": (jobs.build_tile_tables, nearest_sql.TILE_DAYS_TABLE),
     "tile_day_quality": (jobs.tile_day_quality, nearest_sql.TILE_DAY_VIOLATIONS),
     "ordered_series": (jobs.ordered_series, nearest_sql.RANKED_TILE_DAYS),
+    "bbox_extent": (jobs.bbox_extent, regions_sql.POINT_EXTENTS),
+    "bbox_filter": (jobs.bbox_filter, regions_sql.POINTS_IN_BOXES),
+    "bbox_orphans": (jobs.bbox_orphans, regions_sql.POINTS_OUTSIDE_FIRST_BOX),
+    "band_count_advice": (jobs.band_count_advice, regions_sql.BAND_ADVICE),
+    "lat_band_assign": (jobs.lat_band_assign, regions_sql.POINT_BANDS),
+    "lat_band_summary": (jobs.lat_band_summary, regions_sql.BAND_SUMMARY),
+    "first_containing_bbox": (jobs.first_containing_bbox, regions_sql.FIRST_BOX_PER_TILE),
+    "static_layer_subset": (jobs.static_layer_subset, regions_sql.CELLS_IN_BOXES),
+    "normalize_utc": (jobs.normalize_utc, temporal_sql.UTC_WINDOWS),
+    "time_blocks_by_count": (jobs.time_blocks_by_count, temporal_sql.EQUAL_BLOCKS),
+    "time_blocks_by_duration": (jobs.time_blocks_by_duration, temporal_sql.FIXED_LENGTH_BLOCKS),
+    "month_periods": (jobs.month_periods, temporal_sql.MONTHS_OF_BOX_YEARS),
+    "cube_dedupe": (jobs.cube_dedupe, cube_sql.DISTINCT_CUBE_ROWS),
+    "cube_subset": (jobs.cube_subset, cube_sql.CUBE_IN_DEFAULT_BOX),
+    "cube_subset_many": (jobs.cube_subset_many, cube_sql.CUBE_PER_BOX_MONTH),
+    "tile_frame": (jobs.tile_frame, cube_sql.TEMPERATURE_TILE_FRAME),
+    "tile_frame_multi": (jobs.tile_frame_multi, cube_sql.TEMPERATURE_SALINITY_FRAME),
+    "tile_time_series": (jobs.tile_time_series, cube_sql.SURFACE_TEMPERATURE_SERIES),
+    "file_manifest": (jobs.file_manifest, products_sql.PRODUCT_MANIFEST),
+    "period_blocks": (jobs.period_blocks, products_sql.MONTHLY_FILE_BLOCKS),
+    "tile_day_conditions": (jobs.tile_day_conditions, extraction_sql.TILE_DAY_CONDITIONS),
+    "haul_conditions": (jobs.haul_conditions, extraction_sql.HAUL_LEVELS),
+    "surface_at_tile_days": (jobs.surface_at_tile_days, extraction_sql.TILE_DAY_SURFACE),
+    "tile_day_requests": (jobs.tile_day_requests, extraction_sql.REQUESTS_IN_BOXES),
+    "tile_day_extract": (jobs.tile_day_extract, extraction_sql.REQUEST_ROWS),
+    "pending_requests": (jobs.pending_requests, extraction_sql.PENDING_REQUESTS),
+    "extract_top_up": (jobs.extract_top_up, extraction_sql.TOP_UP_ROWS),
+    "coverage_diff": (jobs.coverage_diff, extraction_sql.COVERAGE_DIFF),
+    "extract_product": (jobs.extract_product, extraction_sql.UNFINISHED_PRODUCT),
+    "tile_export": (jobs.tile_export, extraction_sql.TILE_SERIES),
+    "period_export": (jobs.period_export, monthly_sql.MONTHLY_TILE_ROWS),
+    "concat_periods": (jobs.concat_periods, monthly_sql.MONTHLY_TILE_ROWS),
+    "monthly_block_export": (jobs.monthly_block_export, monthly_sql.MONTHLY_ROWS_ONE_BLOCK),
+    "regional_monthly_cubes": (jobs.regional_monthly_cubes, monthly_sql.REGIONAL_MONTHLY_ROWS),
 }
 
 
