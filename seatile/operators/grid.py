@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatile.session import broadcast_if_small, materialize
+from seatile.session import broadcast_if_small, keep
 from seatile.sources.tables import require_columns
 
 MASK_VARIABLE = "mask"
@@ -164,8 +164,8 @@ class TileGrid:
             flag = F.col("is_sea")
         flagged = cells.select("j", "i", "lon", "lat", "mask", flag.alias("is_sea"))
         numbered = number_tiles(flagged).select("j", "i", "tile_id")
-        all_cells = materialize(flagged.join(numbered, ["j", "i"], "left"))
-        tiles = materialize(
+        all_cells = keep(flagged.join(numbered, ["j", "i"], "left"))
+        tiles = keep(
             all_cells.filter(F.col("tile_id").isNotNull()).select(
                 "tile_id", "j", "i", F.col("lon").alias("tile_lon"), F.col("lat").alias("tile_lat")
             )
@@ -176,8 +176,8 @@ class TileGrid:
         return cls(
             cells=all_cells,
             tiles=tiles,
-            lon_axis=materialize(axis(all_cells, "i", "lon")),
-            lat_axis=materialize(axis(all_cells, "j", "lat")),
+            lon_axis=keep(axis(all_cells, "i", "lon")),
+            lat_axis=keep(axis(all_cells, "j", "lat")),
             n_tiles=counts["tiles"],
             n_cells=counts["cells"],
         )

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from seatile.functions.metric import lon_scale, squared_distance
 from seatile.operators.grid import GridError, TileGrid
-from seatile.session import broadcast_if_small, materialize
+from seatile.session import broadcast_if_small, keep
 
 # Number of values below which an exact median runs as one aggregate.
 SMALL_MEDIAN_LIMIT = 1_000_000
@@ -149,7 +149,7 @@ class _AxisBins:
         hi_bin = F.when(
             F.col("next").isNull(), F.lit(self.n_bins - 1)
         ).otherwise(F.least(self.bin_of((F.col("value") + F.col("next")) / 2) + 1, F.lit(self.n_bins - 1)))
-        self.table = materialize(
+        self.table = keep(
             ordered.select(
                 F.explode(F.sequence(lo_bin, hi_bin)).alias("bin"),
                 F.struct(F.col("value").alias("value"), F.col("idx").alias("idx")).alias("cand"),
@@ -265,10 +265,10 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
                     side: float):
     """Resolve points whose snapped cell is not sea, in rounds of growing bucket side."""
     base_cols = remaining.columns
-    todo = materialize(remaining)
+    todo = keep(remaining)
     if todo.isEmpty():
         return []
-    coast = materialize(
+    coast = keep(
         coastal_tiles(grid).select(
             "tile_id", (F.lit(c) * F.col("tile_lon")).alias("tx"), F.col("tile_lat").alias("ty")
         )
@@ -294,7 +294,7 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
             .groupBy("bx", "by")
             .agg(F.collect_list("t").alias("cands"))
         )
-        buckets = broadcast_if_small(materialize(buckets), max_rows=200_000, rows=9 * n_coast)
+        buckets = broadcast_if_small(keep(buckets), max_rows=200_000, rows=9 * n_coast)
         joined = todo.withColumn("bx", _bucket(x, side)).withColumn("by", _bucket(y, side)).join(
             buckets, ["bx", "by"], "left"
         )
@@ -314,7 +314,7 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
             scored.filter(done).select(*base_cols, F.col("_best.tile_id").alias("tile_id"),
                                        F.col("_best.d2").alias("d2"))
         )
-        todo = materialize(scored.filter(~done).select(*base_cols))
+        todo = keep(scored.filter(~done).select(*base_cols))
         if todo.isEmpty():
             break
         side *= LEVEL_GROWTH

@@ -14,25 +14,34 @@ from pyspark.sql import functions as F
 
 from seatile.operators import cleaning, extract, nearest
 from seatile.operators.grid import TileGrid
-from seatile.session import materialize
+from seatile.session import keep, materialize
 from seatile.sources.tables import Tables
 
 
 class HaulWorkspace:
     """Shared, lazily computed intermediates of the haul-to-tile pipeline for one tables folder."""
 
-    def __init__(self, tables: Tables, sea_value: int = 1):
+    def __init__(self, tables: Tables, sea_value: int = 1, grid: TileGrid | None = None):
         self.tables = tables
         self.sea_value = sea_value
+        if grid is not None:
+            self.__dict__["grid"] = grid
 
     @property
     def spark(self):
         return self.tables.spark
 
+    def release(self) -> None:
+        """Unpersist the haul intermediates computed so far (the grid is left alone)."""
+        for name in ("annotated", "points", "assigned", "tile_days"):
+            frame = self.__dict__.pop(name, None)
+            if frame is not None:
+                frame.unpersist()
+
     @cached_property
     def annotated(self) -> DataFrame:
         """First line of each haul id with decoded fields and its cleaning reason."""
-        return materialize(cleaning.annotate_first_lines(self.tables.haul_records, self.tables.haul_fixes))
+        return keep(cleaning.annotate_first_lines(self.tables.haul_records, self.tables.haul_fixes))
 
     @cached_property
     def points(self) -> DataFrame:

@@ -49,17 +49,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several later uses.
+    """Compute an expensive intermediate once, for several later uses, and cut its lineage.
 
+    For frames that grow with the fact tables and sit behind shuffles (clean points, for instance).
     With a shared checkpoint folder configured the result is written there (``checkpoint``), which
-    cuts lineage and survives the loss of executors. Without one, the frame is persisted to memory and
-    disk on first use; lost blocks are then recomputed from lineage.
+    cuts lineage and survives the loss of executors; it is persisted while being written so it is
+    computed only once. Without one, the frame is persisted to memory and disk on first use; lost
+    blocks are then recomputed from lineage.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Compute a small, grid-bounded frame once (axes, tiles, search buckets) for reuse.
+
+    Same as ``materialize``: reusing a written frame keeps later plans short, which matters because
+    these frames enter many joins.
+    """
+    return materialize(df)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """Hint a broadcast only when ``df`` is known to hold at most ``max_rows`` rows.
 

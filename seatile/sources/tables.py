@@ -86,13 +86,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder; each table is read at most once per instance."""
+    """Lazy access to the input tables of one folder; each table is read at most once per instance.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``frames`` replaces some tables with DataFrames, for instance the haul lines seen so far by a
+    stream, while the others are still read from the folder.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.frames = dict(frames or {})
 
     def read(self, name: str) -> DataFrame:
+        """The table ``name``: a frame given at construction, else the Parquet dataset in the folder."""
+        if name in self.frames:
+            return self.frames[name]
         return read_table(self.spark, self.tables_dir, name)
 
     @cached_property
