@@ -14,6 +14,7 @@ from seatile.operators import audit, cleaning, cube, extract, grid, nearest, pro
 from seatile.plans import conditions, monthly, product, requests
 from seatile.plans.ordering import global_rank
 from seatile.plans.tile_tables import HaulWorkspace, assigned_table, tile_days_table
+from seatile.session import shared_folder
 from seatile.sources.tables import Tables, haul_log_ingest as _ingest
 
 
@@ -319,6 +320,24 @@ def tile_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product.tile_series(extract_product(spark, tables_dir))
 
 
+def product_publish(spark: SparkSession, tables_dir: str, prefix: str | None = None) -> DataFrame:
+    """Publish the assigned points, tile-days and product series, zstd-compressed, under ``prefix``.
+
+    Without ``prefix`` a new folder on the session's shared checkpoint storage is used. Returns the
+    manifest of written files, read back from storage.
+    """
+    ws = _ws(spark, tables_dir)
+    series = product.tile_series(
+        product.extract_product(ws, ws.tables.ocean_cube, ws.tables.extract_log, n_bands=1)
+    )
+    written = product.publish(
+        {"assigned": assigned_table(ws), "tile_days": tile_days_table(ws), "series": series},
+        prefix or shared_folder(spark, "published"),
+        slug="prod_tsal",
+    )
+    return product.published_manifest(spark, written)
+
+
 # --- monthly exports -------------------------------------------------------------------------
 
 def period_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,6 +138,30 @@ def write_tile_series(rows: DataFrame, out_dir: str) -> DataFrame:
     return series
 
 
+# Types of the product's series columns when read back from text.
+SERIES_TYPES = {
+    "seq": "bigint", "time": "timestamp", "depth": "double", "lon": "double", "lat": "double",
+    "thetao": "float", "so": "float",
+}
+
+
+def csv_file_headers(spark: SparkSession, root: str, folder: str = "/csv/all/") -> DataFrame:
+    """``path, header``: the first line of every per-tile CSV file under ``root``.
+
+    Only the first 4 KiB of each file are decoded, on the executors.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .filter(F.col("path").contains(folder))
+    )
+    head = F.decode(F.substring(F.col("content"), 1, 4096), "UTF-8")
+    first_line = F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
+    return files.select("path", first_line.alias("header"))
+
+
 def amalgamate_series(spark: SparkSession, paths_by_header: dict[str, list[str]]) -> DataFrame:
     """Union per-tile CSV series by column name, with ``tile_id`` from each file name as first column.
 
@@ -145,7 +169,7 @@ def amalgamate_series(spark: SparkSession, paths_by_header: dict[str, list[str]]
     one CSV scan, and groups are unioned by name with missing columns as NULL.
     """
     out = None
-    for header, paths in paths_by_header.items():
+    for header, paths in sorted(paths_by_header.items()):
         cols = [c.strip() for c in header.split(",")]
         schema = ", ".join(f"`{c}` STRING" for c in cols)
         df = (
@@ -163,10 +187,30 @@ def amalgamate_series(spark: SparkSession, paths_by_header: dict[str, list[str]]
     return out
 
 
+def amalgamate_tiles(spark: SparkSession, product_root: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Every ``*/csv/all/*.csv`` series under ``product_root`` in one table, columns aligned by name.
+
+    ``tile_id`` comes from the first run of digits in each file's name. Known series columns get
+    their types back (``types`` overrides); others stay text. No files gives an empty table.
+    """
+    groups = (
+        csv_file_headers(spark, product_root)
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+        .collect()
+    )
+    rows = amalgamate_series(spark, {g["header"]: list(g["paths"]) for g in groups})
+    wanted = {**SERIES_TYPES, **(types or {})}
+    return rows.select(
+        *[F.col(f"`{c}`").cast(wanted[c]).alias(c) if c in wanted else F.col(f"`{c}`") for c in rows.columns]
+    )
+
+
 def publish(tables: dict[str, DataFrame], prefix: str, slug: str, compression: str = "zstd") -> dict[str, str]:
     """Write each result table compressed under ``<prefix>/<slug>/<name>`` on any Hadoop file system.
 
-    Publishing only writes: it never deletes its inputs. Returns the written paths by table name.
+    ``prefix`` may be any URI Spark can write (object store, HDFS, a shared folder). Publishing only
+    writes: it never deletes its inputs. Returns the written paths by table name.
     """
     written = {}
     base = f"{prefix.rstrip('/')}/{slug}"
@@ -175,3 +219,20 @@ def publish(tables: dict[str, DataFrame], prefix: str, slug: str, compression: s
         df.write.mode("overwrite").option("compression", compression).parquet(path)
         written[name] = path
     return written
+
+
+def published_manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
+    """``table, file, bytes, rows`` for every file of the published tables, read back from storage."""
+    out = None
+    for name, path in sorted(written.items()):
+        files = (
+            spark.read.parquet(path)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+            .groupBy("file")
+            .agg(F.max("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table"), "file", "bytes", "rows")
+        )
+        out = files if out is None else out.unionByName(files)
+    if out is None:
+        return spark.createDataFrame([], "table STRING, file STRING, bytes BIGINT, rows BIGINT")
+    return out

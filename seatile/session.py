@@ -48,6 +48,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return path
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path ``<checkpoint folder>/<name>-<unique id>`` on the session's shared storage.
+
+    Used by jobs that must write before they can return a result (published products, stream
+    state). Fails when no checkpoint folder is configured, rather than falling back to local disk.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output path")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an expensive intermediate once, for several later uses, and cut its lineage.
 
