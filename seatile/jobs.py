@@ -367,3 +367,48 @@ def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.period_blocks(_tables(spark, tables_dir).product_files)
+
+
+# --- reports of rows that jobs leave out -------------------------------------------------------
+
+def quarantined_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First haul lines whose position text does not decode: ``row_no, haul_id, reason``."""
+    return cleaning.quarantined_positions(_ws(spark, tables_dir).annotated)
+
+
+def conflicting_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Haul ids whose correction rows give two different corrected longitudes."""
+    return cleaning.conflicting_corrections(_tables(spark, tables_dir).haul_fixes)
+
+
+def unreal_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean points whose dd/MM/yyyy day does not exist, left out of the tile-days."""
+    return _ws(spark, tables_dir).unreal_days()
+
+
+def tiles_in_no_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sea tiles whose centre lies in no usable region box."""
+    ws = _ws(spark, tables_dir)
+    return regions.tiles_in_no_box(ws.grid.tiles, ws.tables.region_boxes)
+
+
+def requests_in_no_box(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tile-days whose tile centre lies in no usable region box, so no request is made for them."""
+    ws = _ws(spark, tables_dir)
+    return requests.requests_in_no_box(ws, ws.tables.region_boxes)
+
+
+def rejected_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch windows that cannot be split into blocks by count, with the reason."""
+    return temporal.rejected_windows(_tables(spark, tables_dir).fetch_windows, "n_chunks")
+
+
+def cube_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file of the cube, how many rows were loaded twice and are removed as copies."""
+    return cube.cube_copies(_tables(spark, tables_dir).ocean_cube)
+
+
+def grid_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source files of the cube with a cell whose position differs from the static grid."""
+    t = _tables(spark, tables_dir)
+    return cube.grid_mismatches(t.ocean_cube, t.grid_cells)
