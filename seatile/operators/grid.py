@@ -165,19 +165,19 @@ class TileGrid:
         flagged = cells.select("j", "i", "lon", "lat", "mask", flag.alias("is_sea"))
         numbered = number_tiles(flagged).select("j", "i", "tile_id")
         all_cells = keep(flagged.join(numbered, ["j", "i"], "left"))
-        tiles = keep(
-            all_cells.filter(F.col("tile_id").isNotNull()).select(
-                "tile_id", "j", "i", F.col("lon").alias("tile_lon"), F.col("lat").alias("tile_lat")
-            )
-        )
         counts = all_cells.agg(
             F.count(F.lit(1)).alias("cells"), F.count("tile_id").alias("tiles")
         ).first()
+        # The tiles are a filter over the written cells: cheap to re-read, so not written again.
+        tiles = all_cells.filter(F.col("tile_id").isNotNull()).select(
+            "tile_id", "j", "i", F.col("lon").alias("tile_lon"), F.col("lat").alias("tile_lat")
+        )
+        # An axis has one row per grid row or column, so a single partition always holds it.
         return cls(
             cells=all_cells,
             tiles=tiles,
-            lon_axis=keep(axis(all_cells, "i", "lon")),
-            lat_axis=keep(axis(all_cells, "j", "lat")),
+            lon_axis=keep(axis(all_cells, "i", "lon").coalesce(1)),
+            lat_axis=keep(axis(all_cells, "j", "lat").coalesce(1)),
             n_tiles=counts["tiles"],
             n_cells=counts["cells"],
         )

@@ -149,6 +149,7 @@ class _AxisBins:
         hi_bin = F.when(
             F.col("next").isNull(), F.lit(self.n_bins - 1)
         ).otherwise(F.least(self.bin_of((F.col("value") + F.col("next")) / 2) + 1, F.lit(self.n_bins - 1)))
+        # Bins are bounded by the axis extent over its smallest step; one partition holds them.
         self.table = keep(
             ordered.select(
                 F.explode(F.sequence(lo_bin, hi_bin)).alias("bin"),
@@ -156,6 +157,7 @@ class _AxisBins:
             )
             .groupBy("bin")
             .agg(F.collect_list("cand").alias("cands"))
+            .coalesce(1)
         )
 
     def bin_of(self, v):
@@ -294,7 +296,7 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
             .groupBy("bx", "by")
             .agg(F.collect_list("t").alias("cands"))
         )
-        buckets = broadcast_if_small(keep(buckets), max_rows=200_000, rows=9 * n_coast)
+        buckets = broadcast_if_small(buckets, max_rows=200_000, rows=9 * n_coast)
         joined = todo.withColumn("bx", _bucket(x, side)).withColumn("by", _bucket(y, side)).join(
             buckets, ["bx", "by"], "left"
         )
@@ -307,14 +309,17 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
                 ),
             )
         )
-        scored = joined.withColumn("_best", best)
         limit = (SAFE_FRACTION * side) ** 2
-        done = F.col("_best").isNotNull() & (F.col("_best.d2") < F.lit(limit))
-        parts.append(
-            scored.filter(done).select(*base_cols, F.col("_best.tile_id").alias("tile_id"),
-                                       F.col("_best.d2").alias("d2"))
+        # Each round is computed once: the finished points and the rest both read the written result.
+        scored = keep(
+            joined.select(
+                *base_cols,
+                best["tile_id"].alias("tile_id"),
+                best["d2"].alias("d2"),
+            ).withColumn("_done", F.coalesce(F.col("d2") < F.lit(limit), F.lit(False)))
         )
-        todo = keep(scored.filter(~done).select(*base_cols))
+        parts.append(scored.filter(F.col("_done")).select(*base_cols, "tile_id", "d2"))
+        todo = scored.filter(~F.col("_done")).select(*base_cols)
         if todo.isEmpty():
             break
         side *= LEVEL_GROWTH

@@ -65,17 +65,16 @@ def shared_folder(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an expensive intermediate once, for several later uses, and cut its lineage.
 
-    For frames that grow with the fact tables and sit behind shuffles (clean points, for instance).
-    With a shared checkpoint folder configured the result is written there (``checkpoint``), which
-    cuts lineage and survives the loss of executors; it is persisted while being written so it is
-    computed only once. Without one, the frame is persisted to memory and disk on first use; lost
-    blocks are then recomputed from lineage.
+    With a shared checkpoint folder configured the frame is written there as a Parquet table (one
+    job) and read back, which cuts lineage, survives the loss of executors and lets later jobs read
+    only the columns and row groups they need. Without one, the frame is persisted to memory and disk
+    on first use; lost blocks are then recomputed from lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        written = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return written
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        path = shared_folder(spark, "stage")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
