@@ -211,7 +211,7 @@ def cube_subset_many(cube: DataFrame, boxes: DataFrame, bucket_deg: float = 1.0)
 
 def grid_mismatches(cube: DataFrame, cells: DataFrame) -> DataFrame:
     """Source files with a cell whose lon or lat differs from the grid at the same ``(j, i)``."""
-    g = F.broadcast(cells.select("j", "i", F.col("lon").alias("_glon"), F.col("lat").alias("_glat")))
+    g = broadcast_if_small(cells.select("j", "i", F.col("lon").alias("_glon"), F.col("lat").alias("_glat")))
     pairs = cube.select("source_file", "j", "i", "lon", "lat").distinct()
     return (
         pairs.join(g, ["j", "i"], "left")

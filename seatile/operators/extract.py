@@ -51,17 +51,19 @@ def tile_days(assigned: DataFrame) -> DataFrame:
 
 def tile_day_quality(assigned: DataFrame, max_examples: int = 10) -> DataFrame:
     """Violations that stop tile-days: impossible days (count and first texts) and depthless tiles."""
-    spark = assigned.sparkSession
     bad = assigned.filter(F.col("day").isNull())
-    n_bad = bad.agg(F.count(F.lit(1)).alias("n"))
     examples = (
         bad.select("date").filter(F.col("date").isNotNull()).distinct().orderBy("date").limit(max_examples)
-        .agg(F.array_sort(F.collect_list("date")).alias("examples"))
+        .select(F.lit(0).cast("bigint").alias("n"), F.array("date").alias("examples"))
     )
-    bad_row = n_bad.crossJoin(examples).select(
+    counted = bad.select(F.lit(1).cast("bigint").alias("n"), F.array().cast("array<string>").alias("examples"))
+    # One global aggregate over the counted rows and at most ``max_examples`` example rows.
+    bad_row = counted.unionByName(examples).agg(
+        F.sum("n").alias("n"), F.array_sort(F.flatten(F.collect_list("examples"))).alias("examples")
+    ).select(
         F.lit("bad_day").alias("kind"),
         F.lit(None).cast("bigint").alias("tile_id"),
-        F.col("n").cast("bigint").alias("n"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         F.coalesce("examples", F.array().cast("array<string>")).alias("examples"),
     )
     no_depth = (
@@ -75,7 +77,6 @@ def tile_day_quality(assigned: DataFrame, max_examples: int = 10) -> DataFrame:
             F.array().cast("array<string>").alias("examples"),
         )
     )
-    del spark
     return bad_row.unionByName(no_depth)
 
 

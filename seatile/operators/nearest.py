@@ -338,16 +338,28 @@ def with_tile_centre(assigned: DataFrame, grid: TileGrid, prefix: str = "tile_")
 def nearest_exhaustive(sample: DataFrame, grid: TileGrid, lat0: float, id_col: str = "haul_id") -> DataFrame:
     """Nearest tile by checking every tile, for a bounded sample of points (the audit baseline).
 
-    The sample is broadcast and every tile is scored against it; a per-point minimum with partial
-    aggregation keeps one candidate per point and task.
+    The sample (a few dozen points, bounded by its ``n``) becomes a constant array; every tile
+    scores itself against each sampled point in a projection, and a per-point minimum with partial
+    aggregation keeps one candidate per point and task. No join is involved.
     """
     grid.require_sea()
     c = lon_scale(lat0)
-    s = F.broadcast(sample.select(id_col, F.col("lon").alias("_plon"), F.col("lat").alias("_plat")))
-    pairs = grid.tiles.crossJoin(s)
-    d2 = squared_distance(F.col("_plon"), F.col("_plat"), F.col("tile_lon"), F.col("tile_lat"), c)
-    best = pairs.groupBy(id_col).agg(F.min(F.struct(d2.alias("d2"), F.col("tile_id"))).alias("b"))
-    return best.select(id_col, F.col("b.tile_id").alias("tile_id"), F.col("b.d2").alias("d2"))
+    picked = sample.select(id_col, "lon", "lat").collect()
+    if not picked:
+        return sample.sparkSession.createDataFrame([], f"{id_col} bigint, tile_id bigint, d2 double")
+    points = F.array(*[
+        F.struct(F.lit(r[id_col]).alias("id"), F.lit(float(r["lon"])).alias("lon"), F.lit(float(r["lat"])).alias("lat"))
+        for r in picked
+    ])
+    scored = grid.tiles.select(
+        "tile_id", "tile_lon", "tile_lat", F.explode(points).alias("p")
+    ).select(
+        F.col("p.id").alias(id_col),
+        squared_distance(F.col("p.lon"), F.col("p.lat"), F.col("tile_lon"), F.col("tile_lat"), c).alias("d2"),
+        "tile_id",
+    )
+    best = scored.groupBy(id_col).agg(F.min(F.struct("d2", "tile_id")).alias("b"))
+    return best.select(F.col(id_col).cast("bigint"), F.col("b.tile_id").alias("tile_id"), F.col("b.d2").alias("d2"))
 
 
 def sample_points(points: DataFrame, n: int = 50, seed: int = 0, id_col: str = "haul_id") -> DataFrame:
