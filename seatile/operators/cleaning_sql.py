@@ -130,3 +130,18 @@ SELECT r.reason, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS n
 FROM reasons r LEFT JOIN counts c USING (reason)
 GROUP BY r.reason, r.step
 """
+
+QUARANTINED_POSITIONS = f"""
+WITH {ANNOTATED_CTES}
+SELECT row_no, idlance AS haul_id, status AS reason FROM annotated WHERE reason = 'bad_position'
+"""
+
+CONFLICTING_CORRECTIONS = """
+SELECT haul_id FROM haul_fixes GROUP BY haul_id
+HAVING min(lon_corrected) <> max(lon_corrected) AND NOT bool_or(lon_corrected IS NULL)
+"""
+
+UNREAL_DAYS = f"""
+WITH {ANNOTATED_CTES}
+SELECT haul_id, date FROM points WHERE try_strptime(date, '%d/%m/%Y') IS NULL
+"""

@@ -51,3 +51,16 @@ SELECT DISTINCT c.time, t.tile_id, c.thetao AS value
 FROM ocean_cube c JOIN tiles t USING (j, i)
 WHERE c.depth = 0.5 AND c.thetao IS NOT NULL
 """
+
+COPIES_PER_FILE = """
+SELECT source_file, CAST(sum(n - 1) AS BIGINT) AS removed_copies
+FROM (SELECT source_file, time, depth_idx, j, i, count(*) AS n FROM ocean_cube GROUP BY ALL)
+GROUP BY source_file
+"""
+
+FILES_OFF_GRID = """
+SELECT DISTINCT c.source_file
+FROM (SELECT DISTINCT source_file, j, i, lon, lat FROM ocean_cube) c
+LEFT JOIN grid_cells g ON g.j = c.j AND g.i = c.i
+WHERE NOT coalesce(c.lon = g.lon AND c.lat = g.lat, false)
+"""

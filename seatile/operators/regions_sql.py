@@ -99,3 +99,12 @@ SELECT b.box_id, c.j, c.i, c.lon, c.lat, c.mask
 FROM grid_cells c JOIN usable b
   ON c.lon BETWEEN b.min_lon AND b.max_lon AND c.lat BETWEEN b.min_lat AND b.max_lat
 """
+
+TILES_IN_NO_BOX = f"""
+WITH {TILES_CTE}, {USABLE_BOXES_CTE}
+SELECT t.tile_id, t.j, t.i, t.tile_lon, t.tile_lat FROM tiles t
+WHERE NOT EXISTS (
+    SELECT 1 FROM usable b
+    WHERE t.tile_lon BETWEEN b.min_lon AND b.max_lon AND t.tile_lat BETWEEN b.min_lat AND b.max_lat
+)
+"""

@@ -73,3 +73,13 @@ SELECT y.year, CAST(m.month AS INTEGER) AS month, make_date(y.year, m.month, 1)
 FROM (SELECT DISTINCT year FROM region_boxes WHERE year IS NOT NULL) y
 CROSS JOIN (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13)) m
 """
+
+REJECTED_WINDOWS = f"""
+WITH {PARSED_WINDOWS_CTE}
+SELECT window_id,
+       CASE WHEN start_utc IS NULL THEN 'bad_start' WHEN end_utc IS NULL THEN 'bad_end'
+            WHEN end_utc <= start_utc THEN 'end_not_after_start'
+            WHEN n_chunks IS NULL OR n_chunks <= 0 THEN 'bad_n_chunks' END AS reason
+FROM parsed
+WHERE start_utc IS NULL OR end_utc IS NULL OR end_utc <= start_utc OR n_chunks IS NULL OR n_chunks <= 0
+"""

@@ -129,3 +129,13 @@ SELECT bbox_id, tile_id,
        time, depth, lon, lat, thetao, so
 FROM product
 """
+
+TILE_DAYS_IN_NO_BOX = f"""
+WITH {REQUEST_CTES}
+SELECT td.tile_id, td.time, td.tile_lon_center, td.tile_lat_center, td.deepest_depth
+FROM tile_days td
+WHERE td.tile_id >= 0 AND NOT EXISTS (
+    SELECT 1 FROM usable b
+    WHERE td.tile_lon_center BETWEEN b.min_lon AND b.max_lon AND td.tile_lat_center BETWEEN b.min_lat AND b.max_lat
+)
+"""

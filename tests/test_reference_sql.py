@@ -73,6 +73,14 @@ CHECKED = {
     "concat_periods": (jobs.concat_periods, monthly_sql.MONTHLY_TILE_ROWS),
     "monthly_block_export": (jobs.monthly_block_export, monthly_sql.MONTHLY_ROWS_ONE_BLOCK),
     "regional_monthly_cubes": (jobs.regional_monthly_cubes, monthly_sql.REGIONAL_MONTHLY_ROWS),
+    "quarantined_positions": (jobs.quarantined_positions, cleaning_sql.QUARANTINED_POSITIONS),
+    "conflicting_corrections": (jobs.conflicting_corrections, cleaning_sql.CONFLICTING_CORRECTIONS),
+    "unreal_days": (jobs.unreal_days, cleaning_sql.UNREAL_DAYS),
+    "tiles_in_no_box": (jobs.tiles_in_no_box, regions_sql.TILES_IN_NO_BOX),
+    "requests_in_no_box": (jobs.requests_in_no_box, extraction_sql.TILE_DAYS_IN_NO_BOX),
+    "rejected_windows": (jobs.rejected_windows, temporal_sql.REJECTED_WINDOWS),
+    "cube_copies": (jobs.cube_copies, cube_sql.COPIES_PER_FILE),
+    "grid_mismatches": (jobs.grid_mismatches, cube_sql.FILES_OFF_GRID),
 }
 
 
