@@ -89,3 +89,11 @@ def test_job_matches_reference_sql(spark, medium_tables, name):
     job, sql = CHECKED[name]
     cols, rows = duckdb_rows(medium_tables, sql)
     assert_same_rows(job(spark, medium_tables), cols, rows)
+
+
+@pytest.mark.parametrize("name", sorted(CHECKED))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_tables, name):
+    """The same on small tables with NULLs, repeated rows and repeated keys."""
+    job, sql = CHECKED[name]
+    cols, rows = duckdb_rows(odd_tables, sql)
+    assert_same_rows(job(spark, odd_tables), cols, rows)
