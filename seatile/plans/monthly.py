@@ -55,8 +55,11 @@ def write_period_export(frames: DataFrame, out_dir: str, fmt: str = "parquet") -
     if n == 0:
         frames.unpersist()
         raise ValueError("empty extract: no rows to export")
+    # Range partitioning spreads a month over as many tasks as its size needs (a month of a large
+    # cube never lands in one task) while each task writes a contiguous, sorted run of tiles.
     (
-        frames.repartition("period").sortWithinPartitions("period", "tile_id", "time", "depth_idx")
+        frames.repartitionByRange("period", "tile_id", "time")
+        .sortWithinPartitions("period", "tile_id", "time", "depth_idx")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("period").format(fmt).save(out_dir)
     )
@@ -104,8 +107,11 @@ def month_blocks(frames: DataFrame, n: int | None = None, slug: str = "thetao_so
 
 
 def write_month_blocks(blocks: DataFrame, out_dir: str) -> None:
-    """Write one output per block."""
-    blocks.repartition("block").write.mode("overwrite").partitionBy("block").parquet(out_dir)
+    """Write one output folder per block, each spread over as many tasks as its size needs."""
+    (
+        blocks.repartitionByRange("block", "period", "tile_id")
+        .write.mode("overwrite").partitionBy("block").parquet(out_dir)
+    )
 
 
 def regional_monthly_cubes(grid: TileGrid, cube: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def regional_monthly_cubes(grid: TileGrid, cube: DataFrame, boxes: DataFrame) ->
 def write_regional_monthly_cubes(frames: DataFrame, out_dir: str) -> None:
     """One folder per box and period; dynamic overwrite replaces only those written."""
     (
-        frames.repartition("box_id", "period")
+        frames.repartitionByRange("box_id", "period", "tile_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("box_id", "period").parquet(out_dir)
     )
