@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seatile.operators import cleaning, extract, nearest
 from seatile.operators.grid import TileGrid
-from seatile.session import keep, materialize
+from seatile.session import materialize
 from seatile.sources.tables import Tables
 
 
@@ -40,8 +40,12 @@ class HaulWorkspace:
 
     @cached_property
     def annotated(self) -> DataFrame:
-        """First line of each haul id with decoded fields and its cleaning reason."""
-        return keep(cleaning.annotate_first_lines(self.tables.haul_records, self.tables.haul_fixes))
+        """First line of each haul id with decoded fields and its cleaning reason.
+
+        Left lazy: the clean points, which most jobs use, are written once; reports that need the
+        other first lines recompute them from the log.
+        """
+        return cleaning.annotate_first_lines(self.tables.haul_records, self.tables.haul_fixes)
 
     @cached_property
     def points(self) -> DataFrame:
