@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatile.functions.text import calendar_day
-from seatile.functions.timeutil import utc_date, utc_midnight
+from seatile.functions.timeutil import MICROS_PER_DAY, utc_date, utc_midnight
 from seatile.session import broadcast_if_small
 
 DEPTH_FLOOR = 0.6
@@ -128,7 +128,25 @@ def extract_for_requests(
         _bucket(F.col("max_lat"), side).alias("_by1"),
     ).select("*", F.explode(F.sequence("_by0", "_by1")).alias("_by")).drop("_by0", "_by1")
     req = req.withColumn("_day", F.col("day"))
-    req = broadcast_if_small(req)
+    # One pass over the (small) request side gives its size, for the broadcast decision, and its
+    # extent, which becomes plain predicates on the cube that reach the Parquet scan and skip row
+    # groups outside the requested days, area and depths.
+    span = req.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.unix_date("_day")).alias("d0"), F.max(F.unix_date("_day")).alias("d1"),
+        F.min("min_lon").alias("x0"), F.max("max_lon").alias("x1"),
+        F.min("min_lat").alias("y0"), F.max("max_lat").alias("y1"),
+        F.min("_zlo").alias("z0"), F.max("z_max").alias("z1"),
+    ).first()
+    req = broadcast_if_small(req, rows=span["n"])
+    if span["n"]:
+        cube = cube.filter(
+            (F.col("time") >= F.timestamp_micros(F.lit(span["d0"] * MICROS_PER_DAY)))
+            & (F.col("time") < F.timestamp_micros(F.lit((span["d1"] + 1) * MICROS_PER_DAY)))
+            & F.col("lon").between(float(span["x0"]), float(span["x1"]))
+            & F.col("lat").between(float(span["y0"]), float(span["y1"]))
+            & F.col("depth").between(float(span["z0"]), float(span["z1"]))
+        )
     c = cube.select(
         utc_date(F.col("time")).alias("_day"),
         _bucket(F.col("lon"), side).alias("_bx"),
