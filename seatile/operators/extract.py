@@ -99,6 +99,21 @@ def requests_from_tile_days(tile_days_df: DataFrame, half_width: float, depth_fl
     )
 
 
+def within_days(cube: DataFrame, days: DataFrame, day_col: str = "day") -> DataFrame:
+    """``cube`` restricted to the span of UTC days in ``days`` by a plain predicate on ``time``.
+
+    The predicate reaches the Parquet scan, so row groups outside the span are skipped. It only
+    narrows what the exact join on the day then matches.
+    """
+    span = days.agg(F.min(F.unix_date(day_col)).alias("d0"), F.max(F.unix_date(day_col)).alias("d1")).first()
+    if span["d0"] is None:
+        return cube
+    return cube.filter(
+        (F.col("time") >= F.timestamp_micros(F.lit(span["d0"] * MICROS_PER_DAY)))
+        & (F.col("time") < F.timestamp_micros(F.lit((span["d1"] + 1) * MICROS_PER_DAY)))
+    )
+
+
 def _bucket(v, side: float):
     return F.floor(v / F.lit(side)).cast("long")
 

@@ -42,7 +42,8 @@ def haul_conditions(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
     cells = broadcast_if_small(ws.grid.tiles.select("tile_id", "j", "i"), rows=ws.grid.n_tiles)
     wanted = broadcast_if_small(td.join(cells, "tile_id"))
     levels = (
-        cube.select(utc_date(F.col("time")).alias("day"), "j", "i", "time", "depth_idx", "depth", "thetao", "so")
+        extract.within_days(cube, td)
+        .select(utc_date(F.col("time")).alias("day"), "j", "i", "time", "depth_idx", "depth", "thetao", "so")
         .join(wanted, ["day", "j", "i"])
         .filter(F.col("depth").between(F.lit(extract.DEPTH_FLOOR), F.col("z_max")))
         .select("tile_id", "day", "time", "depth_idx", "depth", "thetao", "so")
@@ -58,5 +59,5 @@ def surface_at_tile_days(ws: HaulWorkspace, surface: DataFrame) -> DataFrame:
     td = ws.tile_days.filter(F.col("tile_id") >= 0).select("tile_id", "time", utc_date(F.col("time")).alias("day"))
     cells = broadcast_if_small(ws.grid.tiles.select("tile_id", "j", "i"), rows=ws.grid.n_tiles)
     wanted = broadcast_if_small(td.join(cells, "tile_id"))
-    s = surface.select(utc_date(F.col("time")).alias("day"), "j", "i", "zos")
+    s = extract.within_days(surface, td).select(utc_date(F.col("time")).alias("day"), "j", "i", "zos")
     return s.join(wanted, ["day", "j", "i"]).select("tile_id", "time", "zos").distinct()
