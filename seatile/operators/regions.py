@@ -186,12 +186,17 @@ def lat_band_summary(points: DataFrame, boxes: DataFrame, n_bands: int = 3) -> D
     )
 
 
-def band_count_advice(boxes: DataFrame) -> DataFrame:
-    """Bands per box keeping the cell-area error under ``max_err_km2`` (only ``max_lat`` enters)."""
+def band_count_advice(boxes: DataFrame, use_abs_max: bool = False) -> DataFrame:
+    """Bands per box keeping the cell-area error under ``max_err_km2``.
+
+    By default only ``max_lat`` enters the sine, so a box south of the equator always gets one band.
+    With ``use_abs_max`` the latitude farthest from the equator is used instead.
+    """
     b = boxes.filter(
         _present("min_lat") & _present("max_lat") & _present("cell_deg") & _present("max_err_km2")
     )
-    s = F.sin(F.radians("max_lat"))
+    lat = F.greatest(F.abs("min_lat"), F.abs("max_lat")) if use_abs_max else F.col("max_lat")
+    s = F.sin(F.radians(lat))
     h = F.col("max_err_km2") / (F.lit(KM_PER_DEGREE * KM_PER_DEGREE) * F.col("cell_deg") * F.col("cell_deg") * s)
     span = F.col("max_lat") - F.col("min_lat")
     n = F.greatest(F.lit(1), F.ceil(span / (F.lit(2.0) * F.degrees(h))))

@@ -99,3 +99,15 @@ def test_report_counts_every_line_once(spark):
         "repeated_id": 1, "no_position": 1, "bad_position": 1, "blocked": 1, "conflicting_fix": 1,
         "no_depth": 1, "bad_day": 1, "kept": 5,
     }
+
+
+def test_latin1_csv_export_reads_by_header_name(spark, tmp_path):
+    # A made-up export: columns in another order, Latin-1 text and a NaN depth.
+    text = "idlance;row_no;dia;lon_inicio;lat_inicio;lon_final;lat_final;profmin;profmax;vessel_code\n"
+    text += "7;1;5/8/1999 0:00:00;915250;4230500;;;NaN;30;Peñón\n"
+    (tmp_path / "hauls.csv").write_bytes(text.encode("latin-1"))
+    from seatile.sources.tables import read_csv_table
+
+    r = read_csv_table(spark, str(tmp_path), "haul_records", encoding="ISO-8859-1", separator=";").first()
+    assert (r.row_no, r.idlance, r.vessel_code, r.profmax, r.profmin) == (1, 7, "Peñón", 30.0, None)
+    assert r.lon_final is None and r.loaded_at is None

@@ -127,3 +127,12 @@ def test_utc_normalisation(spark, text, expected):
     r = temporal.normalize_utc(w).first()
     assert r.start_utc == expected
     assert r.reason == (None if expected else "bad_start")
+
+
+def test_band_advice_can_use_the_latitude_farthest_from_the_equator(spark):
+    boxes = spark.createDataFrame(
+        [(0, -43.514585, -14.494878, 0.083, 3.0)],
+        "box_id bigint, min_lat double, max_lat double, cell_deg double, max_err_km2 double",
+    )
+    assert regions.band_count_advice(boxes).first().n_bands == 1
+    assert regions.band_count_advice(boxes, use_abs_max=True).first().n_bands == 5
