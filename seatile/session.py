@@ -62,6 +62,31 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+# Stage tables written by this process, in order, so a caller can remove the ones it made.
+_STAGES: list[str] = []
+
+
+def stages_written() -> int:
+    """How many stage tables this process has written so far (a mark for ``remove_stages_since``)."""
+    return len(_STAGES)
+
+
+def remove_stages_since(spark: SparkSession, mark: int) -> int:
+    """Delete the stage tables this process wrote after ``mark``; returns how many were removed.
+
+    Only folders created by ``materialize`` in this process are touched. Frames read from them must
+    not be used afterwards.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while len(_STAGES) > mark:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGES.pop())
+        path.getFileSystem(conf).delete(path, True)
+        removed += 1
+    return removed
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an expensive intermediate once, for several later uses, and cut its lineage.
 
@@ -74,6 +99,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(spark):
         path = shared_folder(spark, "stage")
         df.write.parquet(path)
+        _STAGES.append(path)
         return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -17,7 +17,8 @@ Two stages:
 Restarts: the stream's checkpoint records the last committed batch and the state store. A batch
 that is replayed after a failure overwrites its own log and result partitions (dynamic partition
 overwrite), so replays never duplicate rows. Results of batch ``n`` live in ``tile_days/batch_id=n``;
-``latest`` reads the newest one that was committed.
+``latest`` reads the newest one that was committed. The intermediate stage tables a micro-batch
+writes are removed once its result is written, so a long-running stream does not pile them up.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from seatile.operators.grid import TileGrid
 from seatile.plans.tile_tables import HaulWorkspace, tile_days_table
+from seatile.session import remove_stages_since, stages_written
 from seatile.sources.tables import REQUIRED, SCHEMAS, Tables, require_columns
 
 LINE_COLUMNS = (
@@ -108,6 +110,8 @@ class IncrementalTileDays:
             .partitionBy("batch_id")
             .parquet(self.log_path)
         )
+        self.grid.require_sea()
+        mark = stages_written()
         ws = self.workspace(up_to_batch=batch_id)
         (
             tile_days_table(ws)
@@ -118,6 +122,9 @@ class IncrementalTileDays:
             .parquet(self.result_path)
         )
         ws.release()
+        # The batch's intermediate stages are no longer needed once its result is written; the
+        # grid, built before the mark, is kept for the next batches.
+        remove_stages_since(self.spark, mark)
 
     def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Start the stream over ``lines`` (a streaming DataFrame of haul lines).
