@@ -1,6 +1,6 @@
 """Reference SQL for the conditions and extraction jobs (DuckDB dialect).
 
-Tile-days come from the exhaustive nearest-tile reference; requests put a box of half-width
+Tile-days come from the exhaustive nearest-tile search; requests put a box of half-width
 spacing / 8 around each tile centre and a depth range 0.6 .. max(deepest, 0.6) on each UTC day.
 """
 
