@@ -9,6 +9,7 @@ global window.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,11 +148,22 @@ class TileGrid:
 
     cells: DataFrame
     tiles: DataFrame
-    lon_axis: DataFrame
-    lat_axis: DataFrame
     n_tiles: int
     n_cells: int
 
+    @cached_property
+    def lon_axis(self) -> DataFrame:
+        """``idx, value`` of the longitude axis, written once on first use.
+
+        An axis has one row per grid column, so a single partition always holds it.
+        """
+        return keep(axis(self.cells, "i", "lon").coalesce(1))
+
+    @cached_property
+    def lat_axis(self) -> DataFrame:
+        """``idx, value`` of the latitude axis, written once on first use."""
+        return keep(axis(self.cells, "j", "lat").coalesce(1))
+
     @classmethod
     def build(cls, cells: DataFrame, attrs: DataFrame | None = None, sea_value: int = 1,
               mode: str = "bitwise") -> "TileGrid":
@@ -172,15 +184,7 @@ class TileGrid:
         tiles = all_cells.filter(F.col("tile_id").isNotNull()).select(
             "tile_id", "j", "i", F.col("lon").alias("tile_lon"), F.col("lat").alias("tile_lat")
         )
-        # An axis has one row per grid row or column, so a single partition always holds it.
-        return cls(
-            cells=all_cells,
-            tiles=tiles,
-            lon_axis=keep(axis(all_cells, "i", "lon").coalesce(1)),
-            lat_axis=keep(axis(all_cells, "j", "lat").coalesce(1)),
-            n_tiles=counts["tiles"],
-            n_cells=counts["cells"],
-        )
+        return cls(cells=all_cells, tiles=tiles, n_tiles=counts["tiles"], n_cells=counts["cells"])
 
     def require_sea(self) -> None:
         if self.n_tiles == 0:
