@@ -186,6 +186,10 @@ class TileGrid:
         )
         return cls(cells=all_cells, tiles=tiles, n_tiles=counts["tiles"], n_cells=counts["cells"])
 
+    def axes(self) -> tuple[DataFrame, DataFrame]:
+        """Both axes, built now if they were not built yet."""
+        return self.lon_axis, self.lat_axis
+
     def require_sea(self) -> None:
         if self.n_tiles == 0:
             raise GridError("the grid has no sea tile")

@@ -111,6 +111,8 @@ class IncrementalTileDays:
             .parquet(self.log_path)
         )
         self.grid.require_sea()
+        # Build the grid's axes before the mark too: they are reused by every later batch.
+        self.grid.axes()
         mark = stages_written()
         ws = self.workspace(up_to_batch=batch_id)
         (
