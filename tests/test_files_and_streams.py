@@ -96,3 +96,15 @@ def test_stream_resumes_and_late_first_lines_win(spark, small_tables, tmp_path):
     assert sorted(restarted.latest().collect()) == sorted(expected.collect())
     first = restarted.first_lines().filter(F.col("idlance") == some.first().idlance).first()
     assert first.row_no == -1
+
+
+def test_stream_over_several_micro_batches_reuses_its_grid(spark, small_tables, tmp_path):
+    lines = read_table(spark, small_tables, "haul_records")
+    source = tmp_path / "lines"
+    lines.repartition(3).write.parquet(str(source))
+    job = IncrementalTileDays(spark, small_tables, str(tmp_path / "state"))
+    stream = spark.readStream.schema(haul_line_schema()).option("maxFilesPerTrigger", 1).parquet(str(source))
+    job.start(stream).awaitTermination()
+    expected = tile_days_table(HaulWorkspace(Tables(spark, small_tables)))
+    assert sorted(job.latest().collect()) == sorted(expected.collect())
+    assert spark.read.parquet(job.result_path).select("batch_id").distinct().count() >= 3
