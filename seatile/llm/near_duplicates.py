@@ -33,6 +33,8 @@ from seatile.session import materialize
 # A pair at similarity 0.8 misses all of 25 bands of 5 coordinates once in 20,000 times.
 BANDS, ROWS = 25, 5
 _PER_WORD = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
+# Centres of a bucket in every round after the first, in which one is enough for groups of near copies.
+MORE_CENTRES = 32
 # Shingles whose permuted places are worked on together, so that they stay in the processor's cache.
 _CHUNK = 32_768
 
@@ -165,45 +167,39 @@ def near_duplicate_groups(
     )
     sets = materialize(compared.dropDuplicates(["id"]))
 
-    links = seen = None
-    component = None
+    component = materialize(sets.select("id", F.col("id").alias("component")))
     centres_per_bucket = 1
     while True:
-        if component is not None:
-            open_ = open_.join(component, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        else:
-            open_ = open_.withColumn("component", F.col("id"))
-        several = open_.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        open_ = materialize(open_.join(several.where("lo < hi").select("bucket"), "bucket", "left_semi"))
-        if open_.isEmpty():
+        named = open_.join(component, "id")
+        several = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+        named = materialize(named.join(several.where("lo < hi").select("bucket"), "bucket", "left_semi"))
+        if named.isEmpty():
             break
         part = F.pmod(F.xxhash64("id"), F.lit(centres_per_bucket))
-        centres = open_.groupBy("bucket", part.alias("part")).agg(
+        centres = named.groupBy("bucket", part.alias("part")).agg(
             F.min("id").alias("centre"), F.min_by("component", "id").alias("of")
-        ).drop("part")
+        )
         pairs = (
-            open_.join(centres, "bucket")
-            .where("component <> of")
-            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-            .distinct()
+            named.join(centres, "bucket").where("component <> of")
+            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+        )
+        # Links between documents become links between the components found so far.
+        links = (
+            _verified(pairs, sets, threshold)
+            .join(component.select(F.col("id").alias("a"), F.col("component").alias("x")), "a")
+            .join(component.select(F.col("id").alias("b"), F.col("component").alias("y")), "b")
+            .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+        )
+        merged = connected_components(materialize(links)).select(F.col("id").alias("component"), F.col("component").alias("into"))
+        component = materialize(
+            component.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
         )
-        if seen is not None:
-            pairs = pairs.join(seen, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        found = materialize(_verified(pairs, sets, threshold))
-        links = found if links is None else links.unionByName(found)
-        seen = pairs if seen is None else seen.unionByName(pairs)
-        component = materialize(connected_components(links))
-        open_ = open_.drop("component").join(
+        open_ = named.select("bucket", "id").join(
             centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"
         )
-        centres_per_bucket = min(64, centres_per_bucket * 4)
+        centres_per_bucket = MORE_CENTRES
 
-    if component is not None:
-        distinct = distinct.join(component, "id", "left")
-    else:
-        distinct = distinct.withColumn("component", F.col("id"))
-    distinct = distinct.select(*same_set, F.coalesce("component", "id").alias("component_id"))
+    distinct = distinct.join(component, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     return (
         signed.drop("bands").join(distinct, same_set, "left")
         .select(
