@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatile.llm.decontaminate import contamination_report
+from seatile.llm.language_model import backoff_scores
 from seatile.llm.main_text import main_text
 from seatile.llm.matrices import pack_matrices
 from seatile.llm.near_duplicates import near_duplicate_groups
@@ -39,6 +40,11 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document's words are, judged by all other documents."""
+    return backoff_scores(read(spark, tables, "documents"))
+
+
 def packed_matrices(spark: SparkSession, tables: str) -> DataFrame:
     """Training rows of 1,024 token ids with segment lengths and positions, whole documents kept together."""
     return pack_matrices(read(spark, tables, "documents"), tokenizer_path())
