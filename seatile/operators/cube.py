@@ -115,21 +115,15 @@ def tile_time_series(grid: TileGrid, cube: DataFrame, var: str = "thetao", depth
 def cube_dedupe(cube: DataFrame, key=CUBE_KEY) -> DataFrame:
     """Every distinct cube row once; fails when rows share the key but differ elsewhere.
 
-    One aggregation on the key gives the surviving row and the conflict check; a busy key collapses
-    in the map-side partial aggregate.
+    The check is a step of its own, so it runs whatever columns are read later. It compares one hash per
+    row, which keeps the aggregation small.
     """
     others = [c for c in cube.columns if c not in key]
-    g = cube.groupBy(*key).agg(
-        F.min(F.struct(*others)).alias("_lo"), F.max(F.struct(*others)).alias("_hi")
-    )
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    checked = g.select(
-        *key,
-        F.when(same, F.col("_lo")).otherwise(
-            F.raise_error(F.lit("cube rows share a key but differ"))
-        ).alias("_row"),
-    )
-    return checked.select(*[F.col(f"_row.{c}").alias(c) if c in others else F.col(c) for c in cube.columns])
+    row = cube.select(*key, F.xxhash64(*others).alias("_row"))
+    sides = row.groupBy(*key).agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
+    if not sides.filter("_lo <> _hi").isEmpty():
+        raise ValueError("cube rows share a key but differ")
+    return cube.distinct()
 
 
 def cube_copies(cube: DataFrame, key=CUBE_KEY) -> DataFrame:

@@ -30,8 +30,8 @@ from seatile.functions.metric import lon_scale, squared_distance
 from seatile.operators.grid import GridError, TileGrid
 from seatile.session import broadcast_if_small, keep
 
-# Number of values below which an exact median runs as one aggregate.
-SMALL_MEDIAN_LIMIT = 1_000_000
+# Values among which a rank is found by sorting, once histograms have narrowed the range.
+SORTED_VALUES = 10_000
 HISTOGRAM_BINS = 4096
 # Growth of the bucket side between rounds of the coastal search.
 LEVEL_GROWTH = 4.0
@@ -43,39 +43,29 @@ SAFE_FRACTION = 0.999
 # Reference latitude
 # ---------------------------------------------------------------------------------------------
 
-def _kth_value(values: DataFrame, k: int, n: int, lo: float, hi: float) -> float:
-    """The k-th smallest (0-based) of ``values.v`` by histogram refinement; no task sees all values."""
+def _value_at(values: DataFrame, rank: int, n: int, lo: float, hi: float) -> float:
+    """The value at ``rank`` (from 0) of ``values.v`` by histogram refinement; no task sees all values."""
     below = 0
-    count = n
-    for _ in range(64):
-        if lo == hi:
-            return lo
-        sub = values.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        if count <= 10_000:
-            row = sub.orderBy("v").offset(k - below).limit(1).collect()
-            return row[0]["v"]
+    while lo < hi:
+        inside = values.filter(F.col("v").between(lo, hi))
         width = (hi - lo) / HISTOGRAM_BINS
+        if n <= SORTED_VALUES or width == 0 or hi - lo == float("inf"):
+            return inside.orderBy("v").offset(rank - below).limit(1).first()["v"]
         b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(HISTOGRAM_BINS - 1))
-        hist = sorted(
-            sub.groupBy(b.alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect(),
-            key=lambda r: r["b"],
-        )
-        for r in hist:
-            if k - below < r["n"]:
-                lo, hi, count = r["lo"], r["hi"], r["n"]
+        bins = inside.groupBy(b.alias("b")).agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        for r in sorted(bins.collect(), key=lambda r: r["b"]):
+            if rank - below < r["n"]:
+                lo, hi, n = r["lo"], r["hi"], r["n"]
                 break
             below += r["n"]
     return lo
 
 
-def exact_median(df: DataFrame, col: str, small_limit: int = SMALL_MEDIAN_LIMIT) -> float | None:
+def exact_median(df: DataFrame, col: str) -> float | None:
     """Exact median of a column (mean of the two middle values when even); NULL and NaN ignored.
 
-    Up to ``small_limit`` values it is one ``median`` aggregate. Beyond, the middle ranks are found by
-    histogram refinement, each round a small distributed aggregate, so no single task buffers the
-    whole column.
+    The middle value is found by histogram refinement: each round is a small distributed aggregate, so
+    no task buffers the column, whatever its size.
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(
         F.col("v").isNotNull() & ~F.isnan("v")
@@ -84,12 +74,13 @@ def exact_median(df: DataFrame, col: str, small_limit: int = SMALL_MEDIAN_LIMIT)
     n = stats["n"]
     if n == 0:
         return None
-    if n <= small_limit:
-        return values.agg(F.median("v")).first()[0]
-    k_lo, k_hi = (n - 1) // 2, n // 2
-    v_lo = _kth_value(values, k_lo, n, stats["lo"], stats["hi"])
-    v_hi = v_lo if k_hi == k_lo else _kth_value(values, k_hi, n, stats["lo"], stats["hi"])
-    return (v_lo + v_hi) / 2.0
+    middle = _value_at(values, (n - 1) // 2, n, stats["lo"], stats["hi"])
+    if n % 2:
+        return middle
+    after = values.agg(
+        F.count_if(F.col("v") <= middle).alias("n"), F.min(F.when(F.col("v") > middle, F.col("v"))).alias("v")
+    ).first()
+    return middle if after["n"] > n // 2 else (middle + after["v"]) / 2.0
 
 
 def reference_latitudes(points: DataFrame, grid: TileGrid) -> DataFrame:
@@ -265,7 +256,11 @@ def nearest_tile(
 
 def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str, lat_col: str,
                     side: float):
-    """Resolve points whose snapped cell is not sea, in rounds of growing bucket side."""
+    """Resolve points whose snapped cell is not sea, in rounds of growing bucket side.
+
+    Once a bucket is larger than the whole coast, the points left lie far outside the grid; they are
+    compared with all coastal tiles.
+    """
     base_cols = remaining.columns
     todo = keep(remaining)
     if todo.isEmpty():
@@ -275,13 +270,25 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
             "tile_id", (F.lit(c) * F.col("tile_lon")).alias("tx"), F.col("tile_lat").alias("ty")
         )
     )
-    n_coast = coast.count()
+    extent = coast.agg(
+        F.count("*").alias("n"), F.greatest(F.max("tx") - F.min("tx"), F.max("ty") - F.min("ty")).alias("side")
+    ).first()
+    n_coast = extent["n"]
     x = F.lit(c) * F.col(lon_col)
     y = F.col(lat_col)
+    best = F.array_min(
+        F.transform(
+            F.col("cands"),
+            lambda t: F.struct(
+                ((x - t["tx"]) * (x - t["tx"]) + (y - t["ty"]) * (y - t["ty"])).alias("d2"),
+                t["tile_id"].alias("tile_id"),
+            ),
+        )
+    )
     parts = []
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    for _ in range(64):
+    while side <= 4 * extent["side"]:
         occupied = todo.select(_bucket(x, side).alias("bx"), _bucket(y, side).alias("by")).distinct()
         buckets = (
             coast.select(
@@ -300,15 +307,6 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
         joined = todo.withColumn("bx", _bucket(x, side)).withColumn("by", _bucket(y, side)).join(
             buckets, ["bx", "by"], "left"
         )
-        best = F.array_min(
-            F.transform(
-                F.col("cands"),
-                lambda t: F.struct(
-                    ((x - t["tx"]) * (x - t["tx"]) + (y - t["ty"]) * (y - t["ty"])).alias("d2"),
-                    t["tile_id"].alias("tile_id"),
-                ),
-            )
-        )
         limit = (SAFE_FRACTION * side) ** 2
         # Each round is computed once: the finished points and the rest both read the written result.
         scored = keep(
@@ -321,8 +319,11 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str
         parts.append(scored.filter(F.col("_done")).select(*base_cols, "tile_id", "d2"))
         todo = scored.filter(~F.col("_done")).select(*base_cols)
         if todo.isEmpty():
-            break
+            return parts
         side *= LEVEL_GROWTH
+    whole = coast.agg(F.collect_list(F.struct("tx", "ty", "tile_id")).alias("cands")).withColumn("one", F.lit(1))
+    scored = todo.withColumn("one", F.lit(1)).join(whole, "one")
+    parts.append(scored.select(*base_cols, best["tile_id"].alias("tile_id"), best["d2"].alias("d2")))
     return parts
 
 

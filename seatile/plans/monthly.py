@@ -42,9 +42,14 @@ def period_frames(grid: TileGrid, cube: DataFrame) -> DataFrame:
 
 
 def period_export(grid: TileGrid, cube: DataFrame, cells: DataFrame, check: bool = True) -> DataFrame:
-    """Monthly tile tables of temperature and salinity, after checking every file's grid."""
+    """Monthly tile tables of temperature and salinity, after checking every file's grid.
+
+    Fails when no cube row lies on a sea tile.
+    """
     if check:
         check_grid(cube, cells)
+    if cube.select("j", "i").join(grid.tiles_b(), ["j", "i"], "left_semi").isEmpty():
+        raise ValueError("empty extract: no cube row lies on a sea tile")
     return period_frames(grid, cube)
 
 

@@ -66,13 +66,21 @@ def extract_product(ws: HaulWorkspace, cube: DataFrame, log: DataFrame, n_bands:
     return rows.select("bbox_id", "tile_id", "time", "depth", "lon", "lat", "thetao", "so").distinct()
 
 
+def not_yet_stored(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` has no row in the Parquet dataset under ``folder``, if there is one."""
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    stored = read_if_exists(rows.sparkSession, folder, ", ".join(f"{c} {types[c]}" for c in key))
+    return rows if stored is None else rows.join(stored.select(*key), key, "left_anti").select(*rows.columns)
+
+
 def run_extract_product(
     ws: HaulWorkspace, cube: DataFrame, log: DataFrame, product_dir: str, log_dir: str, n_bands: int = 1
 ) -> int:
     """Extract pending requests, append rows under ``product_dir`` and log them under ``log_dir``.
 
     The log read is the given ``log`` plus everything already appended under ``log_dir``, so a rerun
-    adds nothing. Returns the number of rows written.
+    adds nothing. Rows that an interrupted run stored without logging them are not stored again. Returns
+    the number of rows written.
     """
     spark = cube.sparkSession
     own_log = read_if_exists(spark, log_dir, LOG_SCHEMA)
@@ -83,9 +91,10 @@ def run_extract_product(
     rows = extract.extract_for_requests(
         pending, cube, ws.grid.lon_spacing(), carry=("bbox_id", "tile_id", "day")
     ).select("bbox_id", "tile_id", "day", "time", "depth", "lon", "lat", "thetao", "so").distinct().cache()
-    n = rows.count()
+    new = not_yet_stored(rows, product_dir, ["bbox_id", "tile_id", "time", "depth", "lon", "lat"]).cache()
+    n = new.count()
     (
-        rows.repartition("bbox_id", "tile_id")
+        new.repartition("bbox_id", "tile_id")
         .sortWithinPartitions("bbox_id", "tile_id", "time", "depth", "lon", "lat")
         .drop("day")
         .write.mode("append")
@@ -98,6 +107,7 @@ def run_extract_product(
         F.lit("ok").alias("status"), F.current_timestamp().alias("finished_at"),
     )
     log_rows.write.mode("append").parquet(log_dir)
+    new.unpersist()
     rows.unpersist()
     pending.unpersist()
     return n
@@ -148,7 +158,7 @@ SERIES_TYPES = {
 def csv_file_headers(spark: SparkSession, root: str, folder: str = "/csv/all/") -> DataFrame:
     """``path, header``: the first line of every per-tile CSV file under ``root``.
 
-    Only the first 4 KiB of each file are decoded, on the executors.
+    Headers may have any length; files are read on the executors.
     """
     files = (
         spark.read.format("binaryFile")
@@ -157,7 +167,7 @@ def csv_file_headers(spark: SparkSession, root: str, folder: str = "/csv/all/")
         .load(root)
         .filter(F.col("path").contains(folder))
     )
-    head = F.decode(F.substring(F.col("content"), 1, 4096), "UTF-8")
+    head = F.decode(F.col("content"), "UTF-8")
     first_line = F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
     return files.select("path", first_line.alias("header"))
 

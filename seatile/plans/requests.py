@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatile.operators import extract, regions
+from seatile.plans.product import not_yet_stored
 from seatile.plans.tile_tables import HaulWorkspace
 
 REQUEST_COLUMNS = (
@@ -68,20 +69,25 @@ def run_top_up(ws: HaulWorkspace, boxes: DataFrame, cube: DataFrame, log: DataFr
                product_dir: str, log_dir: str) -> int:
     """Append top-up rows to the stored product and log the new depth reached per request.
 
-    Nothing stored is rewritten: rows are appended, and the log gains one row per topped-up request.
+    Nothing stored is rewritten: rows are appended, and the log gains one row per topped-up request, with
+    the rows it now has in all. Rows that an interrupted run stored without logging are not stored again.
     Returns the number of rows appended.
     """
     reqs = tile_day_requests(ws, boxes)
     shallow = extract.pending_requests(reqs, log).filter(F.col("stored_z_max").isNotNull())
     rows = extract_top_up(ws, boxes, cube, log).cache()
-    n = rows.count()
-    rows.write.mode("append").partitionBy("day").parquet(product_dir)
+    new = not_yet_stored(rows, product_dir, ["day", "tile_id", "time", "depth", "lon", "lat"]).cache()
+    n = new.count()
+    new.write.mode("append").partitionBy("day").parquet(product_dir)
     counts = rows.groupBy("tile_id", "day").agg(F.count(F.lit(1)).alias("n_rows"))
-    log_rows = shallow.join(counts, ["tile_id", "day"], "left").select(
-        "tile_id", "day", "z_max", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+    before = log.filter(F.col("status") == "ok").groupBy("tile_id", "day").agg(F.max("n_rows").alias("n_before"))
+    in_all = F.coalesce("n_before", F.lit(0)) + F.coalesce("n_rows", F.lit(0))
+    log_rows = shallow.join(counts, ["tile_id", "day"], "left").join(before, ["tile_id", "day"], "left").select(
+        "tile_id", "day", "z_max", in_all.cast("bigint").alias("n_rows"),
         F.lit("ok").alias("status"), F.current_timestamp().alias("finished_at"),
     )
     log_rows.write.mode("append").parquet(log_dir)
+    new.unpersist()
     rows.unpersist()
     return n
 

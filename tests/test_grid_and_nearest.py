@@ -35,27 +35,39 @@ def tiles_mean(grid):
 
 
 def test_catalog_numbers_sea_cells_row_major(spark):
-    sea = {(0, 0), (0, 2), (1, 1), (2, 0), (2, 2)}
-    g = make_grid(spark, [100, 200, 300], [10, 20, 30], sea)
+    # Two rows of four cells: sea, sea, land, sea / land, sea, sea, land.
+    sea = {(0, 0), (0, 1), (0, 3), (1, 1), (1, 2)}
+    g = make_grid(spark, [-12.0, -11.5, -11.0, -10.5], [42.0, 42.5], sea)
     got = sorted((r.tile_id, r.j, r.i) for r in g.tiles.collect())
-    assert got == [(0, 0, 0), (1, 0, 2), (2, 1, 1), (3, 2, 0), (4, 2, 2)]
+    assert got == [(0, 0, 0), (1, 0, 1), (2, 0, 3), (3, 1, 1), (4, 1, 2)]
 
 
-def test_nearest_on_full_sea_grid(spark):
-    g = make_grid(spark, [0, 1, 2], [10, 11, 12], {(j, i) for j in range(3) for i in range(3)})
-    assert assign(spark, g, [(1.0, 10.2), (0.6, 11.0)], tiles_mean(g)) == [1, 4]
+def test_points_go_to_the_cell_they_lie_in_and_beyond_the_edge_to_the_last(spark):
+    g = make_grid(spark, [-12.0, -11.5, -11.0], [42.0, 42.5], {(j, i) for j in range(2) for i in range(3)})
+    points = [(-11.6, 42.1), (-11.3, 42.4), (-11.1, 42.3), (-30.0, 41.0), (-10.0, 50.0)]
+    assert assign(spark, g, points, 42.25) == [1, 4, 5, 0, 5]
 
 
 def test_cosine_scaling_changes_the_winner(spark):
-    g = make_grid(spark, [0.5, 1.0], [60.0, 60.45], {(0, 1), (1, 0)})
-    # In unscaled degrees tile 1 (0.45 away) would beat tile 0 (0.5 away).
-    assert assign(spark, g, [(0.5, 60.0)], tiles_mean(g)) == [0]
+    # Sea 0.6 degrees east and 0.4 north of the point. At 70 degrees a degree of longitude is worth 0.34,
+    # so the eastern cell (0.21) beats the northern one, which would win in plain degrees.
+    g = make_grid(spark, [20.0, 20.6], [70.0, 70.4], {(0, 1), (1, 0)})
+    assert assign(spark, g, [(20.0, 70.0)], 70.0) == [0]
+    assert assign(spark, g, [(20.0, 70.0)], 0.0) == [1]
 
 
-def test_mapper_examples(spark):
-    g = make_grid(spark, [0, 1, 2, 3], [10, 11, 12, 13], {(j, i) for j in range(4) for i in range(4)})
-    pts = [(0.1, 12.9), (2.9, 12.9), (0.1, 10.1), (2.9, 10.1), (1.6, 11.7)]
-    assert assign(spark, g, pts, tiles_mean(g)) == [12, 15, 0, 3, 10]
+def test_points_far_outside_the_grid_get_a_tile(spark):
+    g = make_grid(spark, [-12.0, -11.5, -11.0], [42.0, 42.5], {(0, 0), (1, 2)})
+    points = [(-11.5, 1e55), (1e40, 42.0), (-11.5, -3e7), (-11.9, 42.0)]
+    assert None not in (found := assign(spark, g, points, 42.0)) and len(found) == len(points)
+    assert found[2:] == [0, 0]
+
+
+@pytest.mark.parametrize("n", [1, 2, 9, 30_001, 60_000])
+def test_median_of_many_and_few_values(spark, n):
+    df = spark.range(n).selectExpr(f"cast(pow(id * 7919 % {n}, 2) as double) as v")
+    values = sorted(r.v for r in df.collect())
+    assert nearest.exact_median(df.selectExpr("v").union(spark.sql("select double('NaN')")), "v") == (values[(n - 1) // 2] + values[n // 2]) / 2
 
 
 def test_ties_go_to_the_lowest_tile_id(spark):

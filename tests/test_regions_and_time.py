@@ -8,25 +8,28 @@ import pytest
 
 from seatile.operators import regions, temporal
 
-LONS = [-2.0 + 0.2 * k for k in range(19)] + [3.0]
-LATS = [9.5, 10, 11, 12, 13, 14, 15, 15, 16, 17, 18, 19, 20, 20.5, 12.5, 17.5, 14.5, 10.5, 19.5, 21]
+# Invented positions off a west coast; ids are their places in the list.
+POSITIONS = [
+    (-9.0, 36.5), (-8.5, 37.25), (-7.0, 38.0), (-12.0, 39.0), (-9.5, 40.0), (-9.5, 40.0),
+    (-6.25, 41.5), (-10.0, 42.75), (-11.5, 43.0), (-8.0, 44.0), (-15.0, 45.5), (-9.0, 47.9),
+]
 BOXES = "box_id bigint, min_lon double, min_lat double, max_lon double, max_lat double"
+SHELF = (-13.0, 36.0, -6.0, 44.0)
 
 
 @pytest.fixture(scope="module")
 def points(spark):
-    rows = [(k, float(lon), float(lat)) for k, (lon, lat) in enumerate(zip(LONS, LATS))]
+    rows = [(k, lon, lat) for k, (lon, lat) in enumerate(POSITIONS)]
     return spark.createDataFrame(rows, "haul_id bigint, lon double, lat double")
 
 
 @pytest.mark.parametrize(
     "box, n, expected",
     [
-        ((50.0, 50.0, 60.0, 60.0), 3, []),
-        ((-10.0, 0.0, 10.0, 40.0), 4, [1, 16, 3, 0]),
-        ((-3.0, 9.0, 4.0, 21.0), 6, [3, 3, 3, 3, 3, 5]),
-        ((-3.0, 10.0, 3.0, 20.0), 2, [8, 9]),
-        ((-1.0, 10.0, 1.0, 20.0), 3, [1, 4, 5]),
+        (SHELF, 4, [2, 2, 3, 3]),  # edges at 38, 40 and 42
+        ((-9.5, 36.5, -8.5, 48.5), 3, [4, 0, 1]),  # narrow and tall: an empty band in the middle
+        ((-20.0, 45.0, -10.0, 46.0), 1, [1]),
+        ((5.0, 36.0, 9.0, 44.0), 2, []),  # no point at all
     ],
 )
 def test_band_counts(spark, points, box, n, expected):
@@ -38,30 +41,31 @@ def test_band_counts(spark, points, box, n, expected):
 
 
 def test_inner_edge_goes_to_the_upper_band(spark, points):
-    boxes = spark.createDataFrame([(0, -3.0, 10.0, 3.0, 20.0)], BOXES)
-    bands = {r.haul_id: r.band for r in regions.lat_band_assign(points, boxes, n_bands=2).collect()}
-    assert bands[6] == 1 and bands[7] == 1  # latitude 15, the inner edge
-    assert bands[12] == 1  # latitude 20, the top edge, stays in the last band
+    boxes = spark.createDataFrame([(0, *SHELF)], BOXES)
+    bands = {r.haul_id: r.band for r in regions.lat_band_assign(points, boxes, n_bands=4).collect()}
+    assert bands[2] == 1 and bands[4] == bands[5] == 2  # latitudes 38 and 40, inner edges
+    assert bands[9] == 3  # latitude 44, the top edge, stays in the last band
 
 
 def test_first_box_takes_a_shared_edge(spark):
-    tiles = spark.createDataFrame([(0, 0.0, 15.0)], "tile_id bigint, tile_lon double, tile_lat double")
-    boxes = spark.createDataFrame([(0, -1.0, 10.0, 1.0, 15.0), (1, -1.0, 15.0, 1.0, 20.0)], BOXES)
-    assert regions.first_containing_bbox(tiles, boxes).first().box_id == 0
+    tiles = spark.createDataFrame([(7, -9.25, 41.0)], "tile_id bigint, tile_lon double, tile_lat double")
+    boxes = spark.createDataFrame([(3, -10.0, 38.5, -9.0, 41.0), (4, -10.0, 41.0, -9.0, 43.0)], BOXES)
+    assert regions.first_containing_bbox(tiles, boxes).first().box_id == 3
 
 
 def test_unusable_boxes_contain_nothing(spark, points):
-    boxes = spark.createDataFrame([(0, 1.0, 10.0, -1.0, 20.0), (1, None, 10.0, 1.0, 20.0)], BOXES)
+    boxes = spark.createDataFrame([(0, -6.0, 36.0, -13.0, 44.0), (1, None, 36.0, -6.0, 44.0)], BOXES)
     assert regions.bbox_filter(points, boxes).count() == 0
 
 
+ADVICE = "box_id bigint, min_lat double, max_lat double, cell_deg double, max_err_km2 double"
+
+
 def test_band_advice_worked_example(spark):
-    boxes = spark.createDataFrame(
-        [(0, 14.494878, 43.514585, 0.083, 3.0), (1, 14.494878, 43.514585, 0.083, 5.0)],
-        "box_id bigint, min_lat double, max_lat double, cell_deg double, max_err_km2 double",
-    )
-    got = {r.box_id: r.n_bands for r in regions.band_count_advice(boxes).collect()}
-    assert got == {0: 5, 1: 3}
+    # At 30 degrees the sine is 1/2, and a cell of 0.1 degrees spans 11.1 km: 2 km2 allow bands of 3.7
+    # degrees, 6 km2 bands of 11.1 degrees, for a box of 20 degrees.
+    boxes = spark.createDataFrame([(0, 10.0, 30.0, 0.1, 2.0), (1, 10.0, 30.0, 0.1, 6.0)], ADVICE)
+    assert {r.box_id: r.n_bands for r in regions.band_count_advice(boxes).collect()} == {0: 6, 1: 2}
 
 
 WINDOWS = "window_id bigint, start_text string, end_text string, n_chunks int, block_seconds bigint"
@@ -73,51 +77,44 @@ def blocks(rows):
 
 def test_blocks_by_count(spark):
     w = spark.createDataFrame(
-        [(1, "2020-01-01", "2020-01-02", 24, None), (2, "2020-01-01T06:00:00", "2020-01-02T06:00:00", 24, None),
-         (3, "2020-01-01", "2020-01-02", 1, None), (4, "2020-01-01", "2020-01-02", 0, None),
-         (5, "2020-01-02", "2020-01-01", 2, None), (6, "2020-01-01", "2020-01-01T00:00:00.000010", 3, None)],
+        [(1, "2021-03-05", "2021-03-12", 7, None), (2, "2021-03-05T10:30:00", "2021-03-05T12:00:00", 3, None),
+         (3, "2021-03-05", "2021-04-01", 1, None), (4, "2021-03-05", "2021-03-06", -2, None),
+         (5, "2021-03-09", "2021-03-05", 4, None), (6, "2021-03-05", "2021-03-05T00:00:00.000014", 4, None)],
         WINDOWS,
     )
     rows = temporal.time_blocks_by_count(w).collect()
-    by_window = {}
-    for r in rows:
-        by_window.setdefault(r.window_id, []).append(r)
-    assert len(by_window[1]) == 24 and len(by_window[2]) == 24 and len(by_window[3]) == 1
-    assert 4 not in by_window and 5 not in by_window
-    for wid, rs in by_window.items():
-        b = blocks(rs)
-        assert all(s < e for s, e in b) and all(b[k][1] == b[k + 1][0] for k in range(len(b) - 1))
-    # 10 microseconds in 3 blocks: step 3 (rounded half to even), the last absorbs the rest.
-    assert [(e - s) // dt.timedelta(microseconds=1) for s, e in blocks(by_window[6])] == [3, 3, 4]
-    rejected = {r.window_id for r in temporal.rejected_windows(w).collect()}
-    assert rejected == {4, 5}
+    found = {wid: blocks([r for r in rows if r.window_id == wid]) for wid in {r.window_id for r in rows}}
+    assert {wid: len(b) for wid, b in found.items()} == {1: 7, 2: 3, 3: 1, 6: 4}
+    assert found[1] == [(dt.datetime(2021, 3, d), dt.datetime(2021, 3, d + 1)) for d in range(5, 12)]
+    assert [s.minute for s, _ in found[2]] == [30, 0, 30]
+    # 14 microseconds in 4 blocks: steps of 3.5, rounded to the even 4, and the last takes what is left.
+    assert [(e - s) // dt.timedelta(microseconds=1) for s, e in found[6]] == [4, 4, 4, 2]
+    assert {r.window_id for r in temporal.rejected_windows(w).collect()} == {4, 5}
 
 
 def test_blocks_by_duration(spark):
     w = spark.createDataFrame(
-        [(1, "2020-01-01", "2020-01-04", None, 6 * 3600), (2, "2020-01-01", "2020-01-02", None, 2 * 86400),
-         (3, "2020-01-01T00:00:00", "2020-01-01T05:30:00", None, 7200), (4, "2020-01-01", "2020-01-02", None, 0)],
+        [(1, "2021-03-05", "2021-03-07", None, 8 * 3600), (2, "2021-03-05", "2021-03-06", None, 7 * 86400),
+         (3, "2021-03-05T09:00:00", "2021-03-05T10:10:00", None, 1800), (4, "2021-03-05", "2021-03-06", None, 0)],
         WINDOWS,
     )
     rows = temporal.time_blocks_by_duration(w).collect()
-    counts = {}
-    for r in rows:
-        counts[r.window_id] = counts.get(r.window_id, 0) + 1
-    assert counts == {1: 12, 2: 1, 3: 3}
-    third = blocks([r for r in rows if r.window_id == 3])
-    assert [(e - s).total_seconds() / 3600 for s, e in third] == [2.0, 2.0, 1.5]
+    lengths = {
+        wid: [(e - s).total_seconds() / 60 for s, e in blocks([r for r in rows if r.window_id == wid])] for wid in (1, 2, 3, 4)
+    }
+    assert lengths == {1: [480.0] * 6, 2: [1440.0], 3: [30.0, 30.0, 10.0], 4: []}
 
 
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("2020-01-02", dt.datetime(2020, 1, 2)),
-        ("2020-01-02T03:04:05", dt.datetime(2020, 1, 2, 3, 4, 5)),
-        ("2020-01-02T03:04:05Z", dt.datetime(2020, 1, 2, 3, 4, 5)),
-        ("2020-01-02 03:04:05+00:00", dt.datetime(2020, 1, 2, 3, 4, 5)),
-        ("2020-01-02T03:04:05.25z", dt.datetime(2020, 1, 2, 3, 4, 5, 250000)),
-        ("2020-01-02T03:04:05+02:00", None),
-        ("2020-01-02T03:04:05-05:00", None),
+        ("2022-11-09", dt.datetime(2022, 11, 9)),
+        ("2022-11-09T17:20:31", dt.datetime(2022, 11, 9, 17, 20, 31)),
+        ("2022-11-09T17:20:31Z", dt.datetime(2022, 11, 9, 17, 20, 31)),
+        ("2022-11-09 17:20:31+00:00", dt.datetime(2022, 11, 9, 17, 20, 31)),
+        ("2022-11-09T17:20:31.25z", dt.datetime(2022, 11, 9, 17, 20, 31, 250000)),
+        ("2022-11-09T17:20:31+02:00", None),
+        ("2022-11-09T17:20:31-05:00", None),
         ("not a date", None),
         (None, None),
     ],
@@ -130,9 +127,6 @@ def test_utc_normalisation(spark, text, expected):
 
 
 def test_band_advice_can_use_the_latitude_farthest_from_the_equator(spark):
-    boxes = spark.createDataFrame(
-        [(0, -43.514585, -14.494878, 0.083, 3.0)],
-        "box_id bigint, min_lat double, max_lat double, cell_deg double, max_err_km2 double",
-    )
+    boxes = spark.createDataFrame([(0, -30.0, -10.0, 0.1, 2.0)], ADVICE)
     assert regions.band_count_advice(boxes).first().n_bands == 1
-    assert regions.band_count_advice(boxes, use_abs_max=True).first().n_bands == 5
+    assert regions.band_count_advice(boxes, use_abs_max=True).first().n_bands == 6

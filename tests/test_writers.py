@@ -40,6 +40,37 @@ def test_top_up_appends_only_deeper_levels(spark, ws, tmp_path):
         assert spark.read.parquet(out).count() == expected
 
 
+def test_extraction_after_a_lost_log_stores_nothing_twice(spark, ws, tmp_path):
+    t, out = ws.tables, str(tmp_path / "product")
+    first = product.run_extract_product(ws, t.ocean_cube, t.extract_log, out, str(tmp_path / "lost"))
+    log = str(tmp_path / "log")
+    assert product.run_extract_product(ws, t.ocean_cube, t.extract_log, out, log) == 0
+    assert spark.read.parquet(out).count() == first
+    assert spark.read.parquet(log).agg(F.sum("n_rows")).first()[0] >= first
+
+
+def test_topped_up_requests_do_not_come_back(spark, ws, tmp_path):
+    t, log = ws.tables, str(tmp_path / "log")
+    requests.run_top_up(ws, t.region_boxes, t.ocean_cube, t.extract_log, str(tmp_path / "product"), log)
+    full = t.extract_log.unionByName(spark.read.parquet(log), allowMissingColumns=True)
+    left = requests.pending_requests(ws, t.region_boxes, full).filter(F.col("stored_z_max").isNotNull())
+    assert left.count() == 0
+
+
+def test_headers_of_any_length_are_read(spark, tmp_path):
+    folder = tmp_path / "bbox_00" / "csv" / "all"
+    folder.mkdir(parents=True)
+    names = [f"a_rather_long_column_name_{k}" for k in range(400)]
+    (folder / "00012.csv").write_text(",".join(names) + "\n" + ",".join(map(str, range(400))) + "\n")
+    merged = product.amalgamate_tiles(spark, str(tmp_path)).first()
+    assert (merged.tile_id, merged[names[399]]) == (12, "399")
+
+
+def test_export_without_sea_rows_fails(ws):
+    with pytest.raises(ValueError):
+        monthly.period_export(ws.grid, ws.tables.ocean_cube.limit(0), ws.tables.grid_cells, check=False)
+
+
 def test_tile_series_skip_finished_tiles(spark, ws, tmp_path):
     rows = product.extract_product(ws, ws.tables.ocean_cube, ws.tables.extract_log)
     out = str(tmp_path / "series")
@@ -76,7 +107,7 @@ def test_conflicting_copies_fail_the_dedupe(spark):
         rows, "time timestamp, depth_idx bigint, depth double, j int, i int, lon double, lat double, "
               "thetao float, so float, source_file string")
     with pytest.raises(Exception):
-        cube_ops.cube_dedupe(cube).collect()
+        cube_ops.cube_dedupe(cube).select("time").count()
     assert cube_ops.cube_dedupe(cube.limit(1).unionByName(cube.limit(1))).count() == 1
 
 
