@@ -281,6 +281,11 @@ def haul_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conditions.haul_conditions(ws, ws.tables.ocean_cube)
 
 
+def haul_surface_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ws = _ws(spark, tables_dir)
+    return conditions.haul_surface_conditions(ws, ws.tables.ocean_cube, ws.tables.ocean_surface)
+
+
 def surface_at_tile_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
     return conditions.surface_at_tile_days(ws, ws.tables.ocean_surface)

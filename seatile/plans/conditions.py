@@ -55,6 +55,28 @@ def haul_conditions(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
     )
 
 
+def haul_surface_conditions(ws: HaulWorkspace, cube: DataFrame, surface: DataFrame) -> DataFrame:
+    """Sea surface height per clean haul next to its water-column levels.
+
+    One row per level with the height at the same time, if any. A height without levels gives one row with
+    ``depth_idx`` -1.
+    """
+    hauls = ws.assigned.filter((F.col("tile_id") >= 0) & F.col("day").isNotNull()).select("haul_id", "tile_id", "day")
+    days = hauls.select("tile_id", "day").distinct()
+    cells = broadcast_if_small(ws.grid.tiles.select("tile_id", "j", "i"), rows=ws.grid.n_tiles)
+    heights = (
+        extract.within_days(surface, days)
+        .select(utc_date(F.col("time")).alias("day"), "time", "j", "i", "zos")
+        .join(cells, ["j", "i"])
+        .join(hauls, ["tile_id", "day"])
+        .select("haul_id", "tile_id", "time", "zos")
+    )
+    return haul_conditions(ws, cube).join(heights, ["haul_id", "tile_id", "time"], "full").select(
+        "haul_id", "tile_id", "time", "zos", F.coalesce("depth_idx", F.lit(-1)).cast("bigint").alias("depth_idx"),
+        "depth", "thetao", "so",
+    )
+
+
 def surface_at_tile_days(ws: HaulWorkspace, surface: DataFrame) -> DataFrame:
     td = ws.tile_days.filter(F.col("tile_id") >= 0).select("tile_id", "time", utc_date(F.col("time")).alias("day"))
     cells = broadcast_if_small(ws.grid.tiles.select("tile_id", "j", "i"), rows=ws.grid.n_tiles)
