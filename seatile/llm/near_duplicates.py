@@ -8,9 +8,10 @@ runs of coordinates (bands) put documents into shared buckets.
 Documents with equal sets are merged before anything else, so exact copies cost one row each. Within a
 bucket no list of pairs is made: a few members (centres) are compared with the others, linked members
 become one component, and only buckets that still hold several components go on to the next round with
-new centres. A centre has then been compared with its whole bucket and leaves it. A large group of near
-copies is therefore settled in a round or two, and no link is lost whatever a bucket's size. All links
-are confirmed on full shingle sets.
+new centres. A centre has then been compared with its whole bucket and leaves it. Most groups of near
+copies are settled then. In what is left, every member outside its bucket's largest component is compared
+with all others of the bucket, in cells of bounded size that give only the links found. So no link is lost
+whatever a bucket's size. All links are confirmed on full shingle sets.
 
 Odd rows: a null or blank text has an empty set and is linked with nothing; a text of fewer words than a
 shingle has its whole word sequence as its only shingle. Repeated rows are exact copies of each other.
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,12 @@ from seatile.session import materialize
 # A pair at similarity 0.8 misses all of 25 bands of 5 coordinates once in 20,000 times.
 BANDS, ROWS = 25, 5
 _PER_WORD = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
-# Centres of a bucket in every round after the first, in which one is enough for groups of near copies.
-MORE_CENTRES = 32
+# Centres of a bucket in each round; one is enough for most groups of near copies.
+CENTRES = (1, 32)
+# Documents, and shingles of all of them, on each side of a cell.
+CELL_DOCS, CELL_SHINGLES = 256, 2_000_000
+# Shingles of a cell that are counted at a time.
+_COLUMNS = 4_096
 # Shingles whose permuted places are worked on together, so that they stay in the processor's cache.
 _CHUNK = 32_768
 
@@ -145,6 +151,104 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _cell_links(threshold: float):
+    percent = round(100 * threshold)
+
+    def links(cell: pa.Table) -> pa.Table:
+        """Pairs of components with a link between the two sides of a cell."""
+        cell = cell.combine_chunks()
+        outer = cell["outer"].to_numpy(zero_copy_only=False)
+        component = cell["component"].to_numpy()
+        size = pc.list_value_length(cell["shingles"]).to_numpy().astype(np.int64)
+        _, column = np.unique(pc.list_flatten(cell["shingles"]).to_numpy(), return_inverse=True)
+        row = np.repeat(np.arange(len(size)), size)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        place = np.where(outer, np.cumsum(outer), np.cumsum(~outer)) - 1
+        common = np.zeros((int(outer.sum()), int((~outer).sum())))
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+            start, end = np.searchsorted(column, [first, first + _COLUMNS])
+            rows, columns = row[start:end], column[start:end] - first
+            sides = []
+            for side, n in zip((outer, ~outer), common.shape):
+                has = np.zeros((n, _COLUMNS), np.float32)
+                mine = side[rows]
+                has[place[rows[mine]], columns[mine]] = 1
+                sides.append(has)
+            common += sides[0] @ sides[1].T
+        union = size[outer][:, None] + size[~outer][None, :] - common
+        linked = (100 * common >= percent * union) & (component[outer][:, None] != component[~outer][None, :])
+        x, y = np.nonzero(linked)
+        pairs = np.unique(np.stack([component[outer][x], component[~outer][y]], axis=1), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return links
+
+
+def _remaining_links(named: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between the components that share a bucket in ``named`` (bucket, id, component)."""
+    sized = named.join(sets.select("id", F.size("shingles").alias("n")), "id")
+    counts = sized.groupBy("bucket", "component").agg(F.count("*").alias("docs"), F.sum("n").alias("n"))
+    largest = counts.groupBy("bucket").agg(
+        F.max(F.struct("docs", "n", "component")).alias("top"), F.sum("docs").alias("docs"), F.sum("n").alias("n")
+    )
+
+    def cells(docs, shingles):
+        return F.ceil(F.greatest(docs / CELL_DOCS, shingles / CELL_SHINGLES, F.lit(1))).cast("int")
+
+    split = largest.select(
+        "bucket", F.col("top.component").alias("largest"), cells(F.col("docs"), F.col("n")).alias("inner_parts"),
+        cells(F.col("docs") - F.col("top.docs"), F.col("n") - F.col("top.n")).alias("outer_parts"),
+    )
+    placed = named.join(split, "bucket")
+
+    def own(parts: str):
+        return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+
+    def every(parts: str):
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    outer = placed.where("component <> largest").select(
+        "bucket", "id", "component", F.lit(True).alias("outer"), own("outer_parts").alias("i"), every("inner_parts").alias("j")
+    )
+    inner = placed.select(
+        "bucket", "id", "component", F.lit(False).alias("outer"), every("outer_parts").alias("i"), own("inner_parts").alias("j")
+    )
+    return (
+        outer.unionByName(inner).join(sets, "id").groupBy("bucket", "i", "j")
+        .applyInArrow(_cell_links(threshold), "a bigint, b bigint").distinct()
+    )
+
+
+def _centre_links(named: DataFrame, centres: DataFrame, component: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between components, found by comparing every bucket's centres with its other members."""
+    pairs = (
+        named.join(centres, "bucket").where("component <> of")
+        .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+    )
+    return (
+        _verified(pairs, sets, threshold)
+        .join(component.select(F.col("id").alias("a"), F.col("component").alias("x")), "a")
+        .join(component.select(F.col("id").alias("b"), F.col("component").alias("y")), "b")
+        .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    )
+
+
+def _merged(component: DataFrame, links: DataFrame) -> DataFrame:
+    """``component`` (id, component) after joining the components that ``links`` (a, b) connects."""
+    merged = connected_components(materialize(links)).select(F.col("id").alias("component"), F.col("component").alias("into"))
+    return materialize(
+        component.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+    )
+
+
+def _unsettled(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Members (bucket, id, component) of the buckets that hold several components."""
+    named = members.join(component, "id")
+    several = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return materialize(named.join(several.where("lo < hi").select("bucket"), "bucket", "left_semi"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -168,36 +272,17 @@ def near_duplicate_groups(
     sets = materialize(compared.dropDuplicates(["id"]))
 
     component = materialize(sets.select("id", F.col("id").alias("component")))
-    centres_per_bucket = 1
-    while True:
-        named = open_.join(component, "id")
-        several = named.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        named = materialize(named.join(several.where("lo < hi").select("bucket"), "bucket", "left_semi"))
-        if named.isEmpty():
-            break
-        part = F.pmod(F.xxhash64("id"), F.lit(centres_per_bucket))
+    for per_bucket in CENTRES:
+        named = _unsettled(open_, component)
+        part = F.pmod(F.xxhash64("id"), F.lit(per_bucket))
         centres = named.groupBy("bucket", part.alias("part")).agg(
             F.min("id").alias("centre"), F.min_by("component", "id").alias("of")
         )
-        pairs = (
-            named.join(centres, "bucket").where("component <> of")
-            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        )
-        # Links between documents become links between the components found so far.
-        links = (
-            _verified(pairs, sets, threshold)
-            .join(component.select(F.col("id").alias("a"), F.col("component").alias("x")), "a")
-            .join(component.select(F.col("id").alias("b"), F.col("component").alias("y")), "b")
-            .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
-        )
-        merged = connected_components(materialize(links)).select(F.col("id").alias("component"), F.col("component").alias("into"))
-        component = materialize(
-            component.join(merged, "component", "left").select("id", F.coalesce("into", "component").alias("component"))
-        )
+        component = _merged(component, _centre_links(named, centres, component, sets, threshold))
         open_ = named.select("bucket", "id").join(
             centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"
         )
-        centres_per_bucket = MORE_CENTRES
+    component = _merged(component, _remaining_links(_unsettled(open_, component), sets, threshold))
 
     distinct = distinct.join(component, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     return (

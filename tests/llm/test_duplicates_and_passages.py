@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from seatile.llm import near_duplicates
 from seatile.llm.components import connected_components
 from seatile.llm.decontaminate import contamination_report, drop_contaminated
 from seatile.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -36,6 +38,24 @@ def test_groups_equal_those_of_all_pairs(documents, texts):
         assert len(found) == len(texts)
 
 
+def test_large_group_of_copies_close_to_the_threshold(spark, monkeypatch):
+    """Most pairs share buckets, and about half of them are just too different to be linked."""
+    monkeypatch.setattr(near_duplicates, "CELL_DOCS", 60)
+    monkeypatch.setattr(near_duplicates, "CENTRES", (1, 2))
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(90)]
+    copies = []
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(90), rng.choice([1, 2, 3, 4])):
+            words[at] = f"new{i}x{at}"
+        copies.append((i, " ".join(words)))
+    found = near_duplicate_groups(spark.createDataFrame(copies, "doc_id bigint, text string"), 4, 0.8).collect()
+    expected = groups_by_brute_force(copies, 4, 0.8)
+    assert len({row[2] for row in expected}) > 20
+    assert {tuple(r) for r in found} == expected
+
+
 def test_one_of_each_group_stays_with_all_columns(documents, texts):
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
