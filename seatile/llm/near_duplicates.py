@@ -6,12 +6,11 @@ scatters the shingles over 2**32 places, and the second, shifted by k places, gi
 runs of coordinates (bands) put documents into shared buckets.
 
 Documents with equal sets are merged before anything else, so exact copies cost one row each. Within a
-bucket no list of pairs is made: a few members (centres) are compared with the others, linked members
-become one component, and only buckets that still hold several components go on to the next round with
-new centres. A centre has then been compared with its whole bucket and leaves it. Most groups of near
-copies are settled then. In what is left, every member outside its bucket's largest component is compared
-with all others of the bucket, in cells of bounded size that give only the links found. So no link is lost
-whatever a bucket's size. All links are confirmed on full shingle sets.
+bucket no list of pairs is made: one member (the centre) is compared with the others, and linked members
+become one component, which settles most groups of near copies. In the buckets that still hold several
+components, every member outside the largest one is compared with all others of the bucket, in cells of
+bounded size that give only the links found. So no link is lost whatever a bucket's size. All links are
+confirmed on full shingle sets.
 
 Odd rows: a null or blank text has an empty set and is linked with nothing; a text of fewer words than a
 shingle has its whole word sequence as its only shingle. Repeated rows are exact copies of each other.
@@ -35,8 +34,6 @@ from seatile.session import materialize
 # A pair at similarity 0.8 misses all of 25 bands of 5 coordinates once in 20,000 times.
 BANDS, ROWS = 25, 5
 _PER_WORD = np.random.default_rng(11).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
-# Centres of a bucket in each round; one is enough for most groups of near copies.
-CENTRES = (1, 32)
 # Documents, and shingles of all of them, on each side of a cell.
 CELL_DOCS, CELL_SHINGLES = 256, 2_000_000
 # Shingles of a cell that are counted at a time.
@@ -220,20 +217,6 @@ def _remaining_links(named: DataFrame, sets: DataFrame, threshold: float) -> Dat
     )
 
 
-def _centre_links(named: DataFrame, centres: DataFrame, component: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Links between components, found by comparing every bucket's centres with its other members."""
-    pairs = (
-        named.join(centres, "bucket").where("component <> of")
-        .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-    )
-    return (
-        _verified(pairs, sets, threshold)
-        .join(component.select(F.col("id").alias("a"), F.col("component").alias("x")), "a")
-        .join(component.select(F.col("id").alias("b"), F.col("component").alias("y")), "b")
-        .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
-    )
-
-
 def _merged(component: DataFrame, links: DataFrame) -> DataFrame:
     """``component`` (id, component) after joining the components that ``links`` (a, b) connects."""
     merged = connected_components(materialize(links)).select(F.col("id").alias("component"), F.col("component").alias("into"))
@@ -272,16 +255,11 @@ def near_duplicate_groups(
     sets = materialize(compared.dropDuplicates(["id"]))
 
     component = materialize(sets.select("id", F.col("id").alias("component")))
-    for per_bucket in CENTRES:
-        named = _unsettled(open_, component)
-        part = F.pmod(F.xxhash64("id"), F.lit(per_bucket))
-        centres = named.groupBy("bucket", part.alias("part")).agg(
-            F.min("id").alias("centre"), F.min_by("component", "id").alias("of")
-        )
-        component = _merged(component, _centre_links(named, centres, component, sets, threshold))
-        open_ = named.select("bucket", "id").join(
-            centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti"
-        )
+    centres = open_.groupBy("bucket").agg(F.min("id").alias("centre"))
+    component = _merged(component, _verified(
+        open_.join(centres, "bucket").where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
+        sets, threshold,
+    ))
     component = _merged(component, _remaining_links(_unsettled(open_, component), sets, threshold))
 
     distinct = distinct.join(component, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))

@@ -41,7 +41,6 @@ def test_groups_equal_those_of_all_pairs(documents, texts):
 def test_large_group_of_copies_close_to_the_threshold(spark, monkeypatch):
     """Most pairs share buckets, and about half of them are just too different to be linked."""
     monkeypatch.setattr(near_duplicates, "CELL_DOCS", 60)
-    monkeypatch.setattr(near_duplicates, "CENTRES", (1, 2))
     rng = random.Random(8)
     base = [f"w{k}" for k in range(90)]
     copies = []
