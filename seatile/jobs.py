@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatile.operators import audit, cleaning, cube, extract, grid, nearest, products, regions, temporal
+from seatile.operators import audit, cleaning, climatology, cube, extract, grid, nearest, products, regions, temporal
 from seatile.plans import conditions, monthly, product, requests
 from seatile.plans.ordering import global_rank
 from seatile.plans.tile_tables import HaulWorkspace, assigned_table, tile_days_table
@@ -417,3 +417,20 @@ def grid_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source files of the cube with a cell whose position differs from the static grid."""
     t = _tables(spark, tables_dir)
     return cube.grid_mismatches(t.ocean_cube, t.grid_cells)
+
+
+def tile_day_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual temperature and salinity per sea tile, calendar month and level, over the cube and its archive."""
+    ws = _ws(spark, tables_dir)
+    return climatology.tile_climatology(ws.grid, ws.tables.ocean_cube, ws.tables.ocean_history)
+
+
+def haul_condition_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each haul's temperature and salinity lie from what is usual for its tile, month and level."""
+    return climatology.anomalies(haul_conditions(spark, tables_dir), tile_day_climatology(spark, tables_dir))
+
+
+def store_log_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tile-days that are logged but lost or empty in the store, or stored but not logged."""
+    t = _tables(spark, tables_dir)
+    return extract.store_log_audit(t.extract_log, t.product_files)

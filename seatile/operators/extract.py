@@ -200,3 +200,31 @@ def coverage_diff(requests: DataFrame, log: DataFrame) -> DataFrame:
     missing = asked.join(stored, ["tile_id", "day"], "left_anti").select(F.lit("missing").alias("side"), "tile_id", "day")
     extra = stored.join(asked, ["tile_id", "day"], "left_anti").select(F.lit("extra").alias("side"), "tile_id", "day")
     return missing.unionByName(extra)
+
+
+def store_log_audit(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Tile-days on which the extraction log and the stored files (``path, length``) disagree.
+
+    ``lost`` is logged without a file, ``empty`` is logged with empty files only, and ``unlogged`` has data
+    that the log does not know. Paths that do not name a tile and a real day are ignored.
+    """
+    tile_day = r"/nc/([0-9]{1,18})/([0-9]{4}-[0-9]{2}-[0-9]{2})[.]nc\z"
+    stored = (
+        files.where(F.col("path").rlike(tile_day))
+        .select(
+            F.regexp_extract("path", tile_day, 1).cast("bigint").alias("tile_id"),
+            F.try_to_date(F.regexp_extract("path", tile_day, 2), "yyyy-MM-dd").alias("day"), "length",
+        )
+        .where("day is not null").groupBy("tile_id", "day")
+        .agg(F.count("*").alias("n_files"), F.sum("length").alias("bytes"))
+    )
+    logged = stored_requests(log).select("tile_id", "day", F.lit(True).alias("logged"))
+    state = (
+        F.when(F.col("logged") & F.col("n_files").isNull(), "lost")
+        .when(F.col("logged") & (F.col("bytes") == 0), "empty")
+        .when(F.col("logged").isNull() & (F.col("bytes") > 0), "unlogged")
+    )
+    return (
+        logged.join(stored, ["tile_id", "day"], "full").withColumn("state", state).where("state is not null")
+        .select("tile_id", "day", "state", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_files", "bytes")))
+    )

@@ -139,3 +139,21 @@ WHERE td.tile_id >= 0 AND NOT EXISTS (
     WHERE td.tile_lon_center BETWEEN b.min_lon AND b.max_lon AND td.tile_lat_center BETWEEN b.min_lat AND b.max_lat
 )
 """
+
+STORE_LOG_DIFFERENCES = r"""
+WITH named AS (
+    SELECT regexp_extract(path, '/nc/([0-9]{1,18})/([0-9]{4}-[0-9]{2}-[0-9]{2})[.]nc$', ['tile', 'day']) AS n, length
+    FROM product_files
+),
+stored AS (
+    SELECT CAST(n.tile AS BIGINT) AS tile_id, TRY_CAST(n.day AS DATE) AS day, count(*) AS n_files,
+           CAST(sum(length) AS BIGINT) AS bytes
+    FROM named WHERE n.tile <> '' AND TRY_CAST(n.day AS DATE) IS NOT NULL GROUP BY ALL
+),
+logged AS (SELECT DISTINCT tile_id, day FROM extract_log WHERE lower(trim(status)) = 'ok' AND n_rows > 0)
+SELECT tile_id, day, 'lost' AS state, 0 AS n_files, 0 AS bytes FROM logged ANTI JOIN stored USING (tile_id, day)
+UNION ALL
+SELECT tile_id, day, 'empty', n_files, bytes FROM stored SEMI JOIN logged USING (tile_id, day) WHERE bytes = 0
+UNION ALL
+SELECT tile_id, day, 'unlogged', n_files, bytes FROM stored ANTI JOIN logged USING (tile_id, day) WHERE bytes > 0
+"""

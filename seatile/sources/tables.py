@@ -25,6 +25,10 @@ SCHEMAS: dict[str, str] = {
         "time TIMESTAMP, depth_idx BIGINT, depth DOUBLE, j INT, i INT, lon DOUBLE, lat DOUBLE, "
         "thetao FLOAT, so FLOAT, source_file STRING"
     ),
+    "ocean_history": (
+        "time TIMESTAMP, depth_idx BIGINT, depth DOUBLE, j BIGINT, i BIGINT, lon DOUBLE, lat DOUBLE, "
+        "thetao FLOAT, so FLOAT, source_file STRING"
+    ),
     "ocean_surface": "time TIMESTAMP, j INT, i INT, lon DOUBLE, lat DOUBLE, zos FLOAT, source_file STRING",
     "layer_attrs": "source_file STRING, variable STRING, long_name STRING, units STRING, fill_value DOUBLE",
     "extract_log": (
@@ -49,6 +53,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "haul_fixes": ("haul_id", "lon_corrected"),
     "grid_cells": ("j", "i", "lon", "lat", "mask"),
     "ocean_cube": ("time", "depth_idx", "depth", "j", "i", "lon", "lat"),
+    "ocean_history": ("time", "depth_idx", "depth", "j", "i"),
     "ocean_surface": ("time", "j", "i", "lon", "lat"),
     "layer_attrs": ("source_file", "variable"),
     "extract_log": ("tile_id", "day", "z_max", "n_rows", "status"),
@@ -154,6 +159,10 @@ class Tables:
     def ocean_cube(self) -> DataFrame:
         return self.read("ocean_cube")
 
+    @cached_property
+    def ocean_history(self) -> DataFrame:
+        return self.read("ocean_history")
+
     @cached_property
     def ocean_surface(self) -> DataFrame:
         return self.read("ocean_surface")

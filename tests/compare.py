@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
-    "haul_records", "haul_fixes", "grid_cells", "ocean_cube", "ocean_surface", "layer_attrs",
+    "haul_records", "haul_fixes", "grid_cells", "ocean_cube", "ocean_history", "ocean_surface", "layer_attrs",
     "extract_log", "product_files", "fetch_windows", "region_boxes",
 )
 

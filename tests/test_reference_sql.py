@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seatile import jobs
-from seatile.operators import cleaning_sql, cube_sql, grid_sql, nearest_sql, products_sql, regions_sql, temporal_sql
+from seatile.operators import cleaning_sql, climatology_sql, cube_sql, grid_sql, nearest_sql, products_sql, regions_sql, temporal_sql
 from seatile.plans import extraction_sql, monthly_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -80,6 +80,9 @@ CHECKED = {
     "requests_in_no_box": (jobs.requests_in_no_box, extraction_sql.TILE_DAYS_IN_NO_BOX),
     "rejected_windows": (jobs.rejected_windows, temporal_sql.REJECTED_WINDOWS),
     "cube_copies": (jobs.cube_copies, cube_sql.COPIES_PER_FILE),
+    "tile_day_climatology": (jobs.tile_day_climatology, climatology_sql.TILE_CLIMATE),
+    "haul_condition_anomalies": (jobs.haul_condition_anomalies, climatology_sql.HAUL_ANOMALIES),
+    "store_log_audit": (jobs.store_log_audit, extraction_sql.STORE_LOG_DIFFERENCES),
     "grid_mismatches": (jobs.grid_mismatches, cube_sql.FILES_OFF_GRID),
 }
 
