@@ -4,11 +4,14 @@ Menus, adverts, notices and footers repeat across the pages of a site. Every ele
 and counted per host in Spark, and subtrees that recur on many pages of their host are deleted. Parts
 that HTML itself declares as furniture (``nav``, ``footer``, ``aside``, forms, scripts ...) or that their
 class, id or role names as such go as well. Where a page marks its article (``article``, else ``main``),
-the text comes from there and recurring paragraphs in it are kept, because articles may quote each other.
+the text comes from there. Recurring boxes in it are deleted too, but single paragraphs, headings, quotes and
+list items are kept, because articles may quote each other.
 
 Odd rows: null and empty pages have an empty text. A url without a host counts with the others of that
-kind. Repeated rows and repeated ids are each extracted. Broken markup is read as browsers do in the
-common cases: unclosed paragraphs and list items end with the next one, stray end tags are ignored.
+kind. Repeated rows and repeated ids are each extracted; pages with the same url or the same text count once
+when subtrees are counted, so that copies of a page do not pass for a template. Broken markup is read as
+browsers do in the common cases: unclosed paragraphs and list items end with the next one, stray end tags are
+ignored.
 """
 
 from __future__ import annotations
@@ -49,6 +52,8 @@ NAMES = frozenset(
     "navigation menu breadcrumb breadcrumbs sidebar footer comment comments disqus related share sharing social "
     "newsletter subscribe popup modal login search pagination pager complementary contentinfo".split()
 )
+# Elements that hold one passage, which an article may share with others.
+PASSAGES = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd tr td th caption figcaption address".split())
 # A start tag on the left ends an open element on the right.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -139,8 +144,9 @@ def read_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
     read = []
     for words, element in blocks:
         digests, above = [], element
-        while above.parent is not None and not element.article:
-            digests.append(above.digest)
+        while above.parent is not None:
+            if above.tag not in ("html", "body") and not (above.article and above.tag in PASSAGES):
+                digests.append(above.digest)
             above = above.parent
         read.append((words, element.article, digests))
     return read
@@ -155,25 +161,51 @@ def _host(url: str | None) -> str:
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 33
-    block = pa.struct([("text", pa.string()), ("within", pa.list_(pa.int64()))])
     for batch in batches:
         for first in range(0, len(batch), 500):
             part = batch.slice(first, 500)
-            pages = []
-            for html in part.column("html"):
-                blocks = read_blocks(html.as_py())
-                best = max((b[1] for b in blocks), default=0)
-                pages.append([{"text": t, "within": d} for t, kind, d in blocks if kind == best])
+            pages = [read_blocks(html.as_py()) for html in part.column("html")]
+            digests = [xxhash.xxh3_64_intdigest("\0".join(b[0] for b in blocks)) >> 1 for blocks in pages]
             yield pa.record_batch({
                 "row": pa.array(range(row, row + len(part)), pa.int64()),
                 "page_id": part.column("page_id"),
                 "url": part.column("url"),
                 "host": pa.array([_host(u.as_py()) for u in part.column("url")], pa.string()),
-                "blocks": pa.array(pages, pa.list_(block)),
+                "digest": pa.array(digests, pa.int64()),
+                "texts": pa.array([[b[0] for b in blocks] for blocks in pages], pa.list_(pa.string())),
+                "kinds": pa.array([[b[1] for b in blocks] for blocks in pages], pa.list_(pa.int32())),
+                "within": pa.array([[b[2] for b in blocks] for blocks in pages], pa.list_(pa.list_(pa.int64()))),
             })
             row += len(part)
 
 
+def _main_part(blocks: list[tuple[str, int]]) -> str:
+    """The text of the blocks (text, kind) of the best kind."""
+    best = max((kind for _, kind in blocks), default=0)
+    return " ".join(text for text, kind in blocks if kind == best)
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for i in range(len(batch)):
+            blocks = list(zip(batch["texts"][i].as_py(), batch["kinds"][i].as_py()))
+            if deleted := set(batch["deleted"][i].as_py() or ()):
+                within = batch["within"][i].as_py()
+                blocks = [b for b, digests in zip(blocks, within) if deleted.isdisjoint(digests)]
+            texts.append(_main_part(blocks))
+        yield pa.record_batch({
+            "page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string()),
+        })
+
+
+def _distinct_pages(read: DataFrame) -> DataFrame:
+    """One row number for all pages of a host that share their url or their text."""
+    url = F.when(F.col("host") == "", F.col("row")).otherwise(F.xxhash64("url"))
+    of_url = read.groupBy("host", url.alias("address")).agg(F.min(F.struct("row", "digest")).alias("page"))
+    return of_url.groupBy("host", "page.digest").agg(F.min("page.row").alias("row")).select("row")
+
+
 def main_text(
     pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE
 ) -> DataFrame:
@@ -181,20 +213,23 @@ def main_text(
     read = materialize(
         pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
             _read_pages,
-            "row bigint, page_id bigint, url string, host string, blocks array<struct<text:string,within:array<bigint>>>",
+            "row bigint, page_id bigint, url string, host string, digest bigint, texts array<string>, kinds array<int>, "
+            "within array<array<bigint>>",
         )
     )
     # One row per page and subtree; a busy host's rows are summed before they move.
-    subtrees = read.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.within"))).alias("subtree"))
-    sizes = read.groupBy("host").agg(F.count("*").alias("pages"))
+    held = read.select("row", "host", F.array_distinct(F.flatten("within")).alias("subtrees"))
+    counted = materialize(held.join(_distinct_pages(read), "row", "left_semi"))
+    sizes = counted.groupBy("host").agg(F.count("*").alias("pages"))
     templates = (
-        subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
+        counted.select("host", F.explode("subtrees").alias("subtree"))
+        .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
         .join(sizes, "host").where(F.col("n") >= template_share * F.col("pages")).select("host", "subtree")
     )
+    subtrees = held.select("row", "host", F.explode("subtrees").alias("subtree"))
     deleted = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("deleted"))
-    kept = F.filter("blocks", lambda b: F.col("deleted").isNull() | ~F.arrays_overlap(b.within, "deleted"))
-    text = F.array_join(F.transform(kept, lambda b: b.text), " ")
     return (
-        read.join(deleted, "row", "left").select("page_id", "url", text.alias("text"))
+        read.join(deleted, "row", "left").select("page_id", "url", "texts", "kinds", "within", "deleted")
+        .mapInArrow(_join_blocks, "page_id bigint, url string, text string")
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

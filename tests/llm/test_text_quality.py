@@ -138,5 +138,23 @@ def test_parts_recurring_across_a_site_are_deleted(spark):
     assert found[9] == "Welcome to our site Call us Story 9 begins and ends 9"
 
 
+def texts_of_pages(spark, rows):
+    return {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_recurring_boxes_in_articles_are_deleted_and_quotes_kept(spark):
+    page = "<article><h1>Story {0}</h1><p>A quote</p><div class='x7'><p>Read on</p><p>Tell friends</p></div><p>ends {0}</p></article>"
+    found = texts_of_pages(spark, [(i, f"http://a.example/{i}", page.format(i)) for i in range(8)])
+    assert found == {i: f"Story {i} A quote ends {i}" for i in range(8)}
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<p>seen {1} times</p><article><div><p>Story {0}</p><p>ends</p></div></article>"
+    same_text = [(i, f"http://a.example/{i}", page.format(1, 1)) for i in range(8)]
+    same_url = [(i, "http://b.example/1", page.format(2, i)) for i in range(10, 18)]
+    found = texts_of_pages(spark, same_text + same_url)
+    assert found == {i: "Story 1 ends" if i < 10 else "Story 2 ends" for i, *_ in same_text + same_url}
+
+
 def test_unclosed_elements_end_with_the_next_one():
     assert [b[0] for b in read_blocks("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></i></div>e")] == ["a", "b", "c", "d", "e"]
