@@ -4,8 +4,9 @@ Menus, adverts, notices and footers repeat across the pages of a site. Every ele
 and counted per host in Spark, and subtrees that recur on many pages of their host are deleted. Parts
 that HTML itself declares as furniture (``nav``, ``footer``, ``aside``, forms, scripts ...) or that their
 class, id or role names as such go as well. Where a page marks its article (``article``, else ``main``),
-the text comes from there. Recurring boxes in it are deleted too, but single paragraphs, headings, quotes and
-list items are kept, because articles may quote each other.
+the text comes from there, unless another part of the page holds more than twice as much of what is left:
+then the marked ones are teasers. Recurring boxes in an article are deleted too, but single paragraphs,
+headings, quotes and list items are kept, because articles may quote each other.
 
 Odd rows: null and empty pages have an empty text. A url without a host counts with the others of that
 kind. Repeated rows and repeated ids are each extracted; pages with the same url or the same text count once
@@ -17,6 +18,7 @@ ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from urllib.parse import urlsplit
@@ -37,6 +39,8 @@ _TAG = re.compile(
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
+# Names that say what an article is about or has, not what it is.
+_ABOUT = re.compile(r"(?<!\S)(?:category|tag|topic|section|has|no|with)[-_]\S*")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
@@ -59,27 +63,32 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 
 class _Element:
-    __slots__ = ("tag", "dropped", "article", "parent", "hashed", "digest")
+    __slots__ = ("tag", "dropped", "article", "part", "parent", "hashed", "digest")
 
-    def __init__(self, tag: str, dropped: bool, article: int, parent: _Element | None) -> None:
-        self.tag, self.dropped, self.article, self.parent = tag, dropped, article, parent
+    def __init__(self, tag: str, dropped: bool, article: int, part: int, parent: _Element | None) -> None:
+        self.tag, self.dropped, self.article, self.part, self.parent = tag, dropped, article, part, parent
         self.hashed, self.digest = [tag], 0
 
 
 def _is_furniture(tag: str, attributes: str, article: int) -> bool:
     if tag in FURNITURE or (tag in HEADERS and not article):
         return True
-    if "=" not in attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
+    if "=" not in attributes or tag in ("html", "body", "main"):
         return False
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
+    if tag == "article":
+        return not NAMES.isdisjoint(_PART.findall(_ABOUT.sub("", names)))
     parts = _PART.findall(names)
     return not NAMES.isdisjoint(parts) or (not article and "header" in parts)
 
 
 def read_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
-    """Blocks of text outside page furniture: (text, 2 in an article, 1 in main, else 0, subtree digests)."""
-    top = _Element("", False, 0, None)
-    open_, blocks, text = top, [], []
+    """Blocks of text outside page furniture: (text, part, subtree digests).
+
+    The part is 0 outside marked elements, 1 in main, and from 2 on the number of the outermost article.
+    """
+    top = _Element("", False, 0, 0, None)
+    open_, blocks, text, articles = top, [], [], 0
 
     def close_block() -> None:
         if text:
@@ -135,7 +144,11 @@ def read_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
             close(ended)
         dropped = open_.dropped or _is_furniture(tag, found[3], open_.article)
         article = max(open_.article, {"article": 2, "main": 1}.get(tag, 0))
-        open_ = _Element(tag, dropped, article, open_)
+        part = open_.part
+        if article > open_.article:
+            articles += article == 2
+            part = 1 + articles if article == 2 else 1
+        open_ = _Element(tag, dropped, article, part, open_)
     text.append(html[at:])
     close_block()
     while open_ is not top:
@@ -148,7 +161,7 @@ def read_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
             if above.tag not in ("html", "body") and not (above.article and above.tag in PASSAGES):
                 digests.append(above.digest)
             above = above.parent
-        read.append((words, element.article, digests))
+        read.append((words, element.part, digests))
     return read
 
 
@@ -173,23 +186,29 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "host": pa.array([_host(u.as_py()) for u in part.column("url")], pa.string()),
                 "digest": pa.array(digests, pa.int64()),
                 "texts": pa.array([[b[0] for b in blocks] for blocks in pages], pa.list_(pa.string())),
-                "kinds": pa.array([[b[1] for b in blocks] for blocks in pages], pa.list_(pa.int32())),
+                "parts": pa.array([[b[1] for b in blocks] for blocks in pages], pa.list_(pa.int32())),
                 "within": pa.array([[b[2] for b in blocks] for blocks in pages], pa.list_(pa.list_(pa.int64()))),
             })
             row += len(part)
 
 
 def _main_part(blocks: list[tuple[str, int]]) -> str:
-    """The text of the blocks (text, kind) of the best kind."""
-    best = max((kind for _, kind in blocks), default=0)
-    return " ".join(text for text, kind in blocks if kind == best)
+    """The text of all articles, of main or of the rest: the first whose largest part is half the page's largest."""
+    sizes = Counter()
+    for text, part in blocks:
+        sizes[part] += len(text)
+    largest = Counter()
+    for part, size in sizes.items():
+        largest[min(part, 2)] = max(largest[min(part, 2)], size)
+    best = max((kind for kind, size in largest.items() if 2 * size >= max(largest.values())), default=0)
+    return " ".join(text for text, part in blocks if min(part, 2) == best)
 
 
 def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for i in range(len(batch)):
-            blocks = list(zip(batch["texts"][i].as_py(), batch["kinds"][i].as_py()))
+            blocks = list(zip(batch["texts"][i].as_py(), batch["parts"][i].as_py()))
             if deleted := set(batch["deleted"][i].as_py() or ()):
                 within = batch["within"][i].as_py()
                 blocks = [b for b, digests in zip(blocks, within) if deleted.isdisjoint(digests)]
@@ -213,7 +232,7 @@ def main_text(
     read = materialize(
         pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
             _read_pages,
-            "row bigint, page_id bigint, url string, host string, digest bigint, texts array<string>, kinds array<int>, "
+            "row bigint, page_id bigint, url string, host string, digest bigint, texts array<string>, parts array<int>, "
             "within array<array<bigint>>",
         )
     )
@@ -229,7 +248,7 @@ def main_text(
     subtrees = held.select("row", "host", F.explode("subtrees").alias("subtree"))
     deleted = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("deleted"))
     return (
-        read.join(deleted, "row", "left").select("page_id", "url", "texts", "kinds", "within", "deleted")
+        read.join(deleted, "row", "left").select("page_id", "url", "texts", "parts", "within", "deleted")
         .mapInArrow(_join_blocks, "page_id bigint, url string, text string")
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

@@ -148,6 +148,16 @@ def test_recurring_boxes_in_articles_are_deleted_and_quotes_kept(spark):
     assert found == {i: f"Story {i} A quote ends {i}" for i in range(8)}
 
 
+def test_teasers_do_not_replace_the_main_text(spark):
+    story = "<p>A long story that goes on and on</p><p>and then ends</p>"
+    teasers = "<article><p>Other news</p></article><article><p>More of it</p></article><article><p>And the rest</p></article>"
+    related = "<article class='post related'><p>A related post that is longer than the whole story of this page, by far</p></article>"
+    post = "<article class='post category-social has-sidebar'><p>Short post</p></article>"
+    pages = [f"<main>{story}</main>{teasers}", f"<div>{story}</div>{teasers}", f"<main>{story}{related}</main>", f"{post}<div>Seen today</div>"]
+    found = texts_of_pages(spark, [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)])
+    assert found == dict.fromkeys(range(3), "A long story that goes on and on and then ends") | {3: "Short post"}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<p>seen {1} times</p><article><div><p>Story {0}</p><p>ends</p></div></article>"
     same_text = [(i, f"http://a.example/{i}", page.format(1, 1)) for i in range(8)]
