@@ -1,7 +1,8 @@
 """The main text of web pages: what is left when markup, page furniture and site templates are gone.
 
 Menus, adverts, notices and footers repeat across the pages of a site. Every element subtree is hashed
-and counted per host in Spark, and subtrees that recur on many pages of their host are deleted. Parts
+and counted in Spark, and subtrees that recur on many pages of their host, or of their section of it (the
+first part of the path), are deleted. Parts
 that HTML itself declares as furniture (``nav``, ``footer``, ``aside``, forms, scripts ...) or that their
 class, id or role names as such go as well. Where a page marks its article (``article``, else ``main``),
 the text comes from there, unless another part of the page holds more than twice as much of what is left:
@@ -25,14 +26,15 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatile.session import materialize
 
-# A subtree is part of the template from so many pages and such a share of the host's pages on.
+# A subtree is part of the template from so many pages and such a share of the pages of its host or section on.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.05
+# From so many pages of a host on, a box is part of the template whatever its share.
+BOX_PAGES = 1_000
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S
@@ -105,7 +107,8 @@ def read_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
         close_block()
         while True:
             last, open_ = open_, open_.parent
-            last.digest = xxhash.xxh3_64_intdigest("\0".join(last.hashed)) >> 1
+            # The lowest bit tells boxes from single passages.
+            last.digest = xxhash.xxh3_64_intdigest("\0".join(last.hashed)) >> 2 << 1 | (last.tag not in PASSAGES)
             open_.hashed.append(str(last.digest))
             if last is element:
                 return
@@ -165,31 +168,38 @@ def read_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
     return read
 
 
-def _host(url: str | None) -> str:
+def _site(url: str | None) -> tuple[str, str]:
+    """Host and section of a url; pages at the top of a host are a section of their own."""
     try:
-        return urlsplit(url or "").hostname or ""
+        split = urlsplit(url or "")
+        section, below, _ = split.path.lstrip("/").partition("/")
+        return split.hostname or "", section if below else ""
     except ValueError:
-        return ""
+        return "", ""
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    row = TaskContext.get().partitionId() << 33
     for batch in batches:
         for first in range(0, len(batch), 500):
             part = batch.slice(first, 500)
             pages = [read_blocks(html.as_py()) for html in part.column("html")]
+            sites = [_site(url.as_py()) for url in part.column("url")]
             digests = [xxhash.xxh3_64_intdigest("\0".join(b[0] for b in blocks)) >> 1 for blocks in pages]
+            keys = [
+                xxhash.xxh3_64_intdigest(f"{url.as_py()}\0{html.as_py()}".encode("utf-8", "replace")) >> 1
+                for url, html in zip(part.column("url"), part.column("html"))
+            ]
             yield pa.record_batch({
-                "row": pa.array(range(row, row + len(part)), pa.int64()),
+                "key": pa.array(keys, pa.int64()),
                 "page_id": part.column("page_id"),
                 "url": part.column("url"),
-                "host": pa.array([_host(u.as_py()) for u in part.column("url")], pa.string()),
+                "host": pa.array([host for host, _ in sites], pa.string()),
+                "section": pa.array([section for _, section in sites], pa.string()),
                 "digest": pa.array(digests, pa.int64()),
                 "texts": pa.array([[b[0] for b in blocks] for blocks in pages], pa.list_(pa.string())),
                 "parts": pa.array([[b[1] for b in blocks] for blocks in pages], pa.list_(pa.int32())),
                 "within": pa.array([[b[2] for b in blocks] for blocks in pages], pa.list_(pa.list_(pa.int64()))),
             })
-            row += len(part)
 
 
 def _main_part(blocks: list[tuple[str, int]]) -> str:
@@ -218,37 +228,55 @@ def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _distinct_pages(read: DataFrame) -> DataFrame:
-    """One row number for all pages of a host that share their url or their text."""
-    url = F.when(F.col("host") == "", F.col("row")).otherwise(F.xxhash64("url"))
-    of_url = read.groupBy("host", url.alias("address")).agg(F.min(F.struct("row", "digest")).alias("page"))
-    return of_url.groupBy("host", "page.digest").agg(F.min("page.row").alias("row")).select("row")
+def _distinct_pages(held: DataFrame) -> DataFrame:
+    """One of all pages of a host that share their url or their text: rows (host, section, subtrees)."""
+    page = F.min(F.struct("key", "digest", "section", "subtrees")).alias("page")
+    address = F.when(F.col("host") == "", F.col("key")).otherwise(F.col("address")).alias("address")
+    of_url = held.groupBy("host", address).agg(page).select("host", "page.*")
+    return of_url.groupBy("host", "digest").agg(page).select("host", "page.section", "page.subtrees")
+
+
+def _templates(counted: DataFrame, least_pages: int, share: float, box_pages: int) -> DataFrame:
+    """Recurring subtrees (host, section, subtree) of the pages ``counted`` (host, section, subtrees)."""
+    # Pages are summed per section before they move, so a busy host costs one row per section and subtree.
+    sections = counted.groupBy("host", "section").agg(F.count("*").alias("section_pages"))
+    hosts = sections.groupBy("host").agg(F.sum("section_pages").alias("host_pages"))
+    in_section = (
+        counted.select("host", "section", F.explode("subtrees").alias("subtree"))
+        .groupBy("host", "section", "subtree").agg(F.count("*").alias("in_section"))
+    )
+    in_host = in_section.groupBy("host", "subtree").agg(F.sum("in_section").alias("in_host")).where(F.col("in_host") >= least_pages)
+    of_host = F.col("in_host") >= share * F.col("host_pages")
+    of_section = (F.col("in_section") >= least_pages) & (F.col("in_section") >= share * F.col("section_pages"))
+    frequent_box = (F.col("in_host") >= box_pages) & (F.col("subtree") % 2 == 1)
+    return (
+        in_section.join(in_host, ["host", "subtree"]).join(sections, ["host", "section"]).join(hosts, "host")
+        .where(of_host | of_section | frequent_box).select("host", "section", "subtree")
+    )
 
 
 def main_text(
-    pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE
+    pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE, box_pages: int = BOX_PAGES
 ) -> DataFrame:
     """Per page (page_id, url, html): its main text, blocks in page order joined by one space."""
-    read = materialize(
-        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
-            _read_pages,
-            "row bigint, page_id bigint, url string, host string, digest bigint, texts array<string>, parts array<int>, "
-            "within array<array<bigint>>",
-        )
+    read = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
+        _read_pages,
+        "key bigint, page_id bigint, url string, host string, section string, digest bigint, texts array<string>, "
+        "parts array<int>, within array<array<bigint>>",
     )
-    # One row per page and subtree; a busy host's rows are summed before they move.
-    held = read.select("row", "host", F.array_distinct(F.flatten("within")).alias("subtrees"))
-    counted = materialize(held.join(_distinct_pages(read), "row", "left_semi"))
-    sizes = counted.groupBy("host").agg(F.count("*").alias("pages"))
-    templates = (
-        counted.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= template_pages)
-        .join(sizes, "host").where(F.col("n") >= template_share * F.col("pages")).select("host", "subtree")
+    # Pages are read twice, first for their subtrees only, because storing all texts in between takes more disk.
+    held = materialize(read.select(
+        "key", "host", "section", "digest", F.xxhash64("url").alias("address"),
+        F.array_distinct(F.flatten("within")).alias("subtrees"),
+    ))
+    templates = _templates(materialize(_distinct_pages(held)), template_pages, template_share, box_pages)
+    subtrees = held.select("key", "host", "section", F.explode("subtrees").alias("subtree"))
+    # Written first, so that a short list is broadcast and the texts stay where they are.
+    deleted = materialize(
+        subtrees.join(templates, ["host", "section", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("deleted"))
     )
-    subtrees = held.select("row", "host", F.explode("subtrees").alias("subtree"))
-    deleted = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("deleted"))
     return (
-        read.join(deleted, "row", "left").select("page_id", "url", "texts", "parts", "within", "deleted")
+        read.join(deleted, "key", "left").select("page_id", "url", "texts", "parts", "within", "deleted")
         .mapInArrow(_join_blocks, "page_id bigint, url string, text string")
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

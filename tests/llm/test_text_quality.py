@@ -158,6 +158,15 @@ def test_teasers_do_not_replace_the_main_text(spark):
     assert found == dict.fromkeys(range(3), "A long story that goes on and on and then ends") | {3: "Short post"}
 
 
+def test_templates_of_a_small_section_and_frequent_boxes_are_deleted(spark):
+    rows = [(i, f"http://a.example/news/{i}", f"<p>News {i}</p>") for i in range(300)]
+    rows += [(i, f"http://a.example/shop/{i}", f"<p>Closed on Sundays</p><p>Item {i}</p>") for i in range(300, 310)]
+    rows += [(i, f"http://a.example/{i}/x", f"<div>Old page</div><p>An idiom</p><p>Page {i}</p>") for i in range(310, 322)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text(pages, box_pages=12).collect()}
+    assert (found[7], found[305], found[315]) == ("News 7", "Item 305", "An idiom Page 315")
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<p>seen {1} times</p><article><div><p>Story {0}</p><p>ends</p></div></article>"
     same_text = [(i, f"http://a.example/{i}", page.format(1, 1)) for i in range(8)]
