@@ -13,7 +13,8 @@ bounded size that give only the links found. So no link is lost whatever a bucke
 confirmed on full shingle sets.
 
 Odd rows: a null or blank text has an empty set and is linked with nothing; a text of fewer words than a
-shingle has its whole word sequence as its only shingle. Repeated rows are exact copies of each other.
+shingle has its whole word sequence as its only shingle. Repeated rows are exact copies of each other, and
+one of them is kept; rows that share an id but not their text are compared like any others.
 Rows with a null id are reported as documents of their own. Other columns are ignored.
 """
 
@@ -114,6 +115,7 @@ def _signatures(size: int):
                 )
                 yield pa.record_batch({
                     "id": batch.column(0).slice(first, n),
+                    "doc_id": batch.column(2).slice(first, n),
                     "n_shingles": pa.array(counts.astype(np.int64)),
                     "set_1": pa.array(sums[0].view(np.int64)),
                     "set_2": pa.array(sums[1].view(np.int64)),
@@ -232,27 +234,32 @@ def _unsettled(members: DataFrame, component: DataFrame) -> DataFrame:
     return materialize(named.join(several.where("lo < hi").select("bucket"), "bucket", "left_semi"))
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Per document: size of its shingle set, smallest document id it is linked to, and whether it is that one."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in every row, written so that it stays the same."""
+    return materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+
+
+def _grouped_rows(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Groups of the rows ``texts`` (id, text, doc_id), where ``id`` is the row's own number."""
     signed = materialize(
         texts.mapInArrow(
-            _signatures(shingle_words), "id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>"
+            _signatures(shingle_words),
+            "id bigint, doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>",
         )
     )
-    filled = signed.where("n_shingles > 0 and id is not null")
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
     same_set = ["set_1", "set_2", "n_shingles"]
     # Equal sets have equal bands, so any row's bands will do.
-    distinct = filled.groupBy(*same_set).agg(F.min("id").alias("id"))
+    distinct = materialize(
+        filled.groupBy(*same_set).agg(F.min(F.struct("doc_id", "id")).alias("first")).select(*same_set, "first.id", "first")
+    )
     members = filled.join(distinct, [*same_set, "id"], "left_semi").select(F.explode("bands").alias("bucket"), "id")
     shared = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
     open_ = materialize(members.join(shared.select("bucket"), "bucket", "left_semi").distinct())
-    compared = texts.join(open_.select("id").distinct(), "id", "left_semi").mapInArrow(
-        _sets(shingle_words), "id bigint, shingles array<bigint>"
+    sets = materialize(
+        texts.join(open_.select("id").distinct(), "id", "left_semi").select("id", "text")
+        .mapInArrow(_sets(shingle_words), "id bigint, shingles array<bigint>")
     )
-    sets = materialize(compared.dropDuplicates(["id"]))
 
     component = materialize(sets.select("id", F.col("id").alias("component")))
     centres = open_.groupBy("bucket").agg(F.min("id").alias("centre"))
@@ -262,21 +269,36 @@ def near_duplicate_groups(
     ))
     component = _merged(component, _remaining_links(_unsettled(open_, component), sets, threshold))
 
-    distinct = distinct.join(component, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
-    return (
-        signed.drop("bands").join(distinct, same_set, "left")
-        .select(
-            F.col("id").alias("doc_id"), "n_shingles",
-            F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
-        )
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    # The row with the smallest document id stands for its component.
+    heads = component.join(distinct, "id").groupBy("component").agg(F.min("first").alias("head"))
+    headed = component.join(heads, "component").select("id", "head")
+    distinct = distinct.join(headed, "id", "left").select(*same_set, F.coalesce("head", "first").alias("head"))
+    head = F.when(F.col("doc_id").isNotNull(), F.col("head"))
+    return signed.drop("bands").join(distinct, same_set, "left").select(
+        "id", "doc_id", "n_shingles", F.coalesce(head["doc_id"], "doc_id").alias("component_id"),
+        F.coalesce(head["id"] == F.col("id"), F.lit(True)).alias("kept"),
     )
 
 
+def _texts(numbered: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return numbered.select(
+        F.col("__row").alias("id"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id")
+    )
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per document: size of its shingle set, smallest document id it is linked to, and whether it is the one to keep."""
+    texts = _texts(_numbered(docs.select(id_col, text_col)), id_col, text_col)
+    return _grouped_rows(texts, shingle_words, threshold).drop("id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, threshold, id_col, text_col)
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == F.col("__dropped"), "left_anti")
+    numbered = _numbered(docs)
+    groups = _grouped_rows(_texts(numbered, id_col, text_col), shingle_words, threshold)
+    dropped = groups.where(~F.col("kept")).select(F.col("id").alias("__row"))
+    return numbered.join(dropped, "__row", "left_anti").select(*docs.columns)

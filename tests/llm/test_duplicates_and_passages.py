@@ -62,6 +62,16 @@ def test_one_of_each_group_stays_with_all_columns(documents, texts):
     assert {r.doc_id for r in kept.collect()} == expected
 
 
+def test_rows_that_share_an_id(spark):
+    """A document loaded twice stays once, and a text of its own stays whatever its id."""
+    twice, other, own = "a b c d e f g", "p q r s t u v", "one text that no other row has"
+    rows = [(5, twice), (5, twice), (3, other), (7, other), (7, own)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert sorted(tuple(r) for r in drop_near_duplicates(docs).collect()) == [(3, other), (5, twice), (7, own)]
+    found = sorted((r.doc_id, r.component_id, r.kept) for r in near_duplicate_groups(docs).collect())
+    assert found == [(3, 3, True), (5, 5, False), (5, 5, True), (7, 3, False), (7, 7, True)]
+
+
 def test_empty_table_and_null_ids(spark, no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")], "doc_id bigint, text string")
