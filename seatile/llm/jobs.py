@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seatile.llm.chat_format import format_conversations, formatted_text, read_turns, unescape
 from seatile.llm.decontaminate import contamination_report
 from seatile.llm.language_model import backoff_scores
 from seatile.llm.main_text import main_text
@@ -19,6 +20,9 @@ from seatile.llm.packing import pack_sequences
 from seatile.llm.personal_data import find_personal_data, learn_spans
 from seatile.llm.sharding import assign_shards
 from seatile.llm.toxicity import fit_toxicity, score_toxicity
+from seatile.llm.vector_codes import encode_vectors, fit_codebooks
+from seatile.llm.whitening import fit_whitening, identity_error, whiten
+from seatile.session import broadcast_if_small, materialize
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -88,3 +92,44 @@ def shards(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with the error of the code and of all codes of its label."""
+    vectors = read(spark, tables, "embeddings")
+    books = fit_codebooks(vectors)
+    codes = materialize(encode_vectors(vectors, books, keep=("vec_id", "label")))
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations formatted for training, and digests of what their formatted text and loss mask hold."""
+    def digest(text: F.Column) -> F.Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    formatted = format_conversations(turns).select("conv_id", "segments", formatted_text(F.col("segments")).alias("text"))
+    trained = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"]))
+    return formatted.select(
+        "conv_id", "text", read_turns(F.col("text")).alias("turns"), F.array_join(trained, "").alias("trained")
+    ).select(
+        "conv_id",
+        F.array_size("turns").cast("long").alias("n_turns"),
+        digest(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding along the eight directions of greatest variance, in standard deviations."""
+    vectors = read(spark, tables, "embeddings")
+    model = fit_whitening(vectors, components=8, steps=1024, offset=100_000)
+    explained = F.element_at(F.lit(model.explained.tolist() or [0.0]), F.col("component"))
+    return whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", explained.alias("explained"), F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
