@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from seatile.operators import extract, regions
 from seatile.plans.tile_tables import HaulWorkspace
+from seatile.sources.csvfiles import files_by_header, list_files
 
 LOG_SCHEMA = "tile_id BIGINT, day DATE, z_max DOUBLE, n_rows BIGINT, status STRING, finished_at TIMESTAMP"
 
@@ -155,65 +157,26 @@ SERIES_TYPES = {
 }
 
 
-def csv_file_headers(spark: SparkSession, root: str, folder: str = "/csv/all/") -> DataFrame:
-    """``path, header``: the first line of every per-tile CSV file under ``root``.
-
-    Headers may have any length; files are read on the executors.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .filter(F.col("path").contains(folder))
-    )
-    head = F.decode(F.col("content"), "UTF-8")
-    first_line = F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", "")
-    return files.select("path", first_line.alias("header"))
-
-
-def amalgamate_series(spark: SparkSession, paths_by_header: dict[str, list[str]]) -> DataFrame:
-    """Union per-tile CSV series by column name, with ``tile_id`` from each file name as first column.
-
-    Files are grouped by header so columns bind by name even when their order differs; each group is
-    one CSV scan, and groups are unioned by name with missing columns as NULL.
-    """
-    out = None
-    for header, paths in sorted(paths_by_header.items()):
-        cols = [c.strip() for c in header.split(",")]
-        schema = ", ".join(f"`{c}` STRING" for c in cols)
-        df = (
-            spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(paths)
-            .withColumn("_file", F.col("_metadata.file_name"))
-        )
-        stem = F.regexp_replace(F.col("_file"), r"[.][^.]*$", "")
-        df = df.select(
-            F.regexp_extract(stem, r"([0-9]+)", 1).cast("bigint").alias("tile_id"),
-            *[F.col(f"`{c}`") for c in cols if c != "tile_id"],
-        )
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    if out is None:
-        return spark.createDataFrame([], "tile_id BIGINT")
-    return out
-
-
 def amalgamate_tiles(spark: SparkSession, product_root: str, types: dict[str, str] | None = None) -> DataFrame:
     """Every ``*/csv/all/*.csv`` series under ``product_root`` in one table, columns aligned by name.
 
     ``tile_id`` comes from the first run of digits in each file's name. Known series columns get
     their types back (``types`` overrides); others stay text. No files gives an empty table.
     """
-    groups = (
-        csv_file_headers(spark, product_root)
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-        .collect()
-    )
-    rows = amalgamate_series(spark, {g["header"]: list(g["paths"]) for g in groups})
+    files = [f for f in list_files(spark, product_root, "*.csv") if "/csv/all/" in f]
     wanted = {**SERIES_TYPES, **(types or {})}
-    return rows.select(
-        *[F.col(f"`{c}`").cast(wanted[c]).alias(c) if c in wanted else F.col(f"`{c}`") for c in rows.columns]
-    )
+    out = None
+    for header, paths in sorted(files_by_header(spark, files).items()):
+        names = [name.strip() for name in header]
+        schema = StructType([StructField(name, StringType()) for name in names])
+        rows = spark.read.schema(schema).option("header", True).csv(paths)
+        stem = F.regexp_replace(F.col("_metadata.file_name"), r"[.][^.]*$", "")
+        part = rows.select(
+            F.regexp_extract(stem, r"([0-9]+)", 1).cast("bigint").alias("tile_id"),
+            *[F.col(f"`{c}`").cast(wanted.get(c, "string")).alias(c) for c in names if c != "tile_id"],
+        )
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return spark.createDataFrame([], "tile_id BIGINT") if out is None else out
 
 
 def publish(tables: dict[str, DataFrame], prefix: str, slug: str, compression: str = "zstd") -> dict[str, str]:

@@ -11,7 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from seatile.sources.csvfiles import files_by_header, list_files, read_csv_files
 
 SCHEMAS: dict[str, str] = {
     "haul_records": (
@@ -91,38 +93,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, name: str, encoding: str = "UTF-8", separator: str = ","
+    spark: SparkSession, path: str, name: str, encoding: str = "UTF-8", separator: str = ",", line_breaks: bool = True
 ) -> DataFrame:
-    """A table exported as CSV files (with a header), read with its declared schema.
+    """A table exported as CSV files with header lines, read with its declared schema.
 
-    Raw haul exports are often Latin-1 (``encoding="ISO-8859-1"``). Columns bind by header name,
-    not by position: the read schema follows the header, and with ``enforceSchema`` off every file
-    must carry that same header. Required columns are checked on the header before any row is read.
-    Numeric fields that hold NaN become NULL; declared columns the file lacks are NULL.
+    Columns bind by name, whatever their order in each file. Every file must have the required columns,
+    which is checked before any row is read. Raw haul exports are often Latin-1
+    (``encoding="ISO-8859-1"``). Numeric fields that hold NaN become NULL.
     """
-    header = spark.read.option("header", True).option("encoding", encoding).option("sep", separator).csv(path)
-    require_columns(header.columns, REQUIRED.get(name, ()), f"table {name}")
-    declared = StructType.fromDDL(SCHEMAS[name])
-    types = {f.name: f.dataType for f in declared.fields}
-    # The schema follows the file's own header order, so each column is typed by its name.
-    in_file = StructType([StructField(c, types.get(c, StringType())) for c in header.columns])
-    df = (
-        spark.read.schema(in_file)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("encoding", encoding)
-        .option("sep", separator)
-        .csv(path)
-    )
-    cols = []
-    for f in declared.fields:
-        if f.name not in set(header.columns):
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif f.dataType.typeName() in ("double", "float"):
-            cols.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(cols)
+    groups = files_by_header(spark, list_files(spark, path), encoding, separator)
+    for header, files in groups.items():
+        require_columns(header, REQUIRED.get(name, ()), f"{files[0]} of table {name}")
+    return read_csv_files(spark, groups, StructType.fromDDL(SCHEMAS[name]), encoding, separator, line_breaks)
 
 
 class Tables:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import datetime as dt
+
 import pytest
 
 from seatile.operators import cleaning, extract
+from seatile.sources.tables import MissingColumnsError, read_csv_table
 
 RAW = (
     "row_no bigint, idlance bigint, vessel_code string, dia string, lon_inicio string, lat_inicio string, "
@@ -106,8 +110,37 @@ def test_latin1_csv_export_reads_by_header_name(spark, tmp_path):
     text = "idlance;row_no;dia;lon_inicio;lat_inicio;lon_final;lat_final;profmin;profmax;vessel_code\n"
     text += "7;1;5/8/1999 0:00:00;915250;4230500;;;NaN;30;Peñón\n"
     (tmp_path / "hauls.csv").write_bytes(text.encode("latin-1"))
-    from seatile.sources.tables import read_csv_table
-
     r = read_csv_table(spark, str(tmp_path), "haul_records", encoding="ISO-8859-1", separator=";").first()
     assert (r.row_no, r.idlance, r.vessel_code, r.profmax, r.profmin) == (1, 7, "Peñón", 30.0, None)
     assert r.lon_final is None and r.loaded_at is None
+
+
+def test_csv_files_with_differing_column_order_and_odd_fields(spark, tmp_path):
+    # Made-up exports. The second has its columns turned round, a further column and line breaks in a field.
+    names = ["row_no", "idlance", "vessel_code", "dia", "lon_inicio", "lat_inicio", "lon_final", "lat_final", "profmax", "profmin", "loaded_at"]
+    first = ["1", "7", ' V"1",x ', "", "00915250", "4230500\u00a0", "", "'", "12.5", "NaN", "2021-03-04 05:06:07.123456"]
+    second = ["2", "7", "a\r\nb\n", "5/8/1999", "", "", "1,0", "", "", "3", "2021-03-04T07:06:07.5+02:00"]
+    turned = (["extra", *names[::-1]], ["?", *second[::-1]])
+    for name, lines, end in (("a.csv", (names, first), "\r\n"), ("b.csv", turned, "\n")):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator=end).writerows(lines)
+    rows = [tuple(r) for r in read_csv_table(spark, str(tmp_path), "haul_records").orderBy("row_no").collect()]
+    assert rows == [
+        (1, 7, ' V"1",x ', None, "00915250", "4230500\u00a0", None, "'", 12.5, None, dt.datetime(2021, 3, 4, 5, 6, 7, 123456)),
+        (2, 7, "a\r\nb\n", "5/8/1999", None, None, "1,0", None, None, 3.0, dt.datetime(2021, 3, 4, 5, 6, 7, 500000)),
+    ]
+
+
+def test_csv_files_fail_on_missing_columns_and_unreadable_numbers(spark, tmp_path):
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "a.csv").write_text("haul_id,lon_corrected,note\n5,-9.5,\n6,,moved\n")
+    rows = read_csv_table(spark, str(tmp_path / "good"), "haul_fixes").orderBy("haul_id").collect()
+    assert [tuple(r) for r in rows] == [(5, -9.5, None), (6, None, "moved")]
+    (tmp_path / "good" / "b.csv").write_text("haul_id,note\n5,x\n")
+    with pytest.raises(MissingColumnsError, match="b.csv.*lon_corrected"):
+        read_csv_table(spark, str(tmp_path / "good"), "haul_fixes")
+    (tmp_path / "bad.csv").write_text("haul_id,lon_corrected\n5,west\n")
+    with pytest.raises(Exception, match="west"):
+        read_csv_table(spark, str(tmp_path / "bad.csv"), "haul_fixes").collect()
+    (tmp_path / "none").mkdir()
+    assert read_csv_table(spark, str(tmp_path / "none"), "haul_fixes").count() == 0
