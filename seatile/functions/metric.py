@@ -17,7 +17,8 @@ def lon_scale(lat0: float) -> float:
     return math.cos(math.radians(lat0))
 
 
-def squared_distance(lon: Column, lat: Column, tile_lon: Column, tile_lat: Column, c: float) -> Column:
-    dx = F.lit(c) * lon - F.lit(c) * tile_lon
+def squared_distance(lon: Column, lat: Column, tile_lon: Column, tile_lat: Column, c: float | Column) -> Column:
+    c = F.lit(c)
+    dx = c * lon - c * tile_lon
     dy = lat - tile_lat
     return dx * dx + dy * dy

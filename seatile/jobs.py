@@ -123,8 +123,7 @@ def nearest_tile_within(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tile_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
-    matched = nearest.nearest_tile(ws.points, ws.grid, ws.lat0, tolerance=0.1)
-    return nearest.with_tile_centre(matched, ws.grid).select(
+    return nearest.nearest_tile(ws.points, ws.grid, ws.lat0, tolerance=0.1).select(
         "haul_id", "tile_id", F.col("tile_j").alias("j"), F.col("tile_i").alias("i"),
         "tile_lon_center", "tile_lat_center",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatile.functions.timeutil import utc_date
 from seatile.operators.cube import CUBE_VARIABLES
 from seatile.operators.grid import TileGrid
 
@@ -23,11 +24,10 @@ def tile_climatology(grid: TileGrid, *cubes: DataFrame) -> DataFrame:
     Rows loaded twice into a cube count once. Missing values are ignored, and levels without any value
     have no row. Every day counts alike, however many a year has.
     """
-    tiles = grid.tiles_b().select("tile_id", "j", "i")
     days = None
     for cube in cubes:
-        found = cube.join(tiles, ["j", "i"]).distinct().select(
-            "tile_id", F.month("time").alias("month"), "depth_idx", "depth", F.year("time").alias("year"),
+        found = grid.with_tile_id(cube, how="inner").distinct().select(
+            "tile_id", F.month(utc_date(F.col("time"))).alias("month"), "depth_idx", "depth", F.year(utc_date(F.col("time"))).alias("year"),
             *(_number(v).alias(v) for v in CUBE_VARIABLES),
         )
         days = found if days is None else days.unionByName(found)
@@ -47,7 +47,7 @@ def anomalies(conditions: DataFrame, climatology: DataFrame) -> DataFrame:
     A distance is NULL without a value or a mean, a score also where the values never vary.
     """
     usual = climatology.select(*CLIMATE_KEY, *(f"{v}_{s}" for v in CUBE_VARIABLES for s in ("mean", "std")))
-    joined = conditions.withColumn("month", F.month("time")).join(usual, list(CLIMATE_KEY), "left")
+    joined = conditions.withColumn("month", F.month(utc_date(F.col("time")))).join(usual, list(CLIMATE_KEY), "left")
     columns = ["haul_id", "tile_id", "time", "depth_idx", "depth"]
     for v in CUBE_VARIABLES:
         diff = _number(v) - F.col(f"{v}_mean")

@@ -1,8 +1,8 @@
 """Operators over the flattened ocean cube and surface layer.
 
-The cube has a row per time, depth level and cell, and a column per variable. Tile frames join it to
-the sea tiles on the integer cell indices ``(j, i)`` (the tile table is bounded by the grid and
-broadcast), so the cube is streamed once and never shuffled for the join. Rows loaded twice are exact
+The cube has a row per time, depth level and cell, and a column per variable. Tile frames look up its
+integer cell indices ``(j, i)`` in the grid's sea bitmap (broadcast, a few megabytes even for a global
+grid), so the cube is streamed once and never shuffled for the lookup. Rows loaded twice are exact
 copies; they collapse in a distinct on the frame key.
 """
 
@@ -42,7 +42,6 @@ def tile_frame(
     Surface variables have ``depth_idx`` -1 and a NULL depth. Missing values stay NULL.
     """
     _check_variables([var], ALL_VARIABLES)
-    tiles = grid.tiles_b()
     if var in SURFACE_VARIABLES:
         src = surface.select(
             "time", F.lit(-1).cast("bigint").alias("depth_idx"), F.lit(None).cast("double").alias("depth"),
@@ -50,7 +49,7 @@ def tile_frame(
         )
     else:
         src = cube.select("time", "depth_idx", "depth", "j", "i", F.col(var).alias("value"))
-    framed = src.join(tiles, ["j", "i"]).select(
+    framed = grid.on_tiles(src).select(
         "time", "depth_idx", "tile_id", "value", "depth", "tile_lon", "tile_lat",
         F.lit(bbox_id).alias("bbox_id"),
     )
@@ -69,7 +68,6 @@ def tile_frame_multi(
     variables = _check_variables(variables, ALL_VARIABLES)
     if not variables:
         raise ValueError("tile_frame_multi needs at least one variable")
-    tiles = grid.tiles_b()
     frames = []
     cube_vars = [v for v in variables if v in CUBE_VARIABLES]
     surf_vars = [v for v in variables if v in SURFACE_VARIABLES]
@@ -87,7 +85,7 @@ def tile_frame_multi(
                 "j", "i", *group,
             )
         frames.append(
-            src.join(tiles, ["j", "i"]).drop("j", "i").dropDuplicates(["time", "depth_idx", "tile_id"])
+            grid.on_tiles(src).drop("j", "i").dropDuplicates(["time", "depth_idx", "tile_id"])
         )
     out = frames[0]
     for extra in frames[1:]:
@@ -105,8 +103,7 @@ def tile_time_series(grid: TileGrid, cube: DataFrame, var: str = "thetao", depth
     _check_variables([var], CUBE_VARIABLES)
     rows = cube.filter(F.col("depth") == F.lit(float(depth))).select("time", "j", "i", F.col(var).alias("value"))
     return (
-        rows.filter(F.col("value").isNotNull())
-        .join(grid.tiles_b(), ["j", "i"])
+        grid.with_tile_id(rows.filter(F.col("value").isNotNull()), how="inner")
         .select("time", "tile_id", "value")
         .dropDuplicates(["time", "tile_id"])
     )

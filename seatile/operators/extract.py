@@ -17,6 +17,8 @@ from seatile.functions.timeutil import MICROS_PER_DAY, utc_date, utc_midnight
 from seatile.session import broadcast_if_small
 
 DEPTH_FLOOR = 0.6
+# The tile's cell, as assigned points carry it.
+CELL = ("tile_j", "tile_i", "tile_lon_center", "tile_lat_center")
 
 
 def with_day(points: DataFrame, date_col: str = "date") -> DataFrame:
@@ -25,7 +27,7 @@ def with_day(points: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def tile_days(assigned: DataFrame) -> DataFrame:
-    """Distinct ``(tile_id, day)`` with the tile centre and the tile's deepest depth over all days.
+    """Distinct ``(tile_id, day)`` with the tile's cell and the tile's deepest depth over all days.
 
     ``assigned`` has ``tile_id, tile_lon_center, tile_lat_center, day, depth``; rows without a day
     are left out. The per-tile maximum runs over the already reduced tile-days.
@@ -35,16 +37,14 @@ def tile_days(assigned: DataFrame) -> DataFrame:
         .groupBy("tile_id", "day")
         .agg(
             F.max("depth").alias("_day_max"),
-            F.first("tile_lon_center", ignorenulls=True).alias("tile_lon_center"),
-            F.first("tile_lat_center", ignorenulls=True).alias("tile_lat_center"),
+            *(F.first(c, ignorenulls=True).alias(c) for c in CELL if c in assigned.columns),
         )
     )
     deepest = F.max("_day_max").over(Window.partitionBy("tile_id"))
     return per_day.select(
         "tile_id",
         utc_midnight(F.col("day")).alias("time"),
-        "tile_lon_center",
-        "tile_lat_center",
+        *(c for c in CELL if c in assigned.columns),
         deepest.alias("deepest_depth"),
     )
 

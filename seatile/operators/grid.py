@@ -1,9 +1,8 @@
 """The static grid: land-sea masks, the tile catalog, axes, cell rectangles and grid checks.
 
 A tile is a sea cell. Tiles are numbered 0..K-1 in row-major ``(j, i)`` order over the whole grid, so
-ids depend only on array position and never on later filters. The numbering runs as a per-row
-``row_number`` plus the running count of earlier rows; only the ``ny`` per-row counts pass through a
-global window.
+ids depend only on array position and never on later filters. The numbering is a bitmap of the sea with
+running counts, one row per 64 cells: a tile's id is the number of sea cells before it.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from seatile.session import broadcast_if_small, keep
 from seatile.sources.tables import require_columns
 
 MASK_VARIABLE = "mask"
+# Value of mask cells without data.
+MISSING_CELL = -127.0
 # "N = sea" inside a mask's long name, case ignored, blanks around '=' optional.
 SEA_CLASS_PATTERN = r"(?i)([0-9]+)\s*=\s*sea"
 
@@ -100,31 +101,22 @@ def sea_mask_categorical(cells: DataFrame, attrs: DataFrame | None = None, sea_v
     return cells.select("j", "i", is_sea.alias("is_sea"))
 
 
-def number_tiles(flags: DataFrame) -> DataFrame:
-    """Tile ids 0..K-1 for the sea cells of ``flags`` (``j, i, is_sea``, plus any other columns)."""
-    sea = flags.filter(F.col("is_sea"))
-    per_row = sea.groupBy("j").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_row.select(
-        "j",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("j").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("j").orderBy("i")) - 1
-    return (
-        sea.withColumn("_k", within)
-        .join(F.broadcast(offsets), "j")
-        .withColumn("tile_id", (F.col("_offset") + F.col("_k")).cast("bigint"))
-        .drop("_k", "_offset")
-    )
-
+def sea_words(flags: DataFrame) -> DataFrame:
+    """The sea cells of ``flags`` (``j, i, is_sea``) as a bitmap of 64 cells a row.
 
-def tile_catalog(cells: DataFrame, attrs: DataFrame | None = None, sea_value: int = 1) -> DataFrame:
-    """Sea tiles ``tile_id, j, i, tile_lon, tile_lat`` by the bitwise mask."""
-    flags = cells.select("j", "i", "lon", "lat", sea_bitwise(F.col("mask"), sea_value, mask_attribute(attrs, "fill_value")).alias("is_sea"))
-    return number_tiles(flags).select(
-        "tile_id", "j", "i", F.col("lon").alias("tile_lon"), F.col("lat").alias("tile_lat")
+    ``bits`` has a bit set for every sea cell among the columns ``64 * word`` to ``64 * word + 63`` of row
+    ``j``; ``before`` counts the sea cells of all earlier words. A cell's tile id is therefore ``before``
+    plus the bits below its own.
+    """
+    column = F.col("i").cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), column.bitwiseAND(63).cast("int"))
+    words = (
+        flags.filter("is_sea").groupBy(F.col("j").cast("long").alias("row"), F.shiftright(column, 6).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
     )
+    earlier = Window.orderBy("row", "word").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per 64 cells: ordering them in one task is cheap for any grid.
+    return words.withColumn("before", F.coalesce(F.sum(F.bit_count("bits").cast("long")).over(earlier), F.lit(0)))
 
 
 def axis(cells: DataFrame, index_col: str, value_col: str) -> DataFrame:
@@ -143,13 +135,15 @@ class TileGrid:
     """A grid with its sea flags and tile numbering, computed once and reused by the operators.
 
     ``cells``: every cell ``j, i, lon, lat, mask, is_sea, tile_id`` (``tile_id`` NULL off sea).
-    ``tiles``: sea cells ``tile_id, j, i, tile_lon, tile_lat``. Both are bounded by the grid size.
+    ``tiles``: sea cells ``tile_id, j, i, tile_lon, tile_lat``. ``words`` is the sea bitmap that tile ids
+    are looked up in: a few megabytes for a global grid of nine million cells, so rows with cell indices
+    get their tile without being shuffled.
     """
 
-    cells: DataFrame
-    tiles: DataFrame
+    flags: DataFrame
+    words: DataFrame
+    n_words: int
     n_tiles: int
-    n_cells: int
 
     @cached_property
     def lon_axis(self) -> DataFrame:
@@ -157,16 +151,20 @@ class TileGrid:
 
         An axis has one row per grid column, so a single partition always holds it.
         """
-        return keep(axis(self.cells, "i", "lon").coalesce(1))
+        return keep(axis(self.flags, "i", "lon").coalesce(1))
 
     @cached_property
     def lat_axis(self) -> DataFrame:
         """``idx, value`` of the latitude axis, written once on first use."""
-        return keep(axis(self.cells, "j", "lat").coalesce(1))
+        return keep(axis(self.flags, "j", "lat").coalesce(1))
 
     @classmethod
     def build(cls, cells: DataFrame, attrs: DataFrame | None = None, sea_value: int = 1,
               mode: str = "bitwise") -> "TileGrid":
+        """The grid of ``cells``, whose ``mask`` tells sea by bit (``bitwise``) or by class.
+
+        Mask layers mark missing cells by -127, also where no attribute declares a fill value.
+        """
         require_columns(cells.columns, ("j", "i", "lon", "lat", "mask"), "grid")
         if mode == "bitwise":
             flag = sea_bitwise(F.col("mask"), sea_value, mask_attribute(attrs, "fill_value"))
@@ -174,17 +172,45 @@ class TileGrid:
             flags_df = sea_mask_categorical(cells, attrs, sea_value)
             cells = cells.join(flags_df, ["j", "i"])
             flag = F.col("is_sea")
-        flagged = cells.select("j", "i", "lon", "lat", "mask", flag.alias("is_sea"))
-        numbered = number_tiles(flagged).select("j", "i", "tile_id")
-        all_cells = keep(flagged.join(numbered, ["j", "i"], "left"))
-        counts = all_cells.agg(
-            F.count(F.lit(1)).alias("cells"), F.count("tile_id").alias("tiles")
-        ).first()
-        # The tiles are a filter over the written cells: cheap to re-read, so not written again.
-        tiles = all_cells.filter(F.col("tile_id").isNotNull()).select(
+        known = F.coalesce(F.col("mask") != MISSING_CELL, F.lit(False))
+        flags = cells.select("j", "i", "lon", "lat", "mask", (flag & known).alias("is_sea"))
+        words = keep(sea_words(flags))
+        counts = words.agg(F.count("*").alias("words"), F.sum(F.bit_count("bits").cast("long")).alias("tiles")).first()
+        return cls(flags=flags, words=words, n_words=counts["words"], n_tiles=counts["tiles"] or 0)
+
+    def with_tile_id(self, rows: DataFrame, j: str = "j", i: str = "i", how: str = "left") -> DataFrame:
+        """``rows`` with the ``tile_id`` of the cell at their indices, NULL off sea; ``how="inner"`` drops these."""
+        column = F.col(i).cast("long")
+        words = self.words.select(
+            F.col("row").alias("_row"), F.col("word").alias("_word"), F.col("bits").alias("_bits"), F.col("before").alias("_before")
+        )
+        joined = rows.join(
+            broadcast_if_small(words, rows=self.n_words),
+            (F.col(j).cast("long") == F.col("_row")) & (F.shiftright(column, 6) == F.col("_word")), how,
+        )
+        from_own = F.call_function("shiftleft", F.lit(-1).cast("long"), column.bitwiseAND(63).cast("int"))
+        is_sea = F.call_function("getbit", F.col("_bits"), column.bitwiseAND(63).cast("int")) == 1
+        if how == "inner":
+            joined = joined.filter(is_sea)
+        tile_id = F.col("_before") + F.bit_count(F.col("_bits").bitwiseAND(F.bitwise_not(from_own)))
+        return joined.withColumn("tile_id", F.when(is_sea, tile_id)).drop("_row", "_word", "_bits", "_before")
+
+    def on_tiles(self, rows: DataFrame, j: str = "j", i: str = "i") -> DataFrame:
+        """The ``rows`` on sea cells with ``tile_id`` and the tile's centre ``tile_lon, tile_lat``."""
+        lon = F.broadcast(self.lon_axis.select(F.col("idx").alias("_i"), F.col("value").alias("tile_lon")))
+        lat = F.broadcast(self.lat_axis.select(F.col("idx").alias("_j"), F.col("value").alias("tile_lat")))
+        found = self.with_tile_id(rows, j, i, how="inner")
+        return found.join(lon, F.col(i) == F.col("_i")).join(lat, F.col(j) == F.col("_j")).drop("_i", "_j")
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        return self.with_tile_id(self.flags)
+
+    @cached_property
+    def tiles(self) -> DataFrame:
+        return self.with_tile_id(self.flags, how="inner").select(
             "tile_id", "j", "i", F.col("lon").alias("tile_lon"), F.col("lat").alias("tile_lat")
         )
-        return cls(cells=all_cells, tiles=tiles, n_tiles=counts["tiles"], n_cells=counts["cells"])
 
     def axes(self) -> tuple[DataFrame, DataFrame]:
         """Both axes, built now if they were not built yet."""
@@ -207,10 +233,6 @@ class TileGrid:
         """The tiles, broadcast when the grid is small enough."""
         return broadcast_if_small(self.tiles, rows=self.n_tiles)
 
-    def cells_b(self) -> DataFrame:
-        """All cells, broadcast when the grid is small enough."""
-        return broadcast_if_small(self.cells, rows=self.n_cells)
-
 
 def axis_edges(ax: DataFrame) -> DataFrame:
     """Cell edges of an axis: midpoints between neighbours, half a step beyond the two ends."""

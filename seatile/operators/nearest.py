@@ -6,30 +6,36 @@ grid is the nearest index on each axis independently (lower index on a tie). The
 1. **Snap.** Each axis is cut into bins no wider than its smallest spacing; every bin lists the few
    axis centres that can be nearest to a value inside it. A point looks up its bin (broadcast hash
    join with a table bounded by the axis length) and takes the closest listed centre.
-2. **Sea hit.** If the snapped cell is sea, its tile is the answer.
+2. **Sea hit.** If the snapped cell is sea, its tile is the answer. The sea is looked up in the grid's
+   bitmap, a few megabytes even for a global grid.
 3. **Coastal search.** Otherwise the winner is a *coastal* tile, one with a non-sea cell among its
    four neighbours: from any other sea tile, a step towards the snapped cell would be at least as
-   close. Coastal tiles are put in square buckets of side ``s`` in the projected plane, each bucket
-   listing the tiles of its 3×3 neighbourhood. A point whose best candidate is closer than ``s`` is
-   exact, since every tile outside the neighbourhood is farther than ``s``. The others repeat with
-   ``s`` four times larger, so far-away points finish in a few rounds.
-
-Points are never shuffled: every join is against a table bounded by the grid (broadcast after a size
-check), so a fishing ground holding a third of all hauls costs no more than any other. Ties go to the
-lowest ``tile_id``.
+   close. Coastal tiles are put in square buckets of ``s`` degrees, each bucket listing the tiles of
+   its 3×3 neighbourhood. Every tile outside the neighbourhood is more than ``s`` degrees away on one
+   axis, so farther than ``c·s``; a point whose best candidate is closer is exact. The others repeat
+   with ``s`` four times larger, so far-away points finish in a few rounds.
+4. **Far outside.** A point beyond the outermost sea tiles is nearest to the last tile of some row or
+   column, so only those are compared.
+
+``c`` is the cosine of a reference latitude, one for all points or one per point. Points on sea cells are
+never shuffled: they only meet tables bounded by the axes and the bitmap, so a fishing ground holding a
+third of all hauls costs no more than any other. Points off the sea are compared with the coast near
+them, which is broadcast when it is small. Ties go to the lowest ``tile_id``.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatile.functions.metric import lon_scale, squared_distance
 from seatile.operators.grid import GridError, TileGrid
 from seatile.session import broadcast_if_small, keep
 
+CENTRE = ("tile_j", "tile_i", "tile_lon_center", "tile_lat_center")
+
 # Values among which a rank is found by sorting, once histograms have narrowed the range.
 SORTED_VALUES = 10_000
 HISTOGRAM_BINS = 4096
@@ -157,24 +163,25 @@ class _AxisBins:
         return F.least(F.greatest(raw, F.lit(0)), F.lit(self.n_bins - 1)).cast("int")
 
 
-def _snap(points: DataFrame, bins: _AxisBins, value, scale: float, out_col: str) -> DataFrame:
-    """Add ``out_col``: the axis index nearest to ``value`` (lower index on a tie)."""
-    key = f"_bin_{out_col}"
+def _snap(points: DataFrame, bins: _AxisBins, value, scale, out_idx: str, out_value: str) -> DataFrame:
+    """Add the axis index nearest to ``value`` (lower index on a tie) and the axis value there."""
+    key = f"_bin_{out_idx}"
     table = broadcast_if_small(
-        bins.table.withColumnRenamed("bin", key).withColumnRenamed("cands", f"_c_{out_col}"),
+        bins.table.withColumnRenamed("bin", key).withColumnRenamed("cands", f"_c_{out_idx}"),
         rows=bins.n_bins,
     )
     with_bin = points.withColumn(key, bins.bin_of(value))
     joined = with_bin.join(table, key, "left")
-    s = F.lit(scale)
     best = F.array_min(
         F.transform(
-            F.col(f"_c_{out_col}"),
-            lambda c: F.struct(((s * value - s * c["value"]) * (s * value - s * c["value"])).alias("d"),
-                               c["idx"].alias("idx")),
+            F.col(f"_c_{out_idx}"),
+            lambda c: F.struct(((scale * value - scale * c["value"]) * (scale * value - scale * c["value"])).alias("d"),
+                               c["idx"].alias("idx"), c["value"].alias("value")),
         )
     )
-    return joined.withColumn(out_col, best["idx"]).drop(key, f"_c_{out_col}")
+    return joined.withColumn("_best", best).select(
+        *points.columns, F.col("_best.idx").alias(out_idx), F.col("_best.value").alias(out_value)
+    )
 
 
 # ---------------------------------------------------------------------------------------------
@@ -203,139 +210,109 @@ def _bucket(v, side: float):
 def nearest_tile(
     points: DataFrame,
     grid: TileGrid,
-    lat0: float,
+    lat0: float | Column,
     lon_col: str = "lon",
     lat_col: str = "lat",
     tolerance: float | None = None,
 ) -> DataFrame:
-    """Every point with ``tile_id`` (least squared distance, lowest id on ties) and ``d2``.
+    """Every point with ``tile_id`` (least squared distance, lowest id on ties), ``d2`` and the tile's cell.
 
-    With ``tolerance`` (projected degrees), a point farther than it gets ``tile_id`` -1; equality
-    matches. A point without a position gets -1 and NULL ``d2``. Rows are never dropped.
+    ``lat0`` is the reference latitude of all points, or a column with one for each. With ``tolerance``
+    (projected degrees), a point farther than it gets ``tile_id`` -1; equality matches. A point without a
+    position gets -1 and NULL ``d2``. The cell is given by ``tile_j, tile_i, tile_lon_center`` and
+    ``tile_lat_center``, NULL for tile -1. Rows are never dropped.
     """
     grid.require_sea()
-    c = lon_scale(lat0)
-    lon, lat = F.col(lon_col), F.col(lat_col)
-    have = points.filter(lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat))
-    lacking = points.filter(lon.isNull() | lat.isNull() | F.isnan(lon) | F.isnan(lat)).select(
-        "*", F.lit(-1).cast("bigint").alias("tile_id"), F.lit(None).cast("double").alias("d2")
+    scaled = points.withColumn("_scale", F.lit(lon_scale(lat0)) if isinstance(lat0, float) else F.cos(F.radians(lat0)))
+    lon, lat, scale = F.col(lon_col), F.col(lat_col), F.col("_scale")
+    known = F.coalesce(~F.isnan(lon) & ~F.isnan(lat), F.lit(False))
+    lacking = points.filter(~known).select(
+        "*", F.lit(-1).cast("bigint").alias("tile_id"), F.lit(None).cast("double").alias("d2"),
+        *(F.lit(None).cast("int").alias(c) for c in CENTRE[:2]), *(F.lit(None).cast("double").alias(c) for c in CENTRE[2:]),
     )
 
     lon_bins, lat_bins = _AxisBins(grid.lon_axis), _AxisBins(grid.lat_axis)
-    snapped = _snap(have, lon_bins, lon, c, "_si")
-    snapped = _snap(snapped, lat_bins, lat, 1.0, "_sj")
-    cells = broadcast_if_small(
-        grid.cells.select(
-            F.col("j").alias("_sj"), F.col("i").alias("_si"), F.col("tile_id").alias("_st"),
-            F.col("lon").alias("_slon"), F.col("lat").alias("_slat"),
-        ),
-        rows=grid.n_cells,
-    )
-    snapped = snapped.join(cells, ["_sj", "_si"], "left")
-    base_cols = points.columns
-    hits = snapped.filter(F.col("_st").isNotNull()).select(
-        *base_cols,
-        F.col("_st").alias("tile_id"),
-        squared_distance(lon, lat, F.col("_slon"), F.col("_slat"), c).alias("d2"),
+    snapped = _snap(scaled.filter(known), lon_bins, lon, scale, "tile_i", "tile_lon_center")
+    snapped = _snap(snapped, lat_bins, lat, F.lit(1.0), "tile_j", "tile_lat_center")
+    snapped = grid.with_tile_id(snapped, "tile_j", "tile_i")
+    hits = snapped.filter(F.col("tile_id").isNotNull()).select(
+        *points.columns, "tile_id",
+        squared_distance(lon, lat, F.col("tile_lon_center"), F.col("tile_lat_center"), scale).alias("d2"), *CENTRE,
     )
-    remaining = snapped.filter(F.col("_st").isNull()).select(*base_cols)
-
-    results = [hits, lacking]
-    start_side = 3.0 * max(c * lon_bins.mean_step, lat_bins.mean_step, 1e-9)
-    results.extend(_coastal_search(remaining, grid, c, lon_col, lat_col, start_side))
-    out = results[0]
-    for part in results[1:]:
-        out = out.unionByName(part)
+    remaining = snapped.filter(F.col("tile_id").isNull()).select(*scaled.columns)
+    start_side = 3.0 * max(lon_bins.mean_step, lat_bins.mean_step, 1e-9)
+    out = hits.unionByName(lacking)
+    for part in _coastal_search(remaining, grid, lon, lat, start_side):
+        out = out.unionByName(part.drop("_scale"))
     if tolerance is not None:
-        out = out.withColumn(
-            "tile_id",
-            F.when(F.sqrt("d2") <= F.lit(float(tolerance)), F.col("tile_id")).otherwise(F.lit(-1).cast("bigint")),
+        near = F.coalesce(F.sqrt("d2") <= F.lit(float(tolerance)), F.lit(False))
+        out = out.select(
+            *points.columns, F.when(near, F.col("tile_id")).otherwise(F.lit(-1)).cast("bigint").alias("tile_id"), "d2",
+            *(F.when(near, F.col(c)).alias(c) for c in CENTRE),
         )
     return out
 
 
-def _coastal_search(remaining: DataFrame, grid: TileGrid, c: float, lon_col: str, lat_col: str,
-                    side: float):
-    """Resolve points whose snapped cell is not sea, in rounds of growing bucket side.
+def outermost_tiles(coast: DataFrame) -> DataFrame:
+    """The first and last tile of every grid row and column; as many as the axes are long, at most fourfold."""
+    tile = F.struct("tile_id", "j", "i", "lon", "lat")
+    ends = [
+        coast.groupBy(line).agg(F.array(F.min_by(tile, across), F.max_by(tile, across)).alias("t"))
+        for line, across in (("j", "i"), ("i", "j"))
+    ]
+    return ends[0].select("t").union(ends[1].select("t")).select(F.explode("t").alias("t")).distinct()
 
-    Once a bucket is larger than the whole coast, the points left lie far outside the grid; they are
-    compared with all coastal tiles.
-    """
+
+def _coastal_search(remaining: DataFrame, grid: TileGrid, lon: Column, lat: Column, side: float) -> list[DataFrame]:
+    """Resolve points whose snapped cell is not sea, in rounds of growing bucket side."""
     base_cols = remaining.columns
     todo = keep(remaining)
     if todo.isEmpty():
         return []
     coast = keep(
-        coastal_tiles(grid).select(
-            "tile_id", (F.lit(c) * F.col("tile_lon")).alias("tx"), F.col("tile_lat").alias("ty")
-        )
+        coastal_tiles(grid).select("tile_id", "j", "i", F.col("tile_lon").alias("lon"), F.col("tile_lat").alias("lat"))
     )
-    extent = coast.agg(
-        F.count("*").alias("n"), F.greatest(F.max("tx") - F.min("tx"), F.max("ty") - F.min("ty")).alias("side")
-    ).first()
-    n_coast = extent["n"]
-    x = F.lit(c) * F.col(lon_col)
-    y = F.col(lat_col)
+    extent = coast.agg(F.greatest(F.max("lon") - F.min("lon"), F.max("lat") - F.min("lat"))).first()[0]
     best = F.array_min(
         F.transform(
             F.col("cands"),
             lambda t: F.struct(
-                ((x - t["tx"]) * (x - t["tx"]) + (y - t["ty"]) * (y - t["ty"])).alias("d2"),
-                t["tile_id"].alias("tile_id"),
+                squared_distance(lon, lat, t["lon"], t["lat"], F.col("_scale")).alias("d2"), t["tile_id"].alias("tile_id"), t.alias("t")
             ),
         )
     )
+    cell = [F.col(f"best.t.{c}").alias(name) for c, name in zip(("j", "i", "lon", "lat"), CENTRE)]
+    found = ("best.tile_id", "best.d2", *cell)
+    steps = F.array(*(F.lit(step) for step in (-1, 0, 1)))
     parts = []
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    while side <= 4 * extent["side"]:
-        occupied = todo.select(_bucket(x, side).alias("bx"), _bucket(y, side).alias("by")).distinct()
-        buckets = (
-            coast.select(
-                "tile_id", "tx", "ty", F.explode(offsets).alias("o"),
-                _bucket(F.col("tx"), side).alias("_bx"), _bucket(F.col("ty"), side).alias("_by"),
-            )
-            .select(
-                (F.col("_bx") + F.col("o.dx")).alias("bx"), (F.col("_by") + F.col("o.dy")).alias("by"),
-                F.struct("tx", "ty", "tile_id").alias("t"),
-            )
+    while side <= 4 * extent:
+        occupied = todo.select(_bucket(lon, side).alias("bx"), _bucket(lat, side).alias("by")).distinct()
+        buckets = keep(
+            coast.select(F.struct("tile_id", "j", "i", "lon", "lat").alias("t"), F.explode(steps).alias("dx"))
+            .select("t", "dx", F.explode(steps).alias("dy"))
+            .select((_bucket(F.col("t.lon"), side) + F.col("dx")).alias("bx"), (_bucket(F.col("t.lat"), side) + F.col("dy")).alias("by"), "t")
             .join(occupied, ["bx", "by"], "left_semi")
-            .groupBy("bx", "by")
-            .agg(F.collect_list("t").alias("cands"))
+            .groupBy("bx", "by").agg(F.collect_list("t").alias("cands"))
         )
-        buckets = broadcast_if_small(buckets, max_rows=200_000, rows=9 * n_coast)
-        joined = todo.withColumn("bx", _bucket(x, side)).withColumn("by", _bucket(y, side)).join(
-            buckets, ["bx", "by"], "left"
+        listed = buckets.agg(F.sum(F.size("cands"))).first()[0] or 0
+        joined = todo.withColumn("bx", _bucket(lon, side)).withColumn("by", _bucket(lat, side)).join(
+            broadcast_if_small(buckets, max_rows=200_000, rows=listed), ["bx", "by"], "left"
         )
-        limit = (SAFE_FRACTION * side) ** 2
         # Each round is computed once: the finished points and the rest both read the written result.
-        scored = keep(
-            joined.select(
-                *base_cols,
-                best["tile_id"].alias("tile_id"),
-                best["d2"].alias("d2"),
-            ).withColumn("_done", F.coalesce(F.col("d2") < F.lit(limit), F.lit(False)))
-        )
-        parts.append(scored.filter(F.col("_done")).select(*base_cols, "tile_id", "d2"))
-        todo = scored.filter(~F.col("_done")).select(*base_cols)
+        near = F.sqrt("best.d2") < F.col("_scale") * F.lit(SAFE_FRACTION * side)
+        scored = keep(joined.select(*base_cols, best.alias("best")).withColumn("_done", F.coalesce(near, F.lit(False))))
+        parts.append(scored.filter("_done").select(*base_cols, *found))
+        todo = scored.filter("NOT _done").select(*base_cols)
         if todo.isEmpty():
             return parts
         side *= LEVEL_GROWTH
-    whole = coast.agg(F.collect_list(F.struct("tx", "ty", "tile_id")).alias("cands")).withColumn("one", F.lit(1))
-    scored = todo.withColumn("one", F.lit(1)).join(whole, "one")
-    parts.append(scored.select(*base_cols, best["tile_id"].alias("tile_id"), best["d2"].alias("d2")))
+    # A point left over lies beyond the outermost tiles, so far that buckets no longer tell them apart.
+    outer = outermost_tiles(coast).agg(F.collect_list("t").alias("cands")).withColumn("one", F.lit(1))
+    scored = todo.withColumn("one", F.lit(1)).join(F.broadcast(outer), "one")
+    parts.append(scored.select(*base_cols, best.alias("best")).select(*base_cols, *found))
     return parts
 
 
-def with_tile_centre(assigned: DataFrame, grid: TileGrid, prefix: str = "tile_") -> DataFrame:
-    """Attach ``j, i`` and the tile centre; the no-tile id -1 gets NULLs."""
-    t = grid.tiles_b().select(
-        "tile_id", F.col("j").alias(f"{prefix}j"), F.col("i").alias(f"{prefix}i"),
-        F.col("tile_lon").alias(f"{prefix}lon_center"), F.col("tile_lat").alias(f"{prefix}lat_center"),
-    )
-    return assigned.join(t, "tile_id", "left")
-
-
 def nearest_exhaustive(sample: DataFrame, grid: TileGrid, lat0: float, id_col: str = "haul_id") -> DataFrame:
     """Nearest tile by checking every tile, for a bounded sample of points (the audit baseline).
 

@@ -36,11 +36,10 @@ def haul_conditions(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
     to the hauls of that tile-day.
     """
     td = ws.tile_days.filter(F.col("tile_id") >= 0).select(
-        "tile_id", utc_date(F.col("time")).alias("day"),
+        "tile_id", F.col("tile_j").alias("j"), F.col("tile_i").alias("i"), utc_date(F.col("time")).alias("day"),
         F.greatest(F.col("deepest_depth"), F.lit(extract.DEPTH_FLOOR)).alias("z_max"),
     )
-    cells = broadcast_if_small(ws.grid.tiles.select("tile_id", "j", "i"), rows=ws.grid.n_tiles)
-    wanted = broadcast_if_small(td.join(cells, "tile_id"))
+    wanted = broadcast_if_small(td)
     levels = (
         extract.within_days(cube, td)
         .select(utc_date(F.col("time")).alias("day"), "j", "i", "time", "depth_idx", "depth", "thetao", "so")
@@ -62,12 +61,9 @@ def haul_surface_conditions(ws: HaulWorkspace, cube: DataFrame, surface: DataFra
     ``depth_idx`` -1.
     """
     hauls = ws.assigned.filter((F.col("tile_id") >= 0) & F.col("day").isNotNull()).select("haul_id", "tile_id", "day")
-    days = hauls.select("tile_id", "day").distinct()
-    cells = broadcast_if_small(ws.grid.tiles.select("tile_id", "j", "i"), rows=ws.grid.n_tiles)
     heights = (
-        extract.within_days(surface, days)
-        .select(utc_date(F.col("time")).alias("day"), "time", "j", "i", "zos")
-        .join(cells, ["j", "i"])
+        ws.grid.with_tile_id(extract.within_days(surface, hauls), how="inner")
+        .select(utc_date(F.col("time")).alias("day"), "time", "tile_id", "zos")
         .join(hauls, ["tile_id", "day"])
         .select("haul_id", "tile_id", "time", "zos")
     )
@@ -78,8 +74,9 @@ def haul_surface_conditions(ws: HaulWorkspace, cube: DataFrame, surface: DataFra
 
 
 def surface_at_tile_days(ws: HaulWorkspace, surface: DataFrame) -> DataFrame:
-    td = ws.tile_days.filter(F.col("tile_id") >= 0).select("tile_id", "time", utc_date(F.col("time")).alias("day"))
-    cells = broadcast_if_small(ws.grid.tiles.select("tile_id", "j", "i"), rows=ws.grid.n_tiles)
-    wanted = broadcast_if_small(td.join(cells, "tile_id"))
+    td = ws.tile_days.filter(F.col("tile_id") >= 0).select(
+        "tile_id", F.col("tile_j").alias("j"), F.col("tile_i").alias("i"), "time", utc_date(F.col("time")).alias("day")
+    )
+    wanted = broadcast_if_small(td)
     s = extract.within_days(surface, td).select(utc_date(F.col("time")).alias("day"), "j", "i", "zos")
     return s.join(wanted, ["day", "j", "i"]).select("tile_id", "time", "zos").distinct()

@@ -34,7 +34,7 @@ def check_grid(cube: DataFrame, cells: DataFrame) -> None:
 
 def period_frames(grid: TileGrid, cube: DataFrame) -> DataFrame:
     """Distinct cube rows on sea tiles as monthly tile rows (copies once), with ``period``."""
-    framed = cube.select("time", "depth_idx", "depth", "j", "i", "thetao", "so").join(grid.tiles_b(), ["j", "i"])
+    framed = grid.on_tiles(cube.select("time", "depth_idx", "depth", "j", "i", "thetao", "so"))
     return framed.dropDuplicates(["time", "depth_idx", "tile_id"]).select(
         utc_period(F.col("time")).alias("period"),
         "time", "depth_idx", "tile_id", "tile_lon", "tile_lat", "depth", "thetao", "so",
@@ -48,7 +48,7 @@ def period_export(grid: TileGrid, cube: DataFrame, cells: DataFrame, check: bool
     """
     if check:
         check_grid(cube, cells)
-    if cube.select("j", "i").join(grid.tiles_b(), ["j", "i"], "left_semi").isEmpty():
+    if grid.with_tile_id(cube.select("j", "i"), how="inner").isEmpty():
         raise ValueError("empty extract: no cube row lies on a sea tile")
     return period_frames(grid, cube)
 

@@ -67,8 +67,7 @@ class HaulWorkspace:
     def assign(self, lat0: float | None = None, tolerance: float | None = None) -> DataFrame:
         """Clean points with ``tile_id``, ``d2`` and the tile's indices and centre."""
         lat0 = self.lat0 if lat0 is None else lat0
-        matched = nearest.nearest_tile(self.points, self.grid, lat0, tolerance=tolerance)
-        return nearest.with_tile_centre(matched, self.grid)
+        return nearest.nearest_tile(self.points, self.grid, lat0, tolerance=tolerance)
 
     @cached_property
     def assigned(self) -> DataFrame:
