@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seatile.operators import audit, cleaning, climatology, cube, extract, grid, nearest, products, regions, temporal
 from seatile.plans import conditions, monthly, product, requests
 from seatile.plans.ordering import global_rank
-from seatile.plans.tile_tables import HaulWorkspace, assigned_table, tile_days_table
+from seatile.plans.tile_tables import HaulWorkspace, assigned_table, build_tile_tables as _build_tile_tables, tile_days_table
 from seatile.session import shared_folder
 from seatile.sources.tables import Tables, haul_log_ingest as _ingest
 
@@ -26,6 +26,14 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
+def _written(table: DataFrame, out_dir: str | None) -> DataFrame:
+    """``table``, or with ``out_dir`` the same table after it was written to that new folder."""
+    if not out_dir:
+        return table
+    table.write.parquet(out_dir)
+    return table.sparkSession.read.schema(table.schema).parquet(out_dir)
+
+
 # --- haul log and cleaning -------------------------------------------------------------------
 
 def haul_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +69,9 @@ def normalize_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.normalize_days(_tables(spark, tables_dir).haul_records)
 
 
-def clean_hauls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ws(spark, tables_dir).points.select("haul_id", "date", "lon", "lat", "depth")
+def clean_hauls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean points; with ``out_dir``, also written there as a Parquet table."""
+    return _written(_ws(spark, tables_dir).points.select("haul_id", "date", "lon", "lat", "depth"), out_dir)
 
 
 def haul_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +148,15 @@ def nearest_exhaustive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_exhaustive(sample, ws.grid, ws.lat0)
 
 
-def assign_hauls_to_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assigned_table(_ws(spark, tables_dir))
+def nearest_tile_band_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest sea tile of every point in a region, measured at the mean latitude of its third of the region."""
+    ws = _ws(spark, tables_dir)
+    return nearest.nearest_tile_by_band(ws.points, ws.grid, ws.tables.region_boxes, n_bands=3)
+
+
+def assign_hauls_to_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean points with their nearest tile and its centre; with ``out_dir``, also written there."""
+    return _written(assigned_table(_ws(spark, tables_dir)), out_dir)
 
 
 def assignment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,8 +183,9 @@ def tile_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_tile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tile_days_table(_ws(spark, tables_dir))
+def build_tile_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tile-days of all clean hauls; with ``out_dir``, the assigned hauls and unreal days are written as well."""
+    return _build_tile_tables(_ws(spark, tables_dir), out_dir)
 
 
 def tile_day_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,12 +366,19 @@ def period_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.period_export(ws.grid, ws.tables.ocean_cube, ws.tables.grid_cells)
 
 
-def concat_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly.concat_periods(period_export(spark, tables_dir))
+def concat_periods(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the monthly tables and unite them again, failing if their columns differ.
+
+    Without ``out_dir`` a new folder on the session's shared checkpoint storage is used.
+    """
+    folder = out_dir or shared_folder(spark, "monthly")
+    monthly.write_period_export(period_export(spark, tables_dir), folder)
+    return monthly.concat_periods(spark, folder).select(*monthly.PERIOD_COLUMNS)
 
 
-def monthly_block_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly.month_blocks(period_export(spark, tables_dir), n=None)
+def monthly_block_export(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    """The stored monthly tables in blocks of ``n`` months, by default all in one."""
+    return monthly.month_blocks(concat_periods(spark, tables_dir), n=n)
 
 
 def regional_monthly_cubes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,6 +431,11 @@ def rejected_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temporal.rejected_windows(_tables(spark, tables_dir).fetch_windows, "n_chunks")
 
 
+def rejected_block_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch windows that cannot be split into blocks of a fixed length, with the reason."""
+    return temporal.rejected_windows(_tables(spark, tables_dir).fetch_windows, "block_seconds")
+
+
 def cube_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file of the cube, how many rows were loaded twice and are removed as copies."""
     return cube.cube_copies(_tables(spark, tables_dir).ocean_cube)

@@ -15,6 +15,7 @@ from seatile.functions.timeutil import utc_date
 from seatile.operators.grid import TileGrid
 from seatile.operators.regions import EDGES, inside, usable_boxes
 from seatile.session import broadcast_if_small
+from seatile.sources.daycube import in_years
 
 CUBE_VARIABLES = ("thetao", "so")
 SURFACE_VARIABLES = ("zos",)
@@ -184,7 +185,11 @@ def cube_subset_many(cube: DataFrame, boxes: DataFrame, bucket_deg: float = 1.0)
     """
     rb = regional_boxes(boxes)
     buckets = broadcast_if_small(_box_buckets(rb, bucket_deg, ("box_id", "box_name", "year")))
-    c = cube.select(
+    span = rb.agg(*(F.min(e).alias(e) for e in EDGES[:2]), *(F.max(e).alias(e) for e in EDGES[2:])).first()
+    near = F.lit(False) if span["min_lon"] is None else (
+        F.col("lon").between(span["min_lon"], span["max_lon"]) & F.col("lat").between(span["min_lat"], span["max_lat"])
+    )
+    c = in_years(cube, rb).filter(near).select(
         "*",
         F.floor(F.col("lon") / F.lit(bucket_deg)).cast("long").alias("_bx"),
         F.floor(F.col("lat") / F.lit(bucket_deg)).cast("long").alias("_by"),
@@ -203,9 +208,8 @@ def cube_subset_many(cube: DataFrame, boxes: DataFrame, bucket_deg: float = 1.0)
 def grid_mismatches(cube: DataFrame, cells: DataFrame) -> DataFrame:
     """Source files with a cell whose lon or lat differs from the grid at the same ``(j, i)``."""
     g = broadcast_if_small(cells.select("j", "i", F.col("lon").alias("_glon"), F.col("lat").alias("_glat")))
-    pairs = cube.select("source_file", "j", "i", "lon", "lat").distinct()
     return (
-        pairs.join(g, ["j", "i"], "left")
+        cube.select("source_file", "j", "i", "lon", "lat").join(g, ["j", "i"], "left")
         .filter(~F.coalesce((F.col("lon") == F.col("_glon")) & (F.col("lat") == F.col("_glat")), F.lit(False)))
         .select("source_file")
         .distinct()

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatile.functions.text import calendar_day
-from seatile.functions.timeutil import MICROS_PER_DAY, utc_date, utc_midnight
+from seatile.functions.timeutil import utc_date, utc_midnight
 from seatile.session import broadcast_if_small
+from seatile.sources.daycube import on_days
 
 DEPTH_FLOOR = 0.6
 # The tile's cell, as assigned points carry it.
@@ -52,19 +53,13 @@ def tile_days(assigned: DataFrame) -> DataFrame:
 def tile_day_quality(assigned: DataFrame, max_examples: int = 10) -> DataFrame:
     """Violations that stop tile-days: impossible days (count and first texts) and depthless tiles."""
     bad = assigned.filter(F.col("day").isNull())
-    examples = (
-        bad.select("date").filter(F.col("date").isNotNull()).distinct().orderBy("date").limit(max_examples)
-        .select(F.lit(0).cast("bigint").alias("n"), F.array("date").alias("examples"))
+    examples = bad.select("date").filter(F.col("date").isNotNull()).distinct().orderBy("date").limit(max_examples)
+    # One aggregate over the counted rows and the examples; NULLs are not collected, so the list stays short.
+    rows = bad.select(F.lit(1).alias("n"), F.lit(None).cast("string").alias("date")).unionByName(
+        examples.select(F.lit(0).alias("n"), "date")
     )
-    counted = bad.select(F.lit(1).cast("bigint").alias("n"), F.array().cast("array<string>").alias("examples"))
-    # One global aggregate over the counted rows and at most ``max_examples`` example rows.
-    bad_row = counted.unionByName(examples).agg(
-        F.sum("n").alias("n"), F.array_sort(F.flatten(F.collect_list("examples"))).alias("examples")
-    ).select(
-        F.lit("bad_day").alias("kind"),
-        F.lit(None).cast("bigint").alias("tile_id"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce("examples", F.array().cast("array<string>")).alias("examples"),
+    bad_row = rows.agg(F.sum("n").alias("n"), F.array_sort(F.collect_list("date")).alias("examples")).select(
+        F.lit("bad_day").alias("kind"), F.lit(None).cast("bigint").alias("tile_id"), F.coalesce("n", F.lit(0)).alias("n"), "examples"
     )
     no_depth = (
         assigned.groupBy("tile_id")
@@ -100,18 +95,11 @@ def requests_from_tile_days(tile_days_df: DataFrame, half_width: float, depth_fl
 
 
 def within_days(cube: DataFrame, days: DataFrame, day_col: str = "day") -> DataFrame:
-    """``cube`` restricted to the span of UTC days in ``days`` by a plain predicate on ``time``.
+    """``cube`` narrowed to the UTC days in ``days``, ahead of an exact join on the day.
 
-    The predicate reaches the Parquet scan, so row groups outside the span are skipped. It only
-    narrows what the exact join on the day then matches.
+    The days pass through the driver: there are never more than the calendar has.
     """
-    span = days.agg(F.min(F.unix_date(day_col)).alias("d0"), F.max(F.unix_date(day_col)).alias("d1")).first()
-    if span["d0"] is None:
-        return cube
-    return cube.filter(
-        (F.col("time") >= F.timestamp_micros(F.lit(span["d0"] * MICROS_PER_DAY)))
-        & (F.col("time") < F.timestamp_micros(F.lit((span["d1"] + 1) * MICROS_PER_DAY)))
-    )
+    return on_days(cube, [r[0] for r in days.select(day_col).distinct().filter(F.col(day_col).isNotNull()).collect()])
 
 
 def _bucket(v, side: float):
@@ -147,18 +135,15 @@ def extract_for_requests(
     # extent, which becomes plain predicates on the cube that reach the Parquet scan and skip row
     # groups outside the requested days, area and depths.
     span = req.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_date("_day")).alias("d0"), F.max(F.unix_date("_day")).alias("d1"),
+        F.count(F.lit(1)).alias("n"), F.collect_set("_day").alias("days"),
         F.min("min_lon").alias("x0"), F.max("max_lon").alias("x1"),
         F.min("min_lat").alias("y0"), F.max("max_lat").alias("y1"),
         F.min("_zlo").alias("z0"), F.max("z_max").alias("z1"),
     ).first()
     req = broadcast_if_small(req, rows=span["n"])
     if span["n"]:
-        cube = cube.filter(
-            (F.col("time") >= F.timestamp_micros(F.lit(span["d0"] * MICROS_PER_DAY)))
-            & (F.col("time") < F.timestamp_micros(F.lit((span["d1"] + 1) * MICROS_PER_DAY)))
-            & F.col("lon").between(float(span["x0"]), float(span["x1"]))
+        cube = on_days(cube, span["days"]).filter(
+            F.col("lon").between(float(span["x0"]), float(span["x1"]))
             & F.col("lat").between(float(span["y0"]), float(span["y1"]))
             & F.col("depth").between(float(span["z0"]), float(span["z1"]))
         )

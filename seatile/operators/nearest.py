@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from seatile.functions.metric import lon_scale, squared_distance
 from seatile.operators.grid import GridError, TileGrid
+from seatile.operators.regions import lat_band_assign
 from seatile.session import broadcast_if_small, keep
 
 CENTRE = ("tile_j", "tile_i", "tile_lon_center", "tile_lat_center")
@@ -253,6 +254,20 @@ def nearest_tile(
     return out
 
 
+def nearest_tile_by_band(points: DataFrame, grid: TileGrid, boxes: DataFrame, n_bands: int = 3) -> DataFrame:
+    """The nearest tile of every point inside a region box, measured at the latitude of its band.
+
+    Each usable box is cut into ``n_bands`` latitude bands, and the reference latitude of a band is the mean
+    latitude of its points. One latitude for a tall region would stretch or shrink distances at its ends. A
+    point in several boxes has a row in each; tiles outside the band or box compete as well.
+    """
+    inside = keep(lat_band_assign(points, boxes, n_bands, keep=("lon", "lat")))
+    # As many rows as boxes have bands.
+    latitudes = inside.groupBy("box_id", "band").agg(F.avg("lat").alias("lat0"))
+    matched = nearest_tile(inside.join(broadcast_if_small(latitudes), ["box_id", "band"]), grid, F.col("lat0"))
+    return matched.select("box_id", "haul_id", "band", "lat0", "tile_id", F.round(F.sqrt("d2"), 9).alias("dist"))
+
+
 def outermost_tiles(coast: DataFrame) -> DataFrame:
     """The first and last tile of every grid row and column; as many as the axes are long, at most fourfold."""
     tile = F.struct("tile_id", "j", "i", "lon", "lat")

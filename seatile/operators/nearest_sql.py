@@ -6,6 +6,7 @@ snapping and coastal search, so the two can be compared on small tables.
 
 from seatile.operators.cleaning_sql import ANNOTATED_CTES
 from seatile.operators.grid_sql import TILES_CTE
+from seatile.operators.regions_sql import USABLE_BOXES_CTE, bands_cte
 
 # Clean points, tiles, lat0 (exact median of point latitudes), and every point's nearest tile.
 NEAREST_CTES = f"""
@@ -140,3 +141,19 @@ SELECT haul_id, tile_a, tile_b,
         CASE WHEN dlon > 0 THEN 'E' WHEN dlon < 0 THEN 'W' ELSE '' END END AS direction
 FROM pairs
 """
+
+NEAREST_TILE_BY_BAND = f"""
+WITH {ANNOTATED_CTES}, {TILES_CTE}, {USABLE_BOXES_CTE}, {bands_cte(3)},
+inside AS (
+    SELECT g.box_id, p.haul_id, g.band, p.lon, p.lat, avg(p.lat) OVER (PARTITION BY g.box_id, g.band) AS lat0
+    FROM points p JOIN bands g
+      ON p.lon BETWEEN g.min_lon AND g.max_lon
+     AND p.lat >= g.lo AND (p.lat < g.hi OR (g.band = 2 AND p.lat <= g.hi))
+),
+best AS (
+    SELECT q.box_id, q.haul_id, q.band, q.lat0,
+        min({{'d2': (cos(radians(q.lat0)) * (q.lon - t.tile_lon)) ** 2 + (q.lat - t.tile_lat) ** 2, 'tile_id': t.tile_id}}) AS b
+    FROM inside q CROSS JOIN tiles t GROUP BY ALL
+)
+SELECT box_id, haul_id, band, lat0, b.tile_id AS tile_id, round(sqrt(b.d2), 9) AS dist FROM best
+"""

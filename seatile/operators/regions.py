@@ -9,6 +9,7 @@ the exact closed-box test, so no point meets every box.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,14 +140,14 @@ def band_of(lat, lo, hi, n):
     return F.when(lat >= hi, n - 1).otherwise(F.greatest(fixed, F.lit(0))).cast("int")
 
 
-def lat_band_assign(points: DataFrame, boxes: DataFrame, n_bands: int = 3) -> DataFrame:
-    """``box_id, haul_id, band`` for every point inside a usable box; inner edges go up."""
+def lat_band_assign(points: DataFrame, boxes: DataFrame, n_bands: int = 3, keep: Sequence[str] = ()) -> DataFrame:
+    """``box_id, haul_id, band`` and the columns of ``keep`` for every point inside a usable box; inner edges go up."""
     if n_bands < 1:
         raise ValueError("n_bands must be at least 1")
     n = F.lit(int(n_bands))
     pairs = points_in_boxes(points, boxes)
     return pairs.select(
-        "box_id", "haul_id", band_of(F.col("lat"), F.col("box_min_lat"), F.col("box_max_lat"), n).alias("band")
+        "box_id", "haul_id", band_of(F.col("lat"), F.col("box_min_lat"), F.col("box_max_lat"), n).alias("band"), *keep
     )
 
 
@@ -168,9 +169,7 @@ def band_table(boxes: DataFrame, n_bands: int) -> DataFrame:
 
 def lat_band_summary(points: DataFrame, boxes: DataFrame, n_bands: int = 3) -> DataFrame:
     """A row per band of each box holding a point: count, mean latitude (else midpoint) and midpoint."""
-    assigned = lat_band_assign(points, boxes, n_bands)
-    lats = assigned.join(points.select("haul_id", "lat"), "haul_id")
-    stats = lats.groupBy("box_id", "band").agg(F.count(F.lit(1)).alias("n"), F.avg("lat").alias("_mean"))
+    stats = lat_band_assign(points, boxes, n_bands, keep=("lat",)).groupBy("box_id", "band").agg(F.count(F.lit(1)).alias("n"), F.avg("lat").alias("_mean"))
     bands = band_table(boxes, n_bands)
     filled = stats.select("box_id").distinct()
     mid = (F.col("min_lat") + F.col("max_lat")) / 2
@@ -197,12 +196,13 @@ def band_count_advice(boxes: DataFrame, use_abs_max: bool = False) -> DataFrame:
     )
     lat = F.greatest(F.abs("min_lat"), F.abs("max_lat")) if use_abs_max else F.col("max_lat")
     s = F.sin(F.radians(lat))
-    h = F.col("max_err_km2") / (F.lit(KM_PER_DEGREE * KM_PER_DEGREE) * F.col("cell_deg") * F.col("cell_deg") * s)
+    # Cells without a size have no error, so one band will do.
+    h = F.try_divide("max_err_km2", F.lit(KM_PER_DEGREE * KM_PER_DEGREE) * F.col("cell_deg") * F.col("cell_deg") * s)
     span = F.col("max_lat") - F.col("min_lat")
-    n = F.greatest(F.lit(1), F.ceil(span / (F.lit(2.0) * F.degrees(h))))
+    n = F.coalesce(F.greatest(F.lit(1), F.ceil(F.try_divide(span, F.lit(2.0) * F.degrees(h)))), F.lit(1))
     return b.select(
         "box_id",
-        F.when((s <= 0) | (h <= 0), F.lit(1)).otherwise(n).cast("int").alias("n_bands"),
+        F.when((s <= 0) | h.isNull() | (h <= 0), F.lit(1)).otherwise(n).cast("int").alias("n_bands"),
     )
 
 

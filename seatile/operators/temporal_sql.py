@@ -74,12 +74,20 @@ FROM (SELECT DISTINCT year FROM region_boxes WHERE year IS NOT NULL) y
 CROSS JOIN (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13)) m
 """
 
-REJECTED_WINDOWS = f"""
+
+
+def rejected_sql(size: str) -> str:
+    """Windows that can't be split because of their times or the value of column ``size``."""
+    return f"""
 WITH {PARSED_WINDOWS_CTE}
 SELECT window_id,
        CASE WHEN start_utc IS NULL THEN 'bad_start' WHEN end_utc IS NULL THEN 'bad_end'
             WHEN end_utc <= start_utc THEN 'end_not_after_start'
-            WHEN n_chunks IS NULL OR n_chunks <= 0 THEN 'bad_n_chunks' END AS reason
+            WHEN {size} IS NULL OR {size} <= 0 THEN 'bad_{size}' END AS reason
 FROM parsed
-WHERE start_utc IS NULL OR end_utc IS NULL OR end_utc <= start_utc OR n_chunks IS NULL OR n_chunks <= 0
+WHERE start_utc IS NULL OR end_utc IS NULL OR end_utc <= start_utc OR {size} IS NULL OR {size} <= 0
 """
+
+
+REJECTED_WINDOWS = rejected_sql("n_chunks")
+REJECTED_BLOCK_LENGTHS = rejected_sql("block_seconds")

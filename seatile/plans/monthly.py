@@ -7,14 +7,19 @@ periods written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from seatile.functions.timeutil import utc_date, utc_period
 from seatile.operators import cube as cube_ops
 from seatile.operators import regions
 from seatile.operators.grid import TileGrid
 from seatile.session import broadcast_if_small
+from seatile.sources.csvfiles import list_files
+from seatile.sources.daycube import in_years
 
 PERIOD_COLUMNS = (
     "period", "time", "depth_idx", "tile_id", "tile_lon", "tile_lat", "depth", "thetao", "so",
@@ -72,25 +77,29 @@ def write_period_export(frames: DataFrame, out_dir: str, fmt: str = "parquet") -
     return n
 
 
-def concat_periods(monthly: dict[str, DataFrame] | DataFrame) -> DataFrame:
-    """Union monthly tables, failing unless all share the same columns in the same order.
+def stored_months(spark: SparkSession, folder: str) -> dict[str, StructType]:
+    """The schema of each monthly table that ``write_period_export`` stored under ``folder``, by period."""
+    tables = sorted({file.rsplit("/", 1)[0] for file in list_files(spark, folder, "*.parquet")})
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda table: spark.read.parquet(table).schema, tables))
+    return {table.rsplit("period=", 1)[1]: schema for table, schema in zip(tables, schemas)}
+
+
+def concat_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored monthly tables as one, failing unless they share the same columns in the same order.
 
-    Given one frame with a ``period`` column, its months are the monthly tables and share columns
-    by construction.
+    Schemas are compared before any row is read: columns of equal type that changed places would
+    otherwise end up under each other's names in systems that go by position.
     """
-    if isinstance(monthly, DataFrame):
-        return monthly
-    frames = list(monthly.values())
-    if not frames:
-        raise ValueError("no monthly tables")
-    cols = frames[0].columns
-    for name, df in monthly.items():
-        if df.columns != cols:
-            raise ValueError(f"monthly table {name} has columns {df.columns}, expected {cols}")
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.union(df)
-    return out
+    months = stored_months(spark, folder)
+    if not months:
+        raise ValueError(f"no monthly tables under {folder}")
+    first, common = next(iter(months.items()))
+    for period, schema in months.items():
+        if [(f.name, f.dataType) for f in schema] != [(f.name, f.dataType) for f in common]:
+            raise ValueError(f"month {period} has columns {schema.simpleString()}, but {first} has {common.simpleString()}")
+    fields = [*common.fields, StructField("period", StringType())]
+    return spark.read.schema(StructType(fields)).parquet(folder).select("period", *common.names)
 
 
 def month_blocks(frames: DataFrame, n: int | None = None, slug: str = "thetao_so") -> DataFrame:
@@ -132,7 +141,7 @@ def regional_monthly_cubes(grid: TileGrid, cube: DataFrame, boxes: DataFrame) ->
         grid.tiles, rb, lon="tile_lon", lat="tile_lat", box_cols=("box_id", "year", "variables")
     ).select("tile_id", "j", "i", "tile_lon", "tile_lat", "box_id", "year", "variables")
     mapping = broadcast_if_small(mapping)
-    rows = cube.select(
+    rows = in_years(cube, rb).select(
         "time", "depth_idx", "depth", "j", "i", "thetao", "so", utc_date(F.col("time")).alias("_day")
     ).join(mapping, ["j", "i"]).filter(F.year("_day") == F.col("year"))
     rows = rows.dropDuplicates(["box_id", "time", "depth_idx", "tile_id"])

@@ -37,7 +37,8 @@ def tile_day_requests(ws: HaulWorkspace, boxes: DataFrame, resolution: float | N
 def requests_in_no_box(ws: HaulWorkspace, boxes: DataFrame) -> DataFrame:
     """Tile-days whose centre lies in no usable box (reported, not requested)."""
     owner = regions.first_containing_bbox(_request_tiles(ws), boxes)
-    return ws.tile_days.filter(F.col("tile_id") >= 0).join(owner, "tile_id", "left_anti")
+    days = ws.tile_days.filter(F.col("tile_id") >= 0).join(owner, "tile_id", "left_anti")
+    return days.select("tile_id", "time", "tile_lon_center", "tile_lat_center", "deepest_depth")
 
 
 def tile_day_extract(ws: HaulWorkspace, boxes: DataFrame, cube: DataFrame) -> DataFrame:

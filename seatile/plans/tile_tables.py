@@ -107,13 +107,13 @@ def build_tile_tables(ws: HaulWorkspace, out_dir: str | None = None) -> DataFram
     """Assign every clean haul its nearest sea tile and reduce to tile-days.
 
     With ``out_dir``, writes ``assigned``, ``tile_days`` and ``unreal_days`` (points whose day does
-    not exist) as Parquet tables under it. Fails when the grid has no sea tile.
+    not exist) as new Parquet tables under it. Fails when the grid has no sea tile.
     """
     ws.grid.require_sea()
     result = tile_days_table(ws)
     if out_dir:
         base = out_dir.rstrip("/")
-        assigned_table(ws).write.mode("overwrite").parquet(f"{base}/assigned")
-        result.write.mode("overwrite").parquet(f"{base}/tile_days")
-        ws.unreal_days().write.mode("overwrite").parquet(f"{base}/unreal_days")
+        assigned_table(ws).write.parquet(f"{base}/assigned")
+        result.write.parquet(f"{base}/tile_days")
+        ws.unreal_days().write.parquet(f"{base}/unreal_days")
     return result

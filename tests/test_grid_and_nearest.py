@@ -141,3 +141,46 @@ def test_categorical_mask_reads_class_from_long_name(spark):
     no_name = attrs.limit(0)
     with pytest.raises(GridError):
         gridops.sea_mask_categorical(cells, no_name)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_nearest_tile_by_band_matches_exhaustive_search(spark, seed):
+    rnd = random.Random(seed)
+    lons, lats = [-20 + 1.5 * k for k in range(12)], [30 + 3.5 * k for k in range(12)]
+    sea = {(j, i) for j in range(12) for i in range(12) if rnd.random() < 0.2} | {(3, 3)}
+    points = [(k, rnd.uniform(-25, 2), rnd.uniform(25, 78)) for k in range(80)]
+    # Tall regions that overlap, one that holds nothing and one that can't be used.
+    boxes = [(1, -22.0, 28.0, -5.0, 76.0), (2, -15.0, 35.0, 0.0, 70.0), (3, 50.0, 0.0, 60.0, 10.0), (4, 0.0, 9.0, -5.0, 80.0)]
+    found = nearest.nearest_tile_by_band(
+        spark.createDataFrame(points, "haul_id long, lon double, lat double"), make_grid(spark, lons, lats, sea),
+        spark.createDataFrame(boxes, "box_id long, min_lon double, min_lat double, max_lon double, max_lat double"), n_bands=3,
+    )
+    expected = {}
+    for box, west, south, east, north in boxes:
+        inside = [p for p in points if west <= p[1] <= east and south <= p[2] <= north]
+        band = {p[0]: min(2, int((p[2] - south) / ((north - south) / 3))) for p in inside}
+        for haul, lon, lat in inside:
+            others = [p[2] for p in inside if band[p[0]] == band[haul]]
+            lat0 = sum(others) / len(others)
+            tile = brute_force(lons, lats, sea, [(lon, lat)], lat0)[0]
+            expected[box, haul] = (band[haul], pytest.approx(lat0), tile)
+    assert {(r.box_id, r.haul_id): (r.band, r.lat0, r.tile_id) for r in found.collect()} == expected
+
+
+def test_rows_on_a_global_grid_are_not_shuffled_to_find_their_tile(spark):
+    """Nine million made-up cells of a twelfth of a degree, seven of sea and seven of land in turn."""
+    n_lon, n_lat = 4320, 2160
+    cells = spark.range(n_lon * n_lat, numPartitions=16).selectExpr(
+        f"cast(id div {n_lon} as int) as j", f"cast(id % {n_lon} as int) as i",
+        f"(id % {n_lon}) / 12d - 180 as lon", f"(id div {n_lon}) / 12d - 90 as lat", "id div 7 % 2 + 1d as mask",
+    )
+    grid = TileGrid.build(cells)
+    assert grid.n_tiles == n_lon * n_lat // 14 * 7 + min(n_lon * n_lat % 14, 7)
+    rows = spark.createDataFrame([(0, 0), (0, 6), (0, 7), (0, 14), (2159, 4319)], "j int, i int")
+    found = grid.on_tiles(rows)
+    first = {(r.j, r.i): r.tile_id for r in grid.with_tile_id(rows).collect()}
+    assert [first[0, i] for i in (0, 6, 7, 14)] == [0, 6, None, 7]
+    points = spark.createDataFrame([(1, -179.9, -89.9), (2, 10.0, 10.0)], "haul_id long, lon double, lat double")
+    for frame in (found, nearest.nearest_tile(points, grid, 45.0)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan.split("BroadcastExchange")[0]

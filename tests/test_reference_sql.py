@@ -79,6 +79,8 @@ CHECKED = {
     "tiles_in_no_box": (jobs.tiles_in_no_box, regions_sql.TILES_IN_NO_BOX),
     "requests_in_no_box": (jobs.requests_in_no_box, extraction_sql.TILE_DAYS_IN_NO_BOX),
     "rejected_windows": (jobs.rejected_windows, temporal_sql.REJECTED_WINDOWS),
+    "rejected_block_lengths": (jobs.rejected_block_lengths, temporal_sql.REJECTED_BLOCK_LENGTHS),
+    "nearest_tile_band_metric": (jobs.nearest_tile_band_metric, nearest_sql.NEAREST_TILE_BY_BAND),
     "cube_copies": (jobs.cube_copies, cube_sql.COPIES_PER_FILE),
     "tile_day_climatology": (jobs.tile_day_climatology, climatology_sql.TILE_CLIMATE),
     "haul_condition_anomalies": (jobs.haul_condition_anomalies, climatology_sql.HAUL_ANOMALIES),

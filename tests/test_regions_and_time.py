@@ -105,25 +105,47 @@ def test_blocks_by_duration(spark):
     assert lengths == {1: [480.0] * 6, 2: [1440.0], 3: [30.0, 30.0, 10.0], 4: []}
 
 
-@pytest.mark.parametrize(
-    "text, expected",
-    [
-        ("2022-11-09", dt.datetime(2022, 11, 9)),
-        ("2022-11-09T17:20:31", dt.datetime(2022, 11, 9, 17, 20, 31)),
-        ("2022-11-09T17:20:31Z", dt.datetime(2022, 11, 9, 17, 20, 31)),
-        ("2022-11-09 17:20:31+00:00", dt.datetime(2022, 11, 9, 17, 20, 31)),
-        ("2022-11-09T17:20:31.25z", dt.datetime(2022, 11, 9, 17, 20, 31, 250000)),
-        ("2022-11-09T17:20:31+02:00", None),
-        ("2022-11-09T17:20:31-05:00", None),
-        ("not a date", None),
-        (None, None),
-    ],
-)
-def test_utc_normalisation(spark, text, expected):
-    w = spark.createDataFrame([(1, text, "2030-01-01", 1, 1)], WINDOWS)
-    r = temporal.normalize_utc(w).first()
-    assert r.start_utc == expected
-    assert r.reason == (None if expected else "bad_start")
+# Typed times as UTC: what a day alone, a fraction, blanks and each kind of offset give.
+TYPED_TIMES = {
+    "  2019-02-28\t": None,
+    " 2019-02-28 ": dt.datetime(2019, 2, 28),
+    "2020-02-30": None,
+    "2019": None,
+    "2019-06-30 23:59": dt.datetime(2019, 6, 30, 23, 59),
+    "2019-06-30T23:59:60": None,
+    "2019-06-30T24:00:00": None,
+    "2019-06-30T05:07:09.1234567": dt.datetime(2019, 6, 30, 5, 7, 9, 123456),
+    "2019-06-30 05:07:09-0000": dt.datetime(2019, 6, 30, 5, 7, 9),
+    "2019-06-30 05:07:09+05:30": None,
+    "2019-06-30 05:07:09+00:15": None,
+    "30/06/2019": None,
+    "": None,
+}
+
+
+def test_typed_times_are_read_as_utc_or_rejected(spark):
+    texts = list(TYPED_TIMES)
+    w = spark.createDataFrame([(k, text, "2031-12-01", 1, 1) for k, text in enumerate(texts)], WINDOWS)
+    rows = {texts[r.window_id]: r for r in temporal.normalize_utc(w).collect()}
+    assert {text: r.start_utc for text, r in rows.items()} == TYPED_TIMES
+    assert all((r.reason == "bad_start") == (r.start_utc is None) for r in rows.values())
+    turned = spark.createDataFrame([(1, "2031-12-01", None, 1, 1), (2, None, None, 1, 1)], WINDOWS)
+    assert {r.window_id: r.reason for r in temporal.normalize_utc(turned).collect()} == {1: "bad_end", 2: "bad_start"}
+
+
+def test_windows_rejected_for_their_block_length(spark):
+    rows = [(1, "2021-03-05", "2021-03-06", 2, 0), (2, "2021-03-05", "2021-03-06", 0, 60), (3, "2021-03-05", "2021-03-05", 2, 60),
+            (4, "2021-03-05", "2021-03-06", 2, None), (5, "junk", "2021-03-06", 2, 60)]
+    rejected = temporal.rejected_windows(spark.createDataFrame(rows, WINDOWS), "block_seconds").collect()
+    assert {r.window_id: r.reason for r in rejected} == {
+        1: "bad_block_seconds", 3: "end_not_after_start", 4: "bad_block_seconds", 5: "bad_start"
+    }
+
+
+def test_boxes_with_cells_of_no_size_need_one_band(spark):
+    boxes = spark.createDataFrame([(0, 30.0, 50.0, 0.0, 2.0), (1, 30.0, 50.0, 0.1, 2.0)], ADVICE)
+    advice = {r.box_id: r.n_bands for r in regions.band_count_advice(boxes).collect()}
+    assert advice[0] == 1 and advice[1] > 1
 
 
 def test_band_advice_can_use_the_latitude_farthest_from_the_equator(spark):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatile.operators import cube as cube_ops
-from seatile.plans import monthly, product, requests
+from seatile.plans import conditions, monthly, product, requests
 from seatile.plans.tile_tables import HaulWorkspace, build_tile_tables
+from seatile.sources.daycube import DAY, on_days, read_day_cube, write_day_cube
 from seatile.sources.tables import Tables
 
 
@@ -92,6 +93,38 @@ def test_monthly_export_replaces_only_written_months(spark, ws, tmp_path):
         monthly.write_period_export(frames.limit(0), out)
 
 
+def test_stored_months_are_united_only_with_equal_columns(spark, tmp_path):
+    folder = tmp_path / "monthly"
+    months = {"2021-01": ["time", "thetao", "so"], "2021-02": ["time", "thetao", "so"], "2021-03": ["time", "so", "thetao"]}
+    for k, (period, columns) in enumerate(months.items()):
+        rows = spark.createDataFrame([(k, 10.0, 35.0), (k, 11.0, 36.0)], "time long, thetao double, so double")
+        if period == "2021-03":
+            assert sorted(tuple(r) for r in monthly.concat_periods(spark, str(folder)).collect()) == [
+                ("2021-01", 0, 10.0, 35.0), ("2021-01", 0, 11.0, 36.0), ("2021-02", 1, 10.0, 35.0), ("2021-02", 1, 11.0, 36.0)
+            ]
+        rows.select(*columns).write.parquet(str(folder / f"period={period}"))
+    with pytest.raises(ValueError, match="2021-03"):
+        monthly.concat_periods(spark, str(folder))
+    (tmp_path / "none").mkdir()
+    with pytest.raises(ValueError):
+        monthly.concat_periods(spark, str(tmp_path / "none"))
+
+
+def test_cube_stored_by_day_is_read_on_the_wanted_days_only(spark, ws, tmp_path):
+    cube, folder = ws.tables.ocean_cube, str(tmp_path / "cube")
+    write_day_cube(cube, folder)
+    stored = read_day_cube(spark, folder)
+    days = sorted({r.time.date() for r in cube.select("time").distinct().collect()})
+    two = on_days(stored, [days[0], days[-1]])
+    files = {r[0] for r in two.select("_metadata.file_path").distinct().collect()}
+    assert {f.split(f"{DAY}=")[1][:10] for f in files} == {str(days[0]), str(days[-1])}
+    plan = two._jdf.queryExecution().executedPlan().toString()
+    assert f"{DAY}" in plan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    # The extraction gives the same rows from either cube.
+    expected = conditions.tile_day_conditions(ws, cube)
+    assert sorted(conditions.tile_day_conditions(ws, stored).collect()) == sorted(expected.collect())
+
+
 def test_grid_mismatch_fails_the_export(spark, ws):
     moved = ws.tables.ocean_cube.withColumn(
         "lon", F.when(F.col("i") == 0, F.col("lon") + 3).otherwise(F.col("lon"))
