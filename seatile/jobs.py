@@ -7,6 +7,8 @@ directly for other settings or to write results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from seatile.operators import audit, cleaning, climatology, cube, extract, grid,
 from seatile.plans import conditions, monthly, product, requests
 from seatile.plans.ordering import global_rank
 from seatile.plans.tile_tables import HaulWorkspace, assigned_table, build_tile_tables as _build_tile_tables, tile_days_table
-from seatile.session import shared_folder
+from seatile.session import shared_folder, stage_tables
 from seatile.sources.tables import Tables, haul_log_ingest as _ingest
 
 
@@ -26,12 +28,14 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def _written(table: DataFrame, out_dir: str | None) -> DataFrame:
-    """``table``, or with ``out_dir`` the same table after it was written to that new folder."""
+def _written(spark: SparkSession, out_dir: str | None, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``make`` gives; with ``out_dir``, written to that new folder and read from there."""
     if not out_dir:
-        return table
-    table.write.parquet(out_dir)
-    return table.sparkSession.read.schema(table.schema).parquet(out_dir)
+        return make()
+    with stage_tables(spark):
+        table = make()
+        table.write.parquet(out_dir)
+    return spark.read.schema(table.schema).parquet(out_dir)
 
 
 # --- haul log and cleaning -------------------------------------------------------------------
@@ -71,7 +75,9 @@ def normalize_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_hauls(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean points; with ``out_dir``, also written there as a Parquet table."""
-    return _written(_ws(spark, tables_dir).points.select("haul_id", "date", "lon", "lat", "depth"), out_dir)
+    return _written(
+        spark, out_dir, lambda: _ws(spark, tables_dir).points.select("haul_id", "date", "lon", "lat", "depth")
+    )
 
 
 def haul_cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +162,7 @@ def nearest_tile_band_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_hauls_to_tiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean points with their nearest tile and its centre; with ``out_dir``, also written there."""
-    return _written(assigned_table(_ws(spark, tables_dir)), out_dir)
+    return _written(spark, out_dir, lambda: assigned_table(_ws(spark, tables_dir)))
 
 
 def assignment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

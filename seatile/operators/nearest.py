@@ -208,6 +208,29 @@ def _bucket(v, side: float):
     return F.floor(F.least(F.greatest(v / F.lit(side), F.lit(-1e15)), F.lit(1e15))).cast("long")
 
 
+def _snapped(points: DataFrame, grid: TileGrid, lon: Column, lat: Column, scale: Column) -> tuple[DataFrame, _AxisBins, _AxisBins]:
+    """Points with the nearest cell and its ``tile_id``, NULL where that cell isn't sea."""
+    lon_bins, lat_bins = _AxisBins(grid.lon_axis), _AxisBins(grid.lat_axis)
+    snapped = _snap(points, lon_bins, lon, scale, "tile_i", "tile_lon_center")
+    snapped = _snap(snapped, lat_bins, lat, F.lit(1.0), "tile_j", "tile_lat_center")
+    return grid.with_tile_id(snapped, "tile_j", "tile_i"), lon_bins, lat_bins
+
+
+def settled_tile(points: DataFrame, grid: TileGrid) -> DataFrame:
+    """Every point with the tile that is nearest whatever the reference latitude, NULL where there is none.
+
+    That is the sea cell a point lies well inside of. Points off the sea, or halfway between two cells,
+    have no such tile: which one is nearest depends on how much a degree of longitude counts.
+    """
+    snapped, lon_bins, lat_bins = _snapped(points, grid, F.col("lon"), F.col("lat"), F.lit(1.0))
+    inside = (
+        F.col("tile_id").isNotNull()
+        & (F.abs(F.col("lon") - F.col("tile_lon_center")) < 0.499 * lon_bins.width)
+        & (F.abs(F.col("lat") - F.col("tile_lat_center")) < 0.499 * lat_bins.width)
+    )
+    return snapped.select(*points.columns, *(F.when(inside, F.col(c)).alias(c) for c in ("tile_id", *CENTRE)))
+
+
 def nearest_tile(
     points: DataFrame,
     grid: TileGrid,
@@ -232,10 +255,7 @@ def nearest_tile(
         *(F.lit(None).cast("int").alias(c) for c in CENTRE[:2]), *(F.lit(None).cast("double").alias(c) for c in CENTRE[2:]),
     )
 
-    lon_bins, lat_bins = _AxisBins(grid.lon_axis), _AxisBins(grid.lat_axis)
-    snapped = _snap(scaled.filter(known), lon_bins, lon, scale, "tile_i", "tile_lon_center")
-    snapped = _snap(snapped, lat_bins, lat, F.lit(1.0), "tile_j", "tile_lat_center")
-    snapped = grid.with_tile_id(snapped, "tile_j", "tile_i")
+    snapped, lon_bins, lat_bins = _snapped(scaled.filter(known), grid, lon, lat, scale)
     hits = snapped.filter(F.col("tile_id").isNotNull()).select(
         *points.columns, "tile_id",
         squared_distance(lon, lat, F.col("tile_lon_center"), F.col("tile_lat_center"), scale).alias("d2"), *CENTRE,

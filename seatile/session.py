@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,29 +66,27 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-# Stage tables written by this process, in order, so a caller can remove the ones it made.
-_STAGES: list[str] = []
-
-
-def stages_written() -> int:
-    """How many stage tables this process has written so far (a mark for ``remove_stages_since``)."""
-    return len(_STAGES)
+# Stage tables of the innermost ``stage_tables`` block of this thread.
+_OWNED: ContextVar[list[str] | None] = ContextVar("stage_tables", default=None)
 
 
-def remove_stages_since(spark: SparkSession, mark: int) -> int:
-    """Delete the stage tables this process wrote after ``mark``; returns how many were removed.
+@contextmanager
+def stage_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the stage tables that are written inside the block when it ends.
 
-    Only folders created by ``materialize`` in this process are touched. Frames read from them must
-    not be used afterwards.
+    Each block owns what its own thread wrote, so jobs in one process can't delete each other's stages.
+    Results must be written or collected inside the block; frames that still read a stage fail afterwards.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = 0
-    while len(_STAGES) > mark:
-        path = jvm.org.apache.hadoop.fs.Path(_STAGES.pop())
-        path.getFileSystem(conf).delete(path, True)
-        removed += 1
-    return removed
+    paths: list[str] = []
+    token = _OWNED.set(paths)
+    try:
+        yield
+    finally:
+        _OWNED.reset(token)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for written in paths:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
+            path.getFileSystem(conf).delete(path, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -98,8 +100,9 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if checkpoint_dir(spark):
         path = shared_folder(spark, "stage")
+        if (owned := _OWNED.get()) is not None:
+            owned.append(path)
         df.write.parquet(path)
-        _STAGES.append(path)
         return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 

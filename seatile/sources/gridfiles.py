@@ -1,9 +1,9 @@
 """Decoding gridded source files (one file per period of a cube) into rows on the executors.
 
 Files are listed and read by Spark's ``binaryFile`` source, so each task receives whole files and no
-file passes through the driver. A decoder turns one file's bytes into axis and variable arrays; the
-arrays are flattened to one row per time, level and cell with NumPy and handed back as Arrow batches
-(``mapInArrow``), so Python touches each file once and never a row at a time.
+file passes through the driver. A decoder turns one file's bytes into its axes and, per variable, either an
+array or its shape and an iterator over horizontal slices. Each time and level becomes one Arrow batch with a
+row per cell (``mapInArrow``), so beyond the packed file a task holds a single slice.
 
 The built-in decoder reads NumPy ``.npz`` cubes. A NetCDF decoder can be passed in by callers whose
 cluster has a NetCDF library installed; none is bundled.
@@ -23,7 +23,9 @@ Missing values (NaN) become NULL.
 from __future__ import annotations
 
 import io
+import math
 import sys
+import zipfile
 from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
@@ -43,79 +45,83 @@ class UnknownGridVariableError(KeyError):
 
 
 def decode_npz(content: bytes, variables: tuple[str, ...]) -> DecodedFile:
-    """Axes and the requested variables of one ``.npz`` cube; fails on a variable it lacks."""
-    import numpy as np
+    """The axes of one ``.npz`` cube and, per variable, an iterator over its horizontal slices.
 
-    with np.load(io.BytesIO(content), allow_pickle=False) as data:
-        missing = [v for v in variables if v not in data.files]
-        if missing:
-            raise UnknownGridVariableError(f"file lacks variables: {', '.join(missing)}")
-        out = {
-            "time": data["time"].astype("datetime64[us]").astype("int64"),
-            "lat": data["lat"].astype("float64"),
-            "lon": data["lon"].astype("float64"),
-            "depth": data["depth"].astype("float64") if "depth" in data.files else None,
-            "j": data["j"].astype("int32") if "j" in data.files else None,
-            "i": data["i"].astype("int32") if "i" in data.files else None,
-        }
-        for v in variables:
-            out[v] = np.asarray(data[v])
-    return out
-
-
-def _flatten(decoded: DecodedFile, variables: tuple[str, ...], source_file: str):
-    """One file's arrays as a column dict of equal-length flat arrays, time slowest, lon fastest."""
+    A variable is unpacked as it is read, one time and level after another, so it is never held whole.
+    Fails on a variable the file lacks.
+    """
     import numpy as np
 
-    t = decoded["time"]
-    lat, lon = decoded["lat"], decoded["lon"]
-    depth = decoded["depth"]
-    ny, nx = lat.shape[0], lon.shape[0]
-    nz = 1 if depth is None else depth.shape[0]
-    shape = (t.shape[0], nz, ny, nx)
-    jj = decoded["j"] if decoded["j"] is not None else np.arange(ny, dtype="int32")
-    ii = decoded["i"] if decoded["i"] is not None else np.arange(nx, dtype="int32")
-    tt, kk, yy, xx = np.meshgrid(np.arange(shape[0]), np.arange(nz), np.arange(ny), np.arange(nx), indexing="ij")
-    cols = {
-        "time": t[tt.ravel()],
-        "depth_idx": (kk.ravel().astype("int64") if depth is not None else np.full(tt.size, -1, dtype="int64")),
-        "depth": (depth[kk.ravel()] if depth is not None else None),
-        "j": jj[yy.ravel()],
-        "i": ii[xx.ravel()],
-        "lon": lon[xx.ravel()],
-        "lat": lat[yy.ravel()],
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    names = {name.removesuffix(".npy") for name in archive.namelist()}
+    missing = [v for v in variables if v not in names]
+    if missing:
+        raise UnknownGridVariableError(f"file lacks variables: {', '.join(missing)}")
+
+    def axis(name: str, kind: str):
+        with archive.open(f"{name}.npy") as member:
+            return np.lib.format.read_array(member).astype(kind)
+
+    def slices(name: str) -> tuple[tuple[int, ...], Iterator]:
+        member = archive.open(f"{name}.npy")
+        version = np.lib.format.read_magic(member)
+        read_header = np.lib.format.read_array_header_1_0 if version == (1, 0) else np.lib.format.read_array_header_2_0
+        shape, by_column, kind = read_header(member)
+        if by_column:
+            with archive.open(f"{name}.npy") as whole:
+                values = np.lib.format.read_array(whole)
+            return shape, iter(values.reshape(-1, *shape[-2:]))
+        size = shape[-2] * shape[-1]
+        n = math.prod(shape[:-2])
+        return shape, (np.frombuffer(member.read(size * kind.itemsize), kind).reshape(shape[-2:]) for _ in range(n))
+
+    return {
+        "time": axis("time", "datetime64[us]").astype("int64"),
+        "lat": axis("lat", "float64"),
+        "lon": axis("lon", "float64"),
+        "depth": axis("depth", "float64") if "depth" in names else None,
+        "j": axis("j", "int32") if "j" in names else None,
+        "i": axis("i", "int32") if "i" in names else None,
+        **{v: slices(v) for v in variables},
     }
-    for v in variables:
-        arr = decoded[v]
-        if arr.ndim == 3:
-            arr = arr[:, None, :, :]
-        if arr.shape != shape:
-            raise ValueError(f"{source_file}: variable {v} has shape {arr.shape}, axes give {shape}")
-        cols[v] = arr.astype("float32").ravel()
-    cols["source_file"] = source_file
-    return cols, tt.size
-
-
-def _to_batch(cols, n: int, variables: tuple[str, ...]):
+
+
+def _slices_of(values, name: str, expected: tuple[int, ...], source_file: str) -> Iterator:
+    """The horizontal slices of a decoded variable, given as an array or as a shape and an iterator."""
+    shape, slices = values if isinstance(values, tuple) else (values.shape, iter(values.reshape(-1, *values.shape[-2:])))
+    if tuple(shape) != expected and (tuple(shape) != (expected[0], *expected[2:]) or expected[1] != 1):
+        raise ValueError(f"{source_file}: variable {name} has shape {tuple(shape)}, axes give {expected}")
+    return slices
+
+
+def _batches(decoded: DecodedFile, variables: tuple[str, ...], source_file: str) -> Iterator:
+    """One Arrow batch per time and level: the cells of that slice, longitude fastest."""
     import numpy as np
     import pyarrow as pa
 
-    depth = cols["depth"]
-    arrays = [
-        pa.array(cols["time"], type=pa.timestamp("us", tz="UTC")),
-        pa.array(cols["depth_idx"], type=pa.int64()),
-        pa.array(depth, type=pa.float64()) if depth is not None else pa.nulls(n, type=pa.float64()),
-        pa.array(cols["j"], type=pa.int32()),
-        pa.array(cols["i"], type=pa.int32()),
-        pa.array(cols["lon"], type=pa.float64()),
-        pa.array(cols["lat"], type=pa.float64()),
-    ]
-    for v in variables:
-        values = cols[v]
-        arrays.append(pa.array(values, type=pa.float32(), mask=np.isnan(values)))
-    arrays.append(pa.array([cols["source_file"]] * n, type=pa.string()))
-    names = ["time", "depth_idx", "depth", "j", "i", "lon", "lat", *variables, "source_file"]
-    return pa.RecordBatch.from_arrays(arrays, names=names)
+    times, lat, lon, depth = decoded["time"], decoded["lat"], decoded["lon"], decoded["depth"]
+    shape = (len(times), 1 if depth is None else len(depth), len(lat), len(lon))
+    n = shape[2] * shape[3]
+    if not n:
+        return
+    rows = np.arange(shape[2], dtype="int32") if decoded["j"] is None else decoded["j"]
+    columns = np.arange(shape[3], dtype="int32") if decoded["i"] is None else decoded["i"]
+    cells = {
+        "j": pa.array(np.repeat(rows, shape[3])), "i": pa.array(np.tile(columns, shape[2])),
+        "lon": pa.array(np.tile(lon, shape[2])), "lat": pa.array(np.repeat(lat, shape[3])),
+    }
+    slices = [_slices_of(decoded[v], v, shape, source_file) for v in variables]
+    for time in times:
+        for level in range(shape[1]):
+            values = [next(s).astype("float32").ravel() for s in slices]
+            yield pa.record_batch({
+                "time": pa.array(np.full(n, time), pa.timestamp("us", tz="UTC")),
+                "depth_idx": np.full(n, -1 if depth is None else level, dtype="int64"),
+                "depth": pa.nulls(n, pa.float64()) if depth is None else np.full(n, depth[level]),
+                **cells,
+                **{v: pa.array(x, mask=np.isnan(x)) for v, x in zip(variables, values)},
+                "source_file": pa.array([source_file]).take(pa.array(np.zeros(n, dtype="int8"))),
+            })
 
 
 def grid_rows_schema(variables: tuple[str, ...]) -> str:
@@ -156,8 +162,6 @@ def grid_ingest(
             contents = batch.column("content").to_pylist()
             for p, content in zip(paths, contents):
                 name = p.rsplit("/", 1)[-1]
-                cols, n = _flatten(decoder(content, variables), variables, name)
-                if n:
-                    yield _to_batch(cols, n, variables)
+                yield from _batches(decoder(content, variables), variables, name)
 
     return files.mapInArrow(decode_batches, grid_rows_schema(variables))

@@ -6,19 +6,20 @@ Two stages:
    lowest ``row_no`` in the state store (``min`` of a struct led by ``row_no``), so a line that
    arrives late but comes first in file order still wins. Repeats are absorbed by the state; only
    keys touched by a micro-batch leave it (update mode).
-2. **Tile-days.** Each micro-batch appends the touched first lines to a change log, partitioned by
-   batch id, then rebuilds the tile-day table from the log's per-id minimum, which equals the first
-   line of every id seen so far. The rebuild runs the same cleaning, nearest-tile assignment and
-   reduction as the batch job, so after the whole log has been read the result equals it exactly.
-   The reference latitude (median of all point latitudes) moves as points arrive and may change any
-   assignment, which is why the assignment is redone over all points and not only the touched ones;
-   the log holds one row per haul id and change, never the raw stream.
+2. **Tile-days.** Each micro-batch cleans the touched lines only and appends them to a point log, with
+   the sea tile of every point that lies well inside one. The reference latitude (median of all point
+   latitudes) moves as points arrive, but it can't change those tiles. Only points off the sea, or on the
+   border of two cells, are assigned anew, so a small batch costs a search for few points and one pass
+   over the narrow log. The result equals the batch job's over all lines read so far.
+
+Corrections are taken as they are when a haul's line is cleaned; ``rebuild`` recomputes everything with
+the present ones.
 
 Restarts: the stream's checkpoint records the last committed batch and the state store. A batch
 that is replayed after a failure overwrites its own log and result partitions (dynamic partition
-overwrite), so replays never duplicate rows. Results of batch ``n`` live in ``tile_days/batch_id=n``;
-``latest`` reads the newest one that was committed. The intermediate stage tables a micro-batch
-writes are removed once its result is written, so a long-running stream does not pile them up.
+overwrite), so replays never duplicate rows. Results of batch ``n`` live in ``tile_days/batch_id=n``, and
+``finished`` lists the batches whose result is whole; ``latest`` reads the newest of them, which is empty as long
+as no line gave a point. Stage tables of a micro-batch are deleted once its result is written.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from seatile.operators import cleaning, extract, nearest
 from seatile.operators.grid import TileGrid
 from seatile.plans.tile_tables import HaulWorkspace, tile_days_table
-from seatile.session import remove_stages_since, stages_written
+from seatile.session import materialize, stage_tables
 from seatile.sources.tables import REQUIRED, SCHEMAS, Tables, require_columns
 
 LINE_COLUMNS = (
@@ -40,6 +42,12 @@ LINE_COLUMNS = (
     "profmax", "profmin",
 )
 
+POINT_LOG = (
+    "haul_id BIGINT, kept BOOLEAN, lon DOUBLE, lat DOUBLE, depth DOUBLE, day DATE, tile_id BIGINT, tile_j INT, tile_i INT, "
+    "tile_lon_center DOUBLE, tile_lat_center DOUBLE"
+)
+TILE_DAYS = "tile_id BIGINT, tile_lon_center DOUBLE, tile_lat_center DOUBLE, time TIMESTAMP, deepest_depth DOUBLE"
+
 
 def haul_line_schema() -> StructType:
     """Schema of the haul log, for file streams that need one declared."""
@@ -75,7 +83,9 @@ class IncrementalTileDays:
         base = state_dir.rstrip("/")
         self.checkpoint_path = f"{base}/checkpoint"
         self.log_path = f"{base}/first_line_changes"
+        self.points_path = f"{base}/points"
         self.result_path = f"{base}/tile_days"
+        self.finished_path = f"{base}/finished"
         self.sea_value = sea_value
 
     def first_lines(self, up_to_batch: int | None = None) -> DataFrame:
@@ -91,42 +101,57 @@ class IncrementalTileDays:
         tables = Tables(self.spark, self.tables_dir)
         return TileGrid.build(tables.grid_cells, tables.layer_attrs, sea_value=self.sea_value)
 
-    def workspace(self, up_to_batch: int | None = None) -> HaulWorkspace:
-        """The batch pipeline over all first lines logged so far (up to ``up_to_batch``)."""
+    def rebuild(self, up_to_batch: int | None = None) -> DataFrame:
+        """Tile-days of all first lines logged so far, computed from scratch as the batch job does."""
         tables = Tables(self.spark, self.tables_dir, frames={"haul_records": self.first_lines(up_to_batch)})
-        ws = HaulWorkspace(tables, sea_value=self.sea_value, grid=self.grid)
-        ws.grid.require_sea()
-        return ws
+        self.grid.require_sea()
+        return tile_days_table(HaulWorkspace(tables, sea_value=self.sea_value, grid=self.grid))
 
-    def rebuild(self, up_to_batch: int | None = None) -> DataFrame:
-        """Tile-days of all first lines logged so far, as the batch job computes them."""
-        return tile_days_table(self.workspace(up_to_batch))
+    def points(self, up_to_batch: int) -> DataFrame:
+        """The clean point of every haul after ``up_to_batch``, with its tile where that is settled."""
+        log = self.spark.read.schema(f"{POINT_LOG}, batch_id INT").parquet(self.points_path)
+        newest = log.filter(F.col("batch_id") <= F.lit(int(up_to_batch))).groupBy("haul_id").agg(
+            F.max_by(F.struct(*log.columns), "batch_id").alias("point")
+        )
+        return newest.select("point.*").filter("kept").drop("kept", "batch_id")
 
-    def _process_batch(self, changed: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
         (
-            changed.withColumn("batch_id", F.lit(int(batch_id)))
+            rows.withColumn("batch_id", F.lit(int(batch_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(self.log_path)
+            .parquet(path)
+        )
+
+    def _log_points(self, changed: DataFrame, batch_id: int) -> None:
+        """Clean the changed first lines; those that give no point are logged as such."""
+        fixes = Tables(self.spark, self.tables_dir).haul_fixes
+        cleaned = cleaning.annotate_first_lines(changed, fixes).select(
+            F.col("idlance").alias("haul_id"), (F.col("reason") == "kept").alias("kept"), "date", "lon", "lat", "depth"
         )
+        self._write(nearest.settled_tile(extract.with_day(cleaned).drop("date"), self.grid), batch_id, self.points_path)
+
+    def _assigned(self, points: DataFrame) -> DataFrame:
+        """Every point with its nearest tile; only those without a settled one are searched for."""
+        lat0 = nearest.exact_median(points, "lat")
+        open_points = points.filter(F.col("tile_id").isNull())
+        if lat0 is None or open_points.isEmpty():
+            return points
+        found = nearest.nearest_tile(open_points.select("haul_id", "day", "lon", "lat", "depth"), self.grid, lat0)
+        return points.filter(F.col("tile_id").isNotNull()).unionByName(found.drop("d2"))
+
+    def _process_batch(self, changed: DataFrame, batch_id: int) -> None:
         self.grid.require_sea()
-        # Build the grid's axes before the mark too: they are reused by every later batch.
+        # Build the grid's axes outside the block: they are reused by every later batch.
         self.grid.axes()
-        mark = stages_written()
-        ws = self.workspace(up_to_batch=batch_id)
-        (
-            tile_days_table(ws)
-            .withColumn("batch_id", F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.result_path)
-        )
-        ws.release()
-        # The batch's intermediate stages are no longer needed once its result is written; the
-        # grid, built before the mark, is kept for the next batches.
-        remove_stages_since(self.spark, mark)
+        with stage_tables(self.spark):
+            changed = materialize(changed)
+            self._write(changed, batch_id, self.log_path)
+            self._log_points(changed, batch_id)
+            days = extract.tile_days(self._assigned(materialize(self.points(batch_id))))
+            self._write(days.select(*(c.split()[0] for c in TILE_DAYS.split(", "))), batch_id, self.result_path)
+        self._write(self.spark.range(1).select("id"), batch_id, self.finished_path)
 
     def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Start the stream over ``lines`` (a streaming DataFrame of haul lines).
@@ -145,7 +170,7 @@ class IncrementalTileDays:
         return writer.start()
 
     def latest(self) -> DataFrame:
-        """The tile-day table of the newest committed batch."""
-        results = self.spark.read.parquet(self.result_path)
-        newest = results.agg(F.max("batch_id")).first()[0]
+        """The tile-day table of the newest finished batch."""
+        newest = self.spark.read.parquet(self.finished_path).agg(F.max("batch_id")).first()[0]
+        results = self.spark.read.schema(f"{TILE_DAYS}, batch_id INT").parquet(self.result_path)
         return results.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
