@@ -1,14 +1,15 @@
-"""Language-model scores of documents: stupid backoff over word pairs, counted on the corpus itself.
+"""Language-model scores of documents: stupid backoff over n-grams, counted on the corpus itself.
 
-The probability of a word after another is how often the pair occurs per occurrence of the first word.
-An unseen pair falls back to the word's own frequency, discounted. What a document says itself doesn't
-count: its own occurrences are taken off every count, so copied boilerplate scores high and private noise
-scores low.
+The probability of a word after the words before it is how often they occur together per occurrence of
+those before. Where that was never seen, one word less of context is used, at a discount, down to the
+word's own frequency. What a document says itself doesn't count: its own occurrences are taken off every
+count, so copied boilerplate scores high and private noise scores low.
 
-Counts are a join in packed form. Documents are held in blocks; a block sends each of its distinct words
-and pairs once, to the partition that their hash belongs to. There the blocks' counts are added up and the
-totals go back to the blocks that asked. So a word that stands in every document moves once per block and
-no table of counts is ever held in one place.
+Counts are a join in packed form. Documents are held in blocks; a block sends each of its distinct n-grams
+once, to the partition that their hash belongs to. There the blocks' counts are added up, and what other
+blocks counted goes back to the blocks that asked. So a word that stands in every document moves once per
+block and no table of counts is ever held in one place. N-grams travel as 48 bits of their hash: of the
+million or two that meet in one partition, about one in a hundred million shares its count with another.
 
 Odd rows: null and blank texts have no words and a null score. Repeated rows are scored each, and count as
 other documents for each other. Columns other than the id and the text are ignored.
@@ -52,17 +53,23 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, word and pair hashes of every word; a document's first word has pair 0."""
-    docs, words, pairs = [], [], []
+def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The document of every word, and hashes of the n-grams of 1 to ``order`` words that end with it.
+
+    Where a document has too few words before, the hash is 0.
+    """
+    docs, grams = [], [[] for _ in range(order)]
     for part in hashed_words(texts, ALPHANUMERIC):
-        pair = np.zeros(len(part.hashes), np.uint64)
-        pair[1:] = mix(part.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + part.hashes[1:])
-        pair[part.bounds[:-1][part.bounds[:-1] < len(pair)]] = 0
-        docs.append(np.repeat(np.arange(part.first, part.first + len(part)), np.diff(part.bounds)))
-        words.append(part.hashes)
-        pairs.append(pair)
-    return np.concatenate(docs), np.concatenate(words), np.concatenate(pairs)
+        sizes = np.diff(part.bounds)
+        place = np.arange(len(part.hashes)) - np.repeat(part.bounds[:-1], sizes)
+        docs.append(np.repeat(np.arange(part.first, part.first + len(part)), sizes))
+        longer = part.hashes
+        grams[0].append(longer)
+        for before in range(1, order):
+            previous = np.concatenate([longer[:1], longer[:-1]])
+            longer = np.where(place >= before, mix(previous * np.uint64(0x9E3779B97F4A7C15) + part.hashes), np.uint64(0))
+            grams[before].append(longer)
+    return np.concatenate(docs), [np.concatenate(g) for g in grams]
 
 
 def _bucket_ends(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -70,12 +77,20 @@ def _bucket_ends(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
 
 
-def _requests(buckets: int):
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the greatest needs."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{max(1, len(packed) // max(n, 1))}").astype(np.int64)
+
+
+def _requests(buckets: int, order: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch.column("block"), batch.column("texts")):
-                _, words, pairs = _grams(texts.values)
-                keys, counts = np.unique(np.concatenate([words, pairs]), return_counts=True)
+                keys, counts = np.unique(np.concatenate(_grams(texts.values, order)[1]), return_counts=True)
                 ends = _bucket_ends(keys, buckets)
                 short = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES])
                 spans = [(b, ends[b], ends[b + 1]) for b in range(buckets) if ends[b] < ends[b + 1]]
@@ -83,78 +98,100 @@ def _requests(buckets: int):
                     "bucket": pa.array([b for b, _, _ in spans], pa.int32()),
                     "block": pa.array([block.as_py()] * len(spans), pa.int64()),
                     "keys": pa.array([short[i:j].tobytes() for _, i, j in spans], pa.binary()),
-                    "counts": pa.array([counts[i:j].astype("<u4").tobytes() for _, i, j in spans], pa.binary()),
+                    "counts": pa.array([_packed(counts[i:j]) for _, i, j in spans], pa.binary()),
                 })
 
     return ask
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Total count of every key, in each block's own order."""
-    raw = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, _KEY_BYTES)
-    keys = np.zeros((len(raw), 8), np.uint8)
-    keys[:, :_KEY_BYTES] = raw
+    """What other blocks counted, per block that asked: a bit for each key they have, and these keys' counts."""
+    packed = table.column("keys").to_pylist()
+    sizes = [len(keys) // _KEY_BYTES for keys in packed]
+    keys = np.zeros((sum(sizes), 8), np.uint8)
+    keys[:, :_KEY_BYTES] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _KEY_BYTES)
     _, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u4")
-    totals = np.bincount(place, counts)[place].astype("<u8")
-    ends = np.cumsum([0] + [len(k) // _KEY_BYTES for k in table.column("keys").to_pylist()])
+    counts = np.concatenate([_unpacked(c, n) for c, n in zip(table.column("counts").to_pylist(), sizes)])
+    others = np.bincount(place, counts)[place].astype(np.int64) - counts
+    ends = np.cumsum([0, *sizes])
+    parts = [others[i:j] for i, j in zip(ends[:-1], ends[1:])]
     return pa.table({
         "block": table.column("block"),
         "bucket": table.column("bucket"),
-        "totals": pa.array([totals[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:])], pa.binary()),
+        "size": pa.array(sizes, pa.int32()),
+        "known": pa.array([np.packbits(part > 0).tobytes() for part in parts], pa.binary()),
+        "others": pa.array([_packed(part[part > 0]) for part in parts], pa.binary()),
     })
 
 
+def _answered(answers: list[dict], counts: np.ndarray) -> np.ndarray:
+    """The total of each of a block's keys: its own ``counts`` plus what other blocks answered."""
+    totals, start = counts.astype(np.float64), 0
+    for answer in sorted(answers, key=lambda a: a["bucket"]):
+        known = np.flatnonzero(np.unpackbits(np.frombuffer(answer["known"], np.uint8), count=answer["size"]))
+        totals[start + known] += _unpacked(answer["others"], len(known))
+        start += answer["size"]
+    return totals
+
+
 def _own(docs: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """How often each gram occurs in its own document."""
     _, place, counts = np.unique(docs * (int(grams.max(initial=0)) + 1) + grams, return_inverse=True, return_counts=True)
     return counts[place]
 
 
-def _scores(total_words: int):
+def _scores(total_words: int, order: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, texts, answers in zip(*(batch.column(c) for c in ("ids", "texts", "answers"))):
-                docs, words, pairs = _grams(texts.values)
-                n = len(words)
-                _, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-                parts = sorted(answers.as_py() or [], key=lambda a: a["bucket"])
-                totals = np.frombuffer(b"".join(a["totals"] for a in parts), "<u8").astype(np.float64)
-                word, pair = place[:n], place[n:]
-                own_words = _own(docs, word)
-                others = np.maximum(totals[word] - own_words, 0)
-                together = np.where(pairs != 0, totals[pair] - _own(docs, pair), 0)
-                before = np.concatenate([[0.0], others[:-1]])
+                docs, grams = _grams(texts.values, order)
+                _, place, counts = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+                totals = _answered(answers.as_py() or [], counts)
                 sizes = np.bincount(docs, minlength=len(texts.values))
-                # A word that no other document has counts as seen once.
-                alone = np.maximum(others, 1) / np.maximum(total_words - sizes[docs], 1)
-                seen = (together > 0) & (before > 0)
-                backed_off = np.where(pairs != 0, DISCOUNT, 1.0) * np.minimum(alone, 1)
-                likely = np.where(seen, np.minimum(together / np.maximum(before, 1), 1), backed_off)
+                shorter = likely = unseen_pairs = None
+                for gram, at in zip(grams, np.split(place, order)):
+                    others = np.maximum(totals[at] - _own(docs, at), 0)
+                    if shorter is None:
+                        # A word that no other document has counts as seen once.
+                        likely = np.minimum(np.maximum(others, 1) / np.maximum(total_words - sizes[docs], 1), 1)
+                    else:
+                        context = np.concatenate([[0.0], shorter[:-1]])[: len(others)]
+                        seen = (gram != 0) & (others > 0) & (context > 0)
+                        backed_off = np.where(gram != 0, DISCOUNT, 1.0) * likely
+                        likely = np.where(seen, np.minimum(others / np.maximum(context, 1), 1), backed_off)
+                        if unseen_pairs is None:
+                            unseen_pairs = np.bincount(docs, ~seen & (gram != 0), minlength=len(sizes))
+                    shorter = others
                 logs = np.bincount(docs, np.log10(likely), minlength=len(sizes))
                 yield pa.record_batch({
                     "doc_id": ids.values,
                     "n_words": pa.array(sizes.astype(np.int64)),
                     "log_probability": pa.array(logs),
-                    "unseen_pairs": pa.array(np.bincount(docs, ~seen & (pairs != 0), minlength=len(sizes)).astype(np.int64)),
+                    "unseen_pairs": pa.array(unseen_pairs.astype(np.int64)),
                     "score": pa.array(logs / np.maximum(sizes, 1), mask=sizes == 0),
                 })
 
     return score
 
 
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: words, log10 probability, unseen word pairs, and log10 probability per word."""
+def backoff_scores(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: words, log10 probability, unseen word pairs, and log10 probability per word.
+
+    ``order`` is the number of words in the longest n-grams, at least 2. Each word more adds about one and a
+    half times the size of the corpus to what is shuffled.
+    """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     blocks = materialize(
         docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
         .mapInArrow(_blocks, "block bigint, ids array<bigint>, texts array<string>, n_words bigint")
     )
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
-    buckets = 2 * total // BUCKET_KEYS + 1
+    buckets = order * total // BUCKET_KEYS + 1
     answers = (
         blocks.select("block", "texts")
-        .mapInArrow(_requests(buckets), "bucket int, block bigint, keys binary, counts binary")
-        .groupBy("bucket").applyInArrow(_add_up, "block bigint, bucket int, totals binary")
-        .groupBy("block").agg(F.collect_list(F.struct("bucket", "totals")).alias("answers"))
+        .mapInArrow(_requests(buckets, order), "bucket int, block bigint, keys binary, counts binary")
+        .groupBy("bucket").applyInArrow(_add_up, "block bigint, bucket int, size int, known binary, others binary")
+        .groupBy("block").agg(F.collect_list(F.struct("bucket", "size", "known", "others")).alias("answers"))
     )
-    return blocks.join(answers, "block", "left").select("ids", "texts", "answers").mapInArrow(_scores(total), SCORES)
+    return blocks.join(answers, "block", "left").select("ids", "texts", "answers").mapInArrow(_scores(total, order), SCORES)

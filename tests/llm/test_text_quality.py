@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatile.llm.language_model import backoff_scores
@@ -73,26 +74,33 @@ def test_toxic_words_are_learned_from_labels(spark, no_documents):
     assert score_toxicity(no_documents, model).count() == 0
 
 
-def test_language_scores_equal_counts_over_all_documents(documents, texts, no_documents):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_scores_equal_counts_over_all_documents(documents, texts, no_documents, order):
     words = {i: alphanumeric(t) for i, t in texts}
-    single = Counter(w for x in words.values() for w in x)
-    paired = Counter(p for x in words.values() for p in zip(x, x[1:]))
-    total = sum(single.values())
-    found = {r.doc_id: r for r in backoff_scores(documents).collect()}
+
+    def counted(own):
+        return Counter(tuple(own[k : k + n]) for n in range(1, order + 1) for k in range(len(own) - n + 1))
+
+    everywhere = sum((counted(own) for own in words.values()), Counter())
+    total = sum(map(len, words.values()))
+    found = {r.doc_id: r for r in backoff_scores(documents, order).collect()}
     assert len(found) == len(texts)
     for i, own in words.items():
-        of_words, of_pairs, expected = Counter(own), Counter(zip(own, own[1:])), 0.0
+        here, expected = counted(own), 0.0
+
+        def others(gram):
+            return everywhere[gram] - here[gram]
+
         for k, word in enumerate(own):
-            pair = (own[k - 1], word) if k else None
-            others = single[pair[0]] - of_words[pair[0]] if pair else 0
-            if pair and others and paired[pair] > of_pairs[pair]:
-                likely = (paired[pair] - of_pairs[pair]) / others
-            else:
-                likely = max(single[word] - of_words[word], 1) / max(total - len(own), 1) * (0.4 if pair else 1)
-            expected += math.log10(min(likely, 1))
+            likely = min(1, max(others((word,)), 1) / max(total - len(own), 1))
+            for n in range(1, min(k, order - 1) + 1):
+                context = tuple(own[k - n : k])
+                both = others((*context, word))
+                likely = min(1, both / others(context)) if both and others(context) else 0.4 * likely
+            expected += math.log10(likely)
         assert math.isclose(found[i].log_probability, expected, abs_tol=1e-6 * max(1, len(own)))
         assert (found[i].score is None) == (not own)
-    assert backoff_scores(no_documents).count() == 0
+    assert backoff_scores(no_documents, order).count() == 0
 
 
 def test_sketches_tell_what_changed(spark):
