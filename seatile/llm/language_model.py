@@ -17,6 +17,7 @@ other documents for each other. Columns other than the id and the text are ignor
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatile.llm.words import ALPHANUMERIC, hashed_words, mix, slices, text_bytes
-from seatile.session import materialize
+from seatile.session import shared_folder
 
 DISCOUNT = 0.4
 # Text per block; counts that one partition adds up at a time.
@@ -78,12 +79,14 @@ def _bucket_ends(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the greatest needs."""
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
+    """Counts as one byte each, followed by eight bytes for every count that needs more."""
+    return np.minimum(numbers, 255).astype(np.uint8).tobytes() + numbers[numbers >= 255].astype("<i8").tobytes()
 
 
 def _unpacked(packed: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(packed, f"u{max(1, len(packed) // max(n, 1))}").astype(np.int64)
+    numbers = np.frombuffer(packed, np.uint8, n).astype(np.int64)
+    numbers[numbers == 255] = np.frombuffer(packed, "<i8", offset=n)
+    return numbers
 
 
 def _requests(buckets: int, order: int):
@@ -140,6 +143,24 @@ def _own(docs: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return counts[place]
 
 
+def _stored_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of documents, written once in buckets of their number, so that answers come to them.
+
+    Joining answers to a bucketed table shuffles only the answers; the texts stay where they are.
+    """
+    spark = docs.sparkSession
+    name = f"blocks_{uuid.uuid4().hex}"
+    (
+        docs.mapInArrow(_blocks, "block bigint, ids array<bigint>, texts array<string>, n_words bigint")
+        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+        .option("path", shared_folder(spark, "stage")).saveAsTable(name)
+    )
+    blocks = spark.table(name)
+    # Only the catalog's entry goes; the frame keeps reading the files.
+    spark.sql(f"DROP TABLE {name}")
+    return blocks
+
+
 def _scores(total_words: int, order: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,10 +203,7 @@ def backoff_scores(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    blocks = materialize(
-        docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
-        .mapInArrow(_blocks, "block bigint, ids array<bigint>, texts array<string>, n_words bigint")
-    )
+    blocks = _stored_blocks(docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit(""))))
     total = blocks.agg(F.sum("n_words")).first()[0] or 0
     buckets = order * total // BUCKET_KEYS + 1
     answers = (
@@ -194,4 +212,4 @@ def backoff_scores(docs: DataFrame, order: int = 3, id_col: str = "doc_id", text
         .groupBy("bucket").applyInArrow(_add_up, "block bigint, bucket int, size int, known binary, others binary")
         .groupBy("block").agg(F.collect_list(F.struct("bucket", "size", "known", "others")).alias("answers"))
     )
-    return blocks.join(answers, "block", "left").select("ids", "texts", "answers").mapInArrow(_scores(total, order), SCORES)
+    return blocks.join(answers.hint("shuffle_hash"), "block", "left").select("ids", "texts", "answers").mapInArrow(_scores(total, order), SCORES)
