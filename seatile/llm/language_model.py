@@ -8,8 +8,9 @@ count, so copied boilerplate scores high and private noise scores low.
 Counts are a join in packed form. Documents are held in blocks; a block sends each of its distinct n-grams
 once, to the partition that their hash belongs to. There the blocks' counts are added up, and what other
 blocks counted goes back to the blocks that asked. So a word that stands in every document moves once per
-block and no table of counts is ever held in one place. N-grams travel as 48 bits of their hash: of the
-million or two that meet in one partition, about one in a hundred million shares its count with another.
+block and no table of counts is ever held in one place. N-grams travel as their partition and 40
+more bits of their hash: of the million or so that meet there, about one in a million shares its count with
+another.
 
 Odd rows: null and blank texts have no words and a null score. Repeated rows are scored each, and count as
 other documents for each other. Columns other than the id and the text are ignored.
@@ -31,9 +32,10 @@ from seatile.session import shared_folder
 
 DISCOUNT = 0.4
 # Text per block; counts that one partition adds up at a time.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 5_000_000
 BUCKET_KEYS = 1_500_000
-_KEY_BYTES = 6
+# Bits of an n-gram's hash that tell it from others in its bucket.
+KEY_BITS = 40
 
 SCORES = "doc_id bigint, n_words bigint, log_probability double, unseen_pairs bigint, score double"
 
@@ -78,6 +80,27 @@ def _bucket_ends(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1))
 
 
+def _packed_keys(keys: np.ndarray, buckets: int) -> bytes:
+    """The sorted keys of one bucket as steps from each to the next, in as few bytes as the greatest needs.
+
+    The first byte tells how many; the first step is the lowest key itself. Keys are cut to ``KEY_BITS``
+    beyond those that all keys of the bucket share.
+    """
+    shared = buckets.bit_length() - 1
+    cut = (keys << np.uint64(shared)) >> np.uint64(64 - KEY_BITS)
+    # The range of a bucket may pass a power of two once, where the cut keys start again from 0.
+    steps = np.diff(cut, prepend=np.uint64(0)) & np.uint64((1 << KEY_BITS) - 1)
+    width = max(1, (int(steps.max()).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    width = packed[0]
+    steps = np.zeros(((len(packed) - 1) // width, 8), np.uint8)
+    steps[:, :width] = np.frombuffer(packed, np.uint8, len(steps) * width, offset=1).reshape(-1, width)
+    return np.cumsum(steps.view(np.uint64).ravel()) & np.uint64((1 << KEY_BITS) - 1)
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Counts as one byte each, followed by eight bytes for every count that needs more."""
     return np.minimum(numbers, 255).astype(np.uint8).tobytes() + numbers[numbers >= 255].astype("<i8").tobytes()
@@ -95,12 +118,11 @@ def _requests(buckets: int, order: int):
             for block, texts in zip(batch.column("block"), batch.column("texts")):
                 keys, counts = np.unique(np.concatenate(_grams(texts.values, order)[1]), return_counts=True)
                 ends = _bucket_ends(keys, buckets)
-                short = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES])
                 spans = [(b, ends[b], ends[b + 1]) for b in range(buckets) if ends[b] < ends[b + 1]]
                 yield pa.record_batch({
                     "bucket": pa.array([b for b, _, _ in spans], pa.int32()),
                     "block": pa.array([block.as_py()] * len(spans), pa.int64()),
-                    "keys": pa.array([short[i:j].tobytes() for _, i, j in spans], pa.binary()),
+                    "keys": pa.array([_packed_keys(keys[i:j], buckets) for _, i, j in spans], pa.binary()),
                     "counts": pa.array([_packed(counts[i:j]) for _, i, j in spans], pa.binary()),
                 })
 
@@ -109,11 +131,9 @@ def _requests(buckets: int, order: int):
 
 def _add_up(table: pa.Table) -> pa.Table:
     """What other blocks counted, per block that asked: a bit for each key they have, and these keys' counts."""
-    packed = table.column("keys").to_pylist()
-    sizes = [len(keys) // _KEY_BYTES for keys in packed]
-    keys = np.zeros((sum(sizes), 8), np.uint8)
-    keys[:, :_KEY_BYTES] = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, _KEY_BYTES)
-    _, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    keys = [_unpacked_keys(packed) for packed in table.column("keys").to_pylist()]
+    sizes = [len(part) for part in keys]
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([_unpacked(c, n) for c, n in zip(table.column("counts").to_pylist(), sizes)])
     others = np.bincount(place, counts)[place].astype(np.int64) - counts
     ends = np.cumsum([0, *sizes])
