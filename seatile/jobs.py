@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatile.operators import audit, cleaning, climatology, cube, extract, grid, nearest, products, regions, temporal
-from seatile.plans import conditions, monthly, product, requests
+from seatile.plans import conditions, corrections, monthly, product, requests
 from seatile.plans.ordering import global_rank
 from seatile.plans.tile_tables import HaulWorkspace, assigned_table, build_tile_tables as _build_tile_tables, tile_days_table
 from seatile.session import shared_folder, stage_tables
@@ -181,6 +181,12 @@ def assignment_accuracy_audit(spark: SparkSession, tables_dir: str) -> DataFrame
     return audit.accuracy_summary(fast, exhaustive, ws.grid)
 
 
+def hauls_needing_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean hauls on land or off the grid that have no correction yet, to fill the table of corrections."""
+    ws = _ws(spark, tables_dir)
+    return corrections.hauls_needing_correction(ws, ws.tables.haul_fixes)
+
+
 # --- tile-days --------------------------------------------------------------------------------
 
 def tile_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,6 +314,15 @@ def haul_surface_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conditions.haul_surface_conditions(ws, ws.tables.ocean_cube, ws.tables.ocean_surface)
 
 
+def haul_environment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per clean haul with the water around it, or why there is none; with ``out_dir``, also written there."""
+    def make() -> DataFrame:
+        ws = _ws(spark, tables_dir)
+        return conditions.haul_environment(ws, ws.tables.ocean_cube, ws.tables.ocean_surface)
+
+    return _written(spark, out_dir, make)
+
+
 def surface_at_tile_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
     return conditions.surface_at_tile_days(ws, ws.tables.ocean_surface)
@@ -328,6 +343,12 @@ def pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.pending_requests(ws, ws.tables.region_boxes, ws.tables.extract_log)
 
 
+def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending requests of neighbouring tiles joined into one fetch each."""
+    ws = _ws(spark, tables_dir)
+    return requests.fetch_plan(ws, ws.tables.region_boxes, ws.tables.extract_log)
+
+
 def extract_top_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = _ws(spark, tables_dir)
     return requests.extract_top_up(ws, ws.tables.region_boxes, ws.tables.ocean_cube, ws.tables.extract_log)
@@ -459,6 +480,19 @@ def tile_day_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climatology.tile_climatology(ws.grid, ws.tables.ocean_cube, ws.tables.ocean_history)
 
 
+def regional_ocean_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly surface temperature and salinity of each region, and how far they lie from earlier years."""
+    ws = _ws(spark, tables_dir)
+    t = ws.tables
+    return climatology.regional_index(ws.grid, t.ocean_cube, t.ocean_history, t.region_boxes)
+
+
+def mixed_layer_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep the well-mixed surface layer reaches at every sea tile and time."""
+    ws = _ws(spark, tables_dir)
+    return climatology.mixed_layer(ws.grid, ws.tables.ocean_cube)
+
+
 def haul_condition_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each haul's temperature and salinity lie from what is usual for its tile, month and level."""
     return climatology.anomalies(haul_conditions(spark, tables_dir), tile_day_climatology(spark, tables_dir))

@@ -33,8 +33,7 @@ SELECT j, i, coalesce(mask IS NOT NULL AND NOT isnan(mask) AND mask = (SELECT se
 FROM grid_cells
 """
 
-TILE_RECTANGLES = f"""
-WITH {TILES_CTE},
+EDGE_CTES = """
 lon_axis AS (SELECT DISTINCT i AS idx, lon AS v FROM grid_cells),
 lat_axis AS (SELECT DISTINCT j AS idx, lat AS v FROM grid_cells),
 lon_edges AS (
@@ -48,7 +47,10 @@ lat_edges AS (
         coalesce((lag(v) OVER w + v) / 2, v - (lead(v) OVER w - v) / 2) AS lo,
         coalesce((v + lead(v) OVER w) / 2, v + (v - lag(v) OVER w) / 2) AS hi
     FROM lat_axis WINDOW w AS (ORDER BY idx)
-)
+)"""
+
+TILE_RECTANGLES = f"""
+WITH {TILES_CTE}, {EDGE_CTES}
 SELECT t.tile_id, least(x.lo, x.hi) AS west, greatest(x.lo, x.hi) AS east,
        least(y.lo, y.hi) AS south, greatest(y.lo, y.hi) AS north
 FROM tiles t JOIN lon_edges x ON x.idx = t.i JOIN lat_edges y ON y.idx = t.j

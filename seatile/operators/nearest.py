@@ -115,7 +115,7 @@ def approx_median(df: DataFrame, col: str, rank_error: float = 0.001) -> DataFra
 # Snapping to the nearest cell
 # ---------------------------------------------------------------------------------------------
 
-class _AxisBins:
+class AxisBins:
     """Bins over one axis: ``bin -> [ (value, idx), ... ]`` candidates, plus the bin arithmetic."""
 
     def __init__(self, ax: DataFrame):
@@ -164,7 +164,7 @@ class _AxisBins:
         return F.least(F.greatest(raw, F.lit(0)), F.lit(self.n_bins - 1)).cast("int")
 
 
-def _snap(points: DataFrame, bins: _AxisBins, value, scale, out_idx: str, out_value: str) -> DataFrame:
+def _snap(points: DataFrame, bins: AxisBins, value, scale, out_idx: str, out_value: str) -> DataFrame:
     """Add the axis index nearest to ``value`` (lower index on a tie) and the axis value there."""
     key = f"_bin_{out_idx}"
     table = broadcast_if_small(
@@ -208,9 +208,9 @@ def _bucket(v, side: float):
     return F.floor(F.least(F.greatest(v / F.lit(side), F.lit(-1e15)), F.lit(1e15))).cast("long")
 
 
-def _snapped(points: DataFrame, grid: TileGrid, lon: Column, lat: Column, scale: Column) -> tuple[DataFrame, _AxisBins, _AxisBins]:
+def _snapped(points: DataFrame, grid: TileGrid, lon: Column, lat: Column, scale: Column) -> tuple[DataFrame, AxisBins, AxisBins]:
     """Points with the nearest cell and its ``tile_id``, NULL where that cell isn't sea."""
-    lon_bins, lat_bins = _AxisBins(grid.lon_axis), _AxisBins(grid.lat_axis)
+    lon_bins, lat_bins = AxisBins(grid.lon_axis), AxisBins(grid.lat_axis)
     snapped = _snap(points, lon_bins, lon, scale, "tile_i", "tile_lon_center")
     snapped = _snap(snapped, lat_bins, lat, F.lit(1.0), "tile_j", "tile_lat_center")
     return grid.with_tile_id(snapped, "tile_j", "tile_i"), lon_bins, lat_bins

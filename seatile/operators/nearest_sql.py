@@ -5,7 +5,7 @@ snapping and coastal search, so the two can be compared on small tables.
 """
 
 from seatile.operators.cleaning_sql import ANNOTATED_CTES
-from seatile.operators.grid_sql import TILES_CTE
+from seatile.operators.grid_sql import EDGE_CTES, TILES_CTE
 from seatile.operators.regions_sql import USABLE_BOXES_CTE, bands_cte
 
 # Clean points, tiles, lat0 (exact median of point latitudes), and every point's nearest tile.
@@ -157,3 +157,20 @@ best AS (
 )
 SELECT box_id, haul_id, band, lat0, b.tile_id AS tile_id, round(sqrt(b.d2), 9) AS dist FROM best
 """
+
+UNCORRECTED_HAULS_OFF_SEA = f"""
+WITH {NEAREST_CTES}, {EDGE_CTES},
+held AS (
+    SELECT a.haul_id, count(c.j) AS n_cells, count(t.tile_id) AS n_sea
+    FROM assigned a
+    LEFT JOIN lon_edges x ON a.lon BETWEEN least(x.lo, x.hi) AND greatest(x.lo, x.hi)
+    LEFT JOIN lat_edges y ON a.lat BETWEEN least(y.lo, y.hi) AND greatest(y.lo, y.hi)
+    LEFT JOIN grid_cells c ON c.j = y.idx AND c.i = x.idx
+    LEFT JOIN tiles t ON t.j = c.j AND t.i = c.i
+    WHERE a.haul_id NOT IN (SELECT haul_id FROM haul_fixes)
+    GROUP BY a.haul_id
+)
+SELECT a.haul_id, p.vessel_code, a.lon, a.lat, CASE WHEN n_cells = 0 THEN 'off_grid' ELSE 'not_sea' END AS kind,
+       a.tile_id, sqrt(a.d2) AS dist
+FROM held h JOIN assigned a USING (haul_id) JOIN points p USING (haul_id) WHERE n_sea = 0
+"""

@@ -157,3 +157,45 @@ SELECT tile_id, day, 'empty', n_files, bytes FROM stored SEMI JOIN logged USING
 UNION ALL
 SELECT tile_id, day, 'unlogged', n_files, bytes FROM stored ANTI JOIN logged USING (tile_id, day) WHERE bytes > 0
 """
+
+HAUL_ENVIRONMENT = f"""
+WITH {NEAREST_CTES},
+hauls AS (SELECT a.*, p.vessel_code FROM assigned a JOIN points p USING (haul_id)),
+water AS (
+    SELECT DISTINCT CAST(time AS DATE) AS day, j, i, time, depth AS level, depth_idx,
+           CASE WHEN NOT isnan(thetao) THEN thetao END AS thetao, CASE WHEN NOT isnan(so) THEN so END AS so
+    FROM ocean_cube
+),
+reached AS (
+    SELECT h.haul_id, w.*,
+        row_number() OVER (PARTITION BY h.haul_id ORDER BY level, time, depth_idx) AS from_top,
+        row_number() OVER (PARTITION BY h.haul_id ORDER BY level DESC, time, depth_idx) AS from_gear
+    FROM hauls h JOIN water w ON w.day = h.day AND w.j = h.j AND w.i = h.i
+    WHERE w.level BETWEEN 0.6 AND h.depth AND w.thetao IS NOT NULL AND w.so IS NOT NULL
+),
+heights AS (
+    SELECT CAST(time AS DATE) AS day, j, i, zos FROM ocean_surface
+    QUALIFY row_number() OVER (PARTITION BY CAST(time AS DATE), j, i ORDER BY time) = 1
+)
+SELECT h.haul_id, h.vessel_code, h.day, h.lon, h.lat, h.depth, h.tile_id, s.zos,
+       t.level AS top_depth, t.thetao AS top_thetao, t.so AS top_so,
+       g.level AS gear_depth, g.thetao AS gear_thetao, g.so AS gear_so,
+       CASE WHEN h.day IS NULL THEN 'bad_day'
+            WHEN NOT EXISTS (SELECT 1 FROM water w WHERE w.day = h.day AND w.j = h.j AND w.i = h.i) THEN 'no_ocean_day'
+            WHEN t.level IS NULL THEN 'no_level' ELSE 'ok' END AS status
+FROM hauls h LEFT JOIN heights s ON s.day = h.day AND s.j = h.j AND s.i = h.i
+LEFT JOIN reached t ON t.haul_id = h.haul_id AND t.from_top = 1
+LEFT JOIN reached g ON g.haul_id = h.haul_id AND g.from_gear = 1
+"""
+
+JOINED_FETCHES = f"""
+WITH {REQUEST_CTES},
+placed AS (
+    SELECT p.*, t.j, t.i - row_number() OVER (PARTITION BY p.day, t.j ORDER BY t.i) AS run
+    FROM pending p JOIN tiles t USING (tile_id)
+)
+SELECT day, min(tile_id) AS first_tile_id, max(tile_id) AS last_tile_id, count(*) AS n_requests,
+       min(min_lon) AS min_lon, max(max_lon) AS max_lon, min(min_lat) AS min_lat, max(max_lat) AS max_lat,
+       min(z_min) AS z_min, max(z_max) AS z_max
+FROM placed GROUP BY day, j, run
+"""

@@ -4,11 +4,14 @@
 skips those the extraction log marks as done, and returns the cube rows for the rest.
 ``run_extract_product`` writes them (appending, partitioned by ``bbox_id`` and ordered by tile and
 time) and then appends one log row per completed request, matched or empty. A stop between the two
-writes only means the unlogged requests are redone on restart; stored output is never deleted.
+writes only means the unlogged requests are redone on restart: every write is a run with an id of its own, and
+readers take only the runs that the log names. Nothing stored is compared or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,8 +19,11 @@ from pyspark.errors import AnalysisException
 
 from seatile.operators import extract, regions
 from seatile.plans.tile_tables import HaulWorkspace
+from seatile.session import materialize, stage_tables
 from seatile.sources.csvfiles import files_by_header, list_files
 
+# Names the write that a stored row and a log row belong to.
+RUN = "run_id"
 LOG_SCHEMA = "tile_id BIGINT, day DATE, z_max DOUBLE, n_rows BIGINT, status STRING, finished_at TIMESTAMP"
 
 
@@ -68,11 +74,26 @@ def extract_product(ws: HaulWorkspace, cube: DataFrame, log: DataFrame, n_bands:
     return rows.select("bbox_id", "tile_id", "time", "depth", "lon", "lat", "thetao", "so").distinct()
 
 
-def not_yet_stored(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` has no row in the Parquet dataset under ``folder``, if there is one."""
-    types = {f.name: f.dataType.simpleString() for f in rows.schema}
-    stored = read_if_exists(rows.sparkSession, folder, ", ".join(f"{c} {types[c]}" for c in key))
-    return rows if stored is None else rows.join(stored.select(*key), key, "left_anti").select(*rows.columns)
+def append_run(rows: DataFrame, folder: str, by: tuple[str, ...]) -> str:
+    """Append ``rows`` under ``folder`` as a run of their own and return its id; readers ignore it until it is logged."""
+    run = uuid.uuid4().hex
+    rows.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(RUN, *by).parquet(folder)
+    return run
+
+
+def log_run(requests: DataFrame, run: str, log_dir: str) -> None:
+    """Log the requests that ``run`` completed. They go into one file, so the run becomes visible as a whole."""
+    done = requests.select(
+        "tile_id", "day", "z_max", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.lit("ok").alias("status"), F.current_timestamp().alias("finished_at"), F.lit(run).alias(RUN),
+    )
+    done.coalesce(1).write.mode("append").parquet(log_dir)
+
+
+def stored_product(spark: SparkSession, product_dir: str, log_dir: str) -> DataFrame:
+    """The rows of all logged runs. What an interrupted run left behind is skipped, not compared."""
+    runs = [r[0] for r in spark.read.parquet(log_dir).select(RUN).distinct().collect()]
+    return spark.read.parquet(product_dir).filter(F.col(RUN).isin(runs)).drop(RUN)
 
 
 def run_extract_product(
@@ -81,38 +102,34 @@ def run_extract_product(
     """Extract pending requests, append rows under ``product_dir`` and log them under ``log_dir``.
 
     The log read is the given ``log`` plus everything already appended under ``log_dir``, so a rerun
-    adds nothing. Rows that an interrupted run stored without logging them are not stored again. Returns
-    the number of rows written.
+    adds nothing. Of requests that this store holds less deep, only the deeper levels are added. Read the
+    result with ``stored_product``. Returns the number of rows written.
     """
     spark = cube.sparkSession
     own_log = read_if_exists(spark, log_dir, LOG_SCHEMA)
     full_log = log.select(*[c.split()[0] for c in LOG_SCHEMA.split(", ")])
     if own_log is not None:
         full_log = full_log.unionByName(own_log)
-    pending = pending_band_requests(ws, full_log, n_bands).cache()
-    rows = extract.extract_for_requests(
-        pending, cube, ws.grid.lon_spacing(), carry=("bbox_id", "tile_id", "day")
-    ).select("bbox_id", "tile_id", "day", "time", "depth", "lon", "lat", "thetao", "so").distinct().cache()
-    new = not_yet_stored(rows, product_dir, ["bbox_id", "tile_id", "time", "depth", "lon", "lat"]).cache()
-    n = new.count()
-    (
-        new.repartition("bbox_id", "tile_id")
-        .sortWithinPartitions("bbox_id", "tile_id", "time", "depth", "lon", "lat")
-        .drop("day")
-        .write.mode("append")
-        .partitionBy("bbox_id")
-        .parquet(product_dir)
-    )
-    counts = rows.groupBy("tile_id", "day").agg(F.count(F.lit(1)).alias("n_rows"))
-    log_rows = pending.join(counts, ["tile_id", "day"], "left").select(
-        "tile_id", "day", "z_max", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.lit("ok").alias("status"), F.current_timestamp().alias("finished_at"),
-    )
-    log_rows.write.mode("append").parquet(log_dir)
-    new.unpersist()
-    rows.unpersist()
-    pending.unpersist()
-    return n
+    # What the workspace keeps for later jobs is computed before the block, which deletes its own stages.
+    pending = pending_band_requests(ws, full_log, n_bands).drop("stored_z_max")
+    with stage_tables(spark):
+        pending = materialize(pending)
+        rows = extract.extract_for_requests(
+            pending, cube, ws.grid.lon_spacing(), carry=("bbox_id", "tile_id", "day")
+        ).select("bbox_id", "tile_id", "day", "time", "depth", "lon", "lat", "thetao", "so").distinct()
+        if own_log is not None:
+            rows = rows.join(extract.stored_requests(own_log), ["tile_id", "day"], "left").filter(
+                F.col("stored_z_max").isNull() | (F.col("depth") > F.col("stored_z_max"))
+            ).drop("stored_z_max")
+        rows = materialize(rows)
+        run = append_run(
+            rows.repartition("bbox_id", "tile_id")
+            .sortWithinPartitions("bbox_id", "tile_id", "time", "depth", "lon", "lat").drop("day"),
+            product_dir, ("bbox_id",),
+        )
+        counts = rows.groupBy("tile_id", "day").agg(F.count("*").alias("n_rows"))
+        log_run(pending.join(counts, ["tile_id", "day"], "left"), run, log_dir)
+        return rows.count()
 
 
 def tile_series(rows: DataFrame) -> DataFrame:

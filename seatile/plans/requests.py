@@ -7,12 +7,13 @@ tile (bounded by the grid) and joined to the tile-days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatile.operators import extract, regions
-from seatile.plans.product import not_yet_stored
+from seatile.plans.product import append_run, log_run
 from seatile.plans.tile_tables import HaulWorkspace
+from seatile.session import broadcast_if_small, materialize, stage_tables
 
 REQUEST_COLUMNS = (
     "tile_id", "day", "box_id", "tile_id_padded", "lon", "lat", "z_min", "z_max",
@@ -56,6 +57,23 @@ def pending_requests(ws: HaulWorkspace, boxes: DataFrame, log: DataFrame) -> Dat
     )
 
 
+def fetch_plan(ws: HaulWorkspace, boxes: DataFrame, log: DataFrame) -> DataFrame:
+    """Pending requests of one day joined into one fetch where their tiles lie side by side in a grid row.
+
+    A run of tiles ends at the first cell without a pending request, so nothing is fetched that nobody asked
+    for. No ordering spans more than one grid row of one day.
+    """
+    pending = extract.pending_requests(tile_day_requests(ws, boxes), log)
+    cells = ws.tile_days.select("tile_id", F.col("tile_j").alias("j"), F.col("tile_i").alias("i")).distinct()
+    in_row = Window.partitionBy("day", "j").orderBy("i")
+    runs = pending.join(broadcast_if_small(cells), "tile_id").withColumn("run", F.col("i") - F.row_number().over(in_row))
+    return runs.groupBy("day", "j", "run").agg(
+        F.min("tile_id").alias("first_tile_id"), F.max("tile_id").alias("last_tile_id"), F.count("*").alias("n_requests"),
+        F.min("min_lon").alias("min_lon"), F.max("max_lon").alias("max_lon"), F.min("min_lat").alias("min_lat"),
+        F.max("max_lat").alias("max_lat"), F.min("z_min").alias("z_min"), F.max("z_max").alias("z_max"),
+    ).drop("j", "run")
+
+
 def extract_top_up(ws: HaulWorkspace, boxes: DataFrame, cube: DataFrame, log: DataFrame) -> DataFrame:
     """Cube rows below what is stored for requests stored too shallow (depth in (stored, z_max])."""
     reqs = tile_day_requests(ws, boxes)
@@ -70,27 +88,21 @@ def run_top_up(ws: HaulWorkspace, boxes: DataFrame, cube: DataFrame, log: DataFr
                product_dir: str, log_dir: str) -> int:
     """Append top-up rows to the stored product and log the new depth reached per request.
 
-    Nothing stored is rewritten: rows are appended, and the log gains one row per topped-up request, with
-    the rows it now has in all. Rows that an interrupted run stored without logging are not stored again.
-    Returns the number of rows appended.
+    Nothing stored is rewritten: rows are appended as a run, and the log gains one row per topped-up
+    request, with the rows it now has in all. Rows that an interrupted run stored without logging stay
+    invisible to ``product.stored_product``. Returns the number of rows appended.
     """
-    reqs = tile_day_requests(ws, boxes)
-    shallow = extract.pending_requests(reqs, log).filter(F.col("stored_z_max").isNotNull())
-    rows = extract_top_up(ws, boxes, cube, log).cache()
-    new = not_yet_stored(rows, product_dir, ["day", "tile_id", "time", "depth", "lon", "lat"]).cache()
-    n = new.count()
-    new.write.mode("append").partitionBy("day").parquet(product_dir)
-    counts = rows.groupBy("tile_id", "day").agg(F.count(F.lit(1)).alias("n_rows"))
-    before = log.filter(F.col("status") == "ok").groupBy("tile_id", "day").agg(F.max("n_rows").alias("n_before"))
-    in_all = F.coalesce("n_before", F.lit(0)) + F.coalesce("n_rows", F.lit(0))
-    log_rows = shallow.join(counts, ["tile_id", "day"], "left").join(before, ["tile_id", "day"], "left").select(
-        "tile_id", "day", "z_max", in_all.cast("bigint").alias("n_rows"),
-        F.lit("ok").alias("status"), F.current_timestamp().alias("finished_at"),
-    )
-    log_rows.write.mode("append").parquet(log_dir)
-    new.unpersist()
-    rows.unpersist()
-    return n
+    shallow = extract.pending_requests(tile_day_requests(ws, boxes), log).filter(F.col("stored_z_max").isNotNull())
+    rows = extract_top_up(ws, boxes, cube, log)
+    with stage_tables(ws.spark):
+        shallow, rows = materialize(shallow), materialize(rows)
+        run = append_run(rows, product_dir, ("day",))
+        counts = rows.groupBy("tile_id", "day").agg(F.count("*").alias("n_added"))
+        before = log.filter(F.col("status") == "ok").groupBy("tile_id", "day").agg(F.max("n_rows").alias("n_before"))
+        in_all = F.coalesce("n_before", F.lit(0)) + F.coalesce("n_added", F.lit(0))
+        topped_up = shallow.join(counts, ["tile_id", "day"], "left").join(before, ["tile_id", "day"], "left")
+        log_run(topped_up.withColumn("n_rows", in_all), run, log_dir)
+        return rows.count()
 
 
 def coverage_diff(ws: HaulWorkspace, boxes: DataFrame, log: DataFrame) -> DataFrame:

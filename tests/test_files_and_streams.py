@@ -108,3 +108,20 @@ def test_stream_over_several_micro_batches_reuses_its_grid(spark, small_tables,
     expected = tile_days_table(HaulWorkspace(Tables(spark, small_tables)))
     assert sorted(job.latest().collect()) == sorted(expected.collect())
     assert spark.read.parquet(job.result_path).select("batch_id").distinct().count() >= 3
+
+
+def test_stream_that_starts_with_bad_lines_keeps_running(spark, small_tables, tmp_path):
+    lines = read_table(spark, small_tables, "haul_records")
+    source, job = tmp_path / "lines", IncrementalTileDays(spark, small_tables, str(tmp_path / "state"))
+    stream = spark.readStream.schema(haul_line_schema()).option("recursiveFileLookup", "true")
+    # Made-up first delivery: no line has a day.
+    lines.limit(20).withColumn("dia", F.lit("unknown")).write.parquet(str(source / "part1"))
+    job.start(stream.parquet(str(source))).awaitTermination()
+    assert job.latest().count() == 0
+    lines.filter("row_no > 100").write.parquet(str(source / "part2"))
+    job.start(stream.parquet(str(source))).awaitTermination()
+    assert job.latest().count() > 0
+    assert sorted(job.latest().collect()) == sorted(job.rebuild().collect())
+    # Hauls well inside a sea tile keep it, so later batches don't search for them again.
+    points = job.points(up_to_batch=10)
+    assert 0 < points.filter("tile_id IS NULL").count() < points.count()

@@ -85,6 +85,11 @@ CHECKED = {
     "tile_day_climatology": (jobs.tile_day_climatology, climatology_sql.TILE_CLIMATE),
     "haul_condition_anomalies": (jobs.haul_condition_anomalies, climatology_sql.HAUL_ANOMALIES),
     "store_log_audit": (jobs.store_log_audit, extraction_sql.STORE_LOG_DIFFERENCES),
+    "hauls_needing_correction": (jobs.hauls_needing_correction, nearest_sql.UNCORRECTED_HAULS_OFF_SEA),
+    "haul_environment": (jobs.haul_environment, extraction_sql.HAUL_ENVIRONMENT),
+    "fetch_plan": (jobs.fetch_plan, extraction_sql.JOINED_FETCHES),
+    "regional_ocean_index": (jobs.regional_ocean_index, climatology_sql.REGIONAL_INDEX),
+    "mixed_layer_depth": (jobs.mixed_layer_depth, climatology_sql.MIXED_LAYERS),
     "grid_mismatches": (jobs.grid_mismatches, cube_sql.FILES_OFF_GRID),
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from seatile.operators import cube as cube_ops
 from seatile.plans import conditions, monthly, product, requests
 from seatile.plans.tile_tables import HaulWorkspace, build_tile_tables
+from seatile.session import checkpoint_dir, materialize, stage_tables
 from seatile.sources.daycube import DAY, on_days, read_day_cube, write_day_cube
 from seatile.sources.tables import Tables
 
@@ -41,15 +43,47 @@ def test_top_up_appends_only_deeper_levels(spark, ws, tmp_path):
         assert spark.read.parquet(out).count() == expected
 
 
-def test_extraction_after_a_lost_log_stores_nothing_twice(spark, ws, tmp_path):
+def test_rows_of_a_run_without_a_log_are_not_read(spark, ws, tmp_path):
     t, out = ws.tables, str(tmp_path / "product")
     first = product.run_extract_product(ws, t.ocean_cube, t.extract_log, out, str(tmp_path / "lost"))
     log = str(tmp_path / "log")
+    assert product.run_extract_product(ws, t.ocean_cube, t.extract_log, out, log) == first
+    stored = product.stored_product(spark, out, log)
+    assert stored.count() == stored.distinct().count() == first
     assert product.run_extract_product(ws, t.ocean_cube, t.extract_log, out, log) == 0
-    assert spark.read.parquet(out).count() == first
+    assert product.stored_product(spark, out, log).count() == first
     assert spark.read.parquet(log).agg(F.sum("n_rows")).first()[0] >= first
 
 
+def test_deeper_requests_add_only_deeper_levels(spark, ws, tmp_path):
+    t, out, log = ws.tables, str(tmp_path / "product"), str(tmp_path / "log")
+    nothing = t.extract_log.limit(0)
+    days = ws.tile_days
+    ws.__dict__["tile_days"] = days.withColumn("deepest_depth", F.lit(20.0))
+    shallow = product.run_extract_product(ws, t.ocean_cube, nothing, out, log)
+    ws.__dict__["tile_days"] = days.withColumn("deepest_depth", F.lit(200.0))
+    deeper = product.run_extract_product(ws, t.ocean_cube, nothing, out, log)
+    stored = product.stored_product(spark, out, log)
+    assert shallow and deeper and stored.distinct().count() == stored.count() == shallow + deeper
+    assert stored.count() == product.extract_product(ws, t.ocean_cube, nothing).count()
+
+
+def test_stage_tables_belong_to_the_block_that_wrote_them(spark):
+    folder = checkpoint_dir(spark)
+    if not folder:
+        pytest.skip("spark.checkpoint.dir is not set")
+    folder = Path(folder.removeprefix("file:"))
+    before = set(folder.glob("stage-*"))
+    kept = materialize(spark.range(3))
+    with stage_tables(spark):
+        materialize(spark.range(4))
+        with stage_tables(spark):
+            assert materialize(spark.range(5)).count() == 5
+            assert len(set(folder.glob("stage-*")) - before) == 3
+        assert len(set(folder.glob("stage-*")) - before) == 2
+    assert len(set(folder.glob("stage-*")) - before) == 1 and kept.count() == 3
+
+
 def test_topped_up_requests_do_not_come_back(spark, ws, tmp_path):
     t, log = ws.tables, str(tmp_path / "log")
     requests.run_top_up(ws, t.region_boxes, t.ocean_cube, t.extract_log, str(tmp_path / "product"), log)
