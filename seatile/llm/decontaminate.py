@@ -1,8 +1,8 @@
 """Finding passages of test sets in training documents with suffix arrays.
 
 Each task sorts the word suffixes of its own documents (a shard) and binary-searches every suffix of
-the test items in them, which gives each suffix's longest verbatim match and all places where a window
-of it occurs. Documents stay in their partitions: nothing is shuffled, and a copied passage costs the
+the test items in them, which gives all places where a window of it occurs. Windows that follow each other
+in both texts are one verbatim match, so its whole length and place are known. Documents stay in their partitions: nothing is shuffled, and a copied passage costs the
 same however many documents hold it.
 
 A word is a run of ASCII letters and digits and non-ASCII characters, A-Z lower-cased. A window is
@@ -30,12 +30,10 @@ from seatile.llm.words import ALPHANUMERIC, hashed_words
 SHARD_WORDS = 1_000_000
 # Bytes of item text that one broadcast block may hold. Larger test sets take several blocks.
 BLOCK_BYTES = 32_000_000
-# Matches are measured up to this many words.
-LONGEST_MATCH = 1_000
 
 REPORT = (
     "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean, "
-    "longest_match bigint"
+    "longest_match bigint, match_start bigint, match_item string"
 )
 
 
@@ -80,14 +78,13 @@ class ItemSuffixes:
         whole = np.concatenate([*(np.full(len(x), len(x)) for x in length), np.zeros(0, np.int64)]).astype(np.int64)
         size = np.minimum(window, whole)
         self.window = np.where(left >= size, size, 0)
-        self.left = np.minimum(left, max(LONGEST_MATCH, window))
+        self.left = np.minimum(left, window)
         self.depth = int(self.left.max(initial=0))
 
-    def search(self, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Longest match of every suffix in ``shard``, and its window's places.
+    def search(self, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every place in ``shard`` where a window starts, and the suffix whose window it is.
 
-        Returns the match lengths, a place of each longest match, and, per suffix, the range of the
-        returned suffix array that starts with the suffix's window. Hash 0 in ``shard`` ends a document.
+        Hash 0 in ``shard`` ends a document.
         """
         names, ranks = np.unique(shard, return_inverse=True)
         ranks = ranks.astype(np.int64) + 1
@@ -98,11 +95,9 @@ class ItemSuffixes:
         low, high = np.searchsorted(heads, own, "left"), np.searchsorted(heads, own, "right")
         n = len(shard)
         padded = np.concatenate([ranks, np.zeros(self.depth + 1, np.int64)])
-        matched, place = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
         first, last = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
         active, depth = np.flatnonzero(high > low), 1
         while len(active):
-            matched[active], place[active] = depth, places[low[active]]
             full = active[self.window[active] == depth]
             first[full], last[full] = low[full], high[full]
             active = active[self.left[active] > depth]
@@ -112,7 +107,20 @@ class ItemSuffixes:
             high[active] = _bound(padded, places, depth, want + 1, low[active], hi, n)
             active = active[(high[active] > low[active]) & (want > 0)]
             depth += 1
-        return matched, place, places, first, last
+        found = np.flatnonzero(last > first)
+        many = last[found] - first[found]
+        steps = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        return places[np.repeat(first[found], many) + steps], np.repeat(found, many)
+
+    def matches(self, where: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unbroken matches that the windows at ``where`` make up: start, length in words and item of each."""
+        order = np.lexsort((where, where - suffix))
+        where, suffix = where[order], suffix[order]
+        item = self.item[suffix]
+        broken = (np.diff(where) != 1) | (np.diff(suffix) != 1) | (np.diff(item) != 0)
+        firsts = np.flatnonzero(np.concatenate([[True], broken]))
+        lasts = np.concatenate([firsts[1:], [len(where)]]) - 1
+        return where[firsts], where[lasts] + self.window[suffix[lasts]] - where[firsts], item[firsts]
 
 
 def _bound(ranks, places, depth, want, low, high, n):
@@ -139,32 +147,35 @@ def _scan(texts: pa.Array, blocks: list) -> Iterator[dict]:
         spread[np.arange(len(part.hashes)) + owner] = part.hashes
         text_of = np.repeat(np.arange(n_texts), counts + 1)
         cover = np.zeros(len(spread) + 1, np.int64)
-        longest = np.zeros(n_texts, np.int64)
+        longest: dict[int, tuple] = {}
         items: dict[int, set] = {}
         for block in blocks:
             tests: ItemSuffixes = block.value
             if not len(tests.words):
                 continue
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
             for start in range(0, len(spread), SHARD_WORDS):
                 # Shards overlap by the longest suffix, so no match is cut; a place counts in one shard.
                 shard = spread[start : start + SHARD_WORDS + tests.depth]
-                matched, place, places, first, last = tests.search(shard)
-                hit = np.flatnonzero(matched)
-                np.maximum.at(longest, text_of[start + place[hit]], matched[hit])
-                found = np.flatnonzero(last > first)
-                if not len(found):
-                    continue
-                many = last[found] - first[found]
-                suffix = np.repeat(found, many)
-                steps = np.arange(len(suffix)) - np.repeat(np.cumsum(many) - many, many)
-                where = places[np.repeat(first[found], many) + steps]
+                where, suffix = tests.search(shard)
                 suffix, where = suffix[where < SHARD_WORDS], where[where < SHARD_WORDS] + start
-                np.add.at(cover, where, 1)
-                np.add.at(cover, where + tests.window[suffix], -1)
-                pairs = np.unique(text_of[where] * len(tests.item_ids) + tests.item[suffix])
-                for pair in pairs.tolist():
-                    text, item = divmod(pair, len(tests.item_ids))
-                    items.setdefault(text, set()).add(tests.item_ids[item])
+                found.append((where, suffix))
+            where, suffix = (np.concatenate(parts) for parts in zip(*found))
+            if not len(where):
+                continue
+            np.add.at(cover, where, 1)
+            np.add.at(cover, where + tests.window[suffix], -1)
+            pairs = np.unique(text_of[where] * len(tests.item_ids) + tests.item[suffix])
+            for pair in pairs.tolist():
+                text, item = divmod(pair, len(tests.item_ids))
+                items.setdefault(text, set()).add(tests.item_ids[item])
+            begin, length, item = tests.matches(where, suffix)
+            # One match per text, the longest; of equally long ones the first.
+            order = np.lexsort((begin, -length, text_of[begin]))
+            texts_hit, best = np.unique(text_of[begin[order]], return_index=True)
+            for text, k in zip(texts_hit.tolist(), order[best].tolist()):
+                if length[k] > longest.get(text, (0,))[0]:
+                    longest[text] = (int(length[k]), int(begin[k] - part.bounds[text] - text), tests.item_ids[item[k]])
         covered = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])
         ends = part.bounds + np.arange(n_texts + 1)
         hits = covered[ends[1:]] - covered[ends[:-1]]
@@ -173,7 +184,7 @@ def _scan(texts: pa.Array, blocks: list) -> Iterator[dict]:
                 "n_words": int(counts[i]),
                 "n_hit": int(hits[i]),
                 "items": sorted(str(x) for x in items.get(i, ()) if x is not None),
-                "longest_match": int(longest[i]),
+                "longest": longest.get(i, (0, None, None)),
             }
 
 
@@ -195,7 +206,11 @@ def contamination_report(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_share: float = 0.05,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
 ) -> DataFrame:
-    """Per document: words, words inside test windows, items with occurring windows, longest match."""
+    """Per document: words, words inside test windows, items with occurring windows, and the longest match.
+
+    ``longest_match`` counts the words of the longest passage shared with an item, 0 where no window occurs;
+    ``match_start`` is the number of words before it in the document.
+    """
     blocks = _broadcast_items(benchmark, window, item_col, "text")
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +224,9 @@ def contamination_report(
                 "n_items": pa.array([len(r["items"]) for r in rows], pa.int64()),
                 "items_sha256": pa.array([hashlib.sha256(",".join(r["items"]).encode()).hexdigest() for r in rows]),
                 "contaminated": pa.array([is_contaminated(h, w, min_share) for h, w in zip(hits, words)], pa.bool_()),
-                "longest_match": pa.array([r["longest_match"] for r in rows], pa.int64()),
+                "longest_match": pa.array([r["longest"][0] for r in rows], pa.int64()),
+                "match_start": pa.array([r["longest"][1] for r in rows], pa.int64()),
+                "match_item": pa.array([None if r["longest"][2] is None else str(r["longest"][2]) for r in rows], pa.string()),
             })
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(report, REPORT)

@@ -37,12 +37,15 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.05
 BOX_PAGES = 1_000
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S
+    # Quotes enclose a value only where they follow its equals sign; elsewhere they are plain characters.
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S
 )
+_OPEN_TAG = re.compile("<[!?/a-zA-Z]")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PART = re.compile(r"[a-z]+")
-# Names that say what an article is about or has, not what it is.
-_ABOUT = re.compile(r"(?<!\S)(?:category|tag|topic|section|has|no|with)[-_]\S*")
+# Names that say what an element has beside it or lacks, and what an article is about, not what it is.
+_HAS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
+_ABOUT = re.compile(r"(?<!\S)(?:category|tag|topic|section)[-_]\S*")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template xmp".split())
@@ -77,7 +80,7 @@ def _is_furniture(tag: str, attributes: str, article: int) -> bool:
         return True
     if "=" not in attributes or tag in ("html", "body", "main"):
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
+    names = _HAS.sub("", " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower())
     if tag == "article":
         return not NAMES.isdisjoint(_PART.findall(_ABOUT.sub("", names)))
     parts = _PART.findall(names)
@@ -122,7 +125,11 @@ def read_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
         return None
 
     html, at = html or "", 0
-    while found := _TAG.search(html, at):
+    # Behind the last bracket no tag ends, so none is looked for there.
+    end_of_tags = html.rfind(">") + 1
+    if html.find("<!--", end_of_tags) < 0 and (cut := _OPEN_TAG.search(html, end_of_tags)):
+        html = html[: cut.start()]
+    while at < end_of_tags and (found := _TAG.search(html, at)):
         if found.start() > at:
             text.append(html[at : found.start()])
         at = found.end()

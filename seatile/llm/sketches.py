@@ -11,7 +11,8 @@ texts, whose cells are rows, so a long text is never held in one place. All step
 expressions.
 
 Odd rows: null and empty texts have no paragraphs; two such texts have likeness 1. A paragraph that
-occurs several times in a text counts once. Ids should be unique; rows whose id is null are not compared.
+occurs several times in a text counts once. Of rows that share an id one is compared, and rows whose id is null
+are not.
 """
 
 from __future__ import annotations
@@ -107,7 +108,9 @@ def changed_paragraphs(pairs: DataFrame, room: int = ROOM) -> DataFrame:
     done = peeled.where("complete")
     while not (stuck := peeled.where("not complete").select("id")).isEmpty():
         room *= 16
-        peeled = materialize(_sketched(pairs.join(stuck, "id", "left_semi"), room))
+        # A repeated id would add up in every cell for ever, so only one row of it is tried again.
+        again = pairs.join(stuck, "id", "left_semi").dropDuplicates(["id"])
+        peeled = materialize(_sketched(again, room))
         done = done.unionByName(peeled.where("complete"))
     return done.drop("complete")
 

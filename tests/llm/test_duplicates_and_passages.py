@@ -125,6 +125,17 @@ def test_passages_are_found_wherever_they_stand(spark, documents, texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if not r.contaminated}
 
 
+def test_long_copies_are_measured_and_placed_in_every_document(spark):
+    passage = " ".join(f"w{k * k % 9973}" for k in range(3_000))
+    docs = spark.createDataFrame(
+        [(1, "x y " + passage), (2, passage + " z"), (3, "a b c " + " ".join(passage.split()[100:150]) + " d " + " ".join(passage.split()[:20])), (4, "clean")],
+        "doc_id bigint, text string",
+    )
+    items = spark.createDataFrame([("long", passage), ("other", "some other words")], "item_id string, text string")
+    found = {r.doc_id: (r.longest_match, r.match_start, r.match_item) for r in contamination_report(docs, items).collect()}
+    assert found == {1: (3_000, 2, "long"), 2: (3_000, 0, "long"), 3: (50, 3, "long"), 4: (0, None, None)}
+
+
 def test_nothing_to_look_for(documents, no_documents, spark):
     items, _ = passages(spark)
     assert contamination_report(no_documents, items).count() == 0

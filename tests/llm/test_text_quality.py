@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -185,3 +186,33 @@ def test_copies_of_a_page_are_no_template(spark):
 
 def test_unclosed_elements_end_with_the_next_one():
     assert [b[0] for b in read_blocks("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table></i></div>e")] == ["a", "b", "c", "d", "e"]
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div class='content has-sidebar'><p>Story</p></div><div class=sidebar>Links</div>", "Story"),
+        ("<article><div class='no-comments'><p>Story</p></div><div class='comments'>Nice</div></article>", "Story"),
+        ("<p title=it's>One</p><p>Two</p><p title=that's>Three</p>", "One Two Three"),
+        ("<p class=a\">One</p><p>Two</p>", "One Two"),
+        ("<p title='a > b' lang=\"en\">One</p><p>a < b</p>", "One a < b"),
+        ("<p>One</p><p>Two</p><a href='x", "One Two"),
+        ("<p>One</p><!-- left open <p>Two</p>", "One"),
+    ],
+)
+def test_names_and_quotes_in_tags_lose_no_text(html, text):
+    assert " ".join(words for words, *_ in read_blocks(html)) == text
+
+
+def test_unclosed_tags_are_read_in_one_pass():
+    start = time.process_time()
+    assert [b[0] for b in read_blocks("<p>One</p>" + "<a " * 200_000)] == ["One"]
+    assert time.process_time() - start < 2
+
+
+def test_a_repeated_id_is_compared_once(spark):
+    rows = [(7, "a\nb", "a\nc"), (7, "a\nb", "a\nc"), (8, "x", "x"), (8, "x", "x")]
+    pairs = spark.createDataFrame(rows, "id bigint, a string, b string").select(
+        "id", paragraph_digests(F.col("a")).alias("old"), paragraph_digests(F.col("b")).alias("new")
+    )
+    assert {(r.id, len(r.removed), len(r.added)) for r in changed_paragraphs(pairs).collect()} == {(7, 1, 1)}
