@@ -234,9 +234,12 @@ def _unsettled(members: DataFrame, component: DataFrame) -> DataFrame:
     return materialize(named.join(several.where("lo < hi").select("bucket"), "bucket", "left_semi"))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own in every row, written so that it stays the same."""
-    return materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own in every row, written so that it stays the same, and its column."""
+    name, taken = "row_number", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
 def _grouped_rows(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -280,9 +283,9 @@ def _grouped_rows(texts: DataFrame, shingle_words: int, threshold: float) -> Dat
     )
 
 
-def _texts(numbered: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _texts(numbered: DataFrame, row_col: str, id_col: str, text_col: str) -> DataFrame:
     return numbered.select(
-        F.col("__row").alias("id"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id")
+        F.col(row_col).alias("id"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id")
     )
 
 
@@ -290,7 +293,7 @@ def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Per document: size of its shingle set, smallest document id it is linked to, and whether it is the one to keep."""
-    texts = _texts(_numbered(docs.select(id_col, text_col)), id_col, text_col)
+    texts = _texts(*_numbered(docs.select(id_col, text_col)), id_col, text_col)
     return _grouped_rows(texts, shingle_words, threshold).drop("id")
 
 
@@ -298,7 +301,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with all its columns."""
-    numbered = _numbered(docs)
-    groups = _grouped_rows(_texts(numbered, id_col, text_col), shingle_words, threshold)
-    dropped = groups.where(~F.col("kept")).select(F.col("id").alias("__row"))
-    return numbered.join(dropped, "__row", "left_anti").select(*docs.columns)
+    numbered, row = _numbered(docs)
+    groups = _grouped_rows(_texts(numbered, row, id_col, text_col), shingle_words, threshold)
+    dropped = groups.where(~F.col("kept")).select(F.col("id").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)

@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted finite-state pattern grammar.
 
 Words are read as symbols (insult, threat, target, negation, reported speech, end of clause, other) and
-run through five small transducers at once. Each follows one pattern and says how much an abusive word
+run through four small transducers at once. Each follows one pattern and says how much an abusive word
 counts in its present state: more when it is aimed at someone or announced as a threat, less when it is
 negated or reported. A clause scores the sum of its weighted abusive words, so a listed word means
 nothing outside the clause it stands in.
@@ -179,11 +179,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
     return w
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000, lexicon_size: int = 2_000) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic) and the texts of those documents.
 
     At most ``max_rows`` documents of either class are used, drawn by a hash of their id. Two thirds give
-    the lexicon, the rest the final logistic step, so words that only fit the sample don't count there.
+    the lexicon, the rest the final logistic step, so words that only fit the sample don't count there. The
+    lexicon holds the ``lexicon_size`` patterns that tell the classes apart best.
     """
     order = F.xxhash64(F.col("doc_id"))
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null").distinct()
@@ -212,7 +213,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 4_000) -> T
     chosen = (
         patterns.where("toxic > 0").select("pattern", weight.alias("weight"), gain.alias("gain"))
         .where("gain > least(20.0, 4.0 * %d) and weight > 2.5" % n_toxic)
-        .orderBy(F.desc("gain"), "pattern").limit(2_000)
+        .orderBy(F.desc("gain"), "pattern").limit(lexicon_size)
     )
     model = ToxicityModel({r.pattern: r.weight for r in chosen.collect() if r.pattern not in _SYMBOL})
 
