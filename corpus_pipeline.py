@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept and returns documents with the same columns;
 the last returns the packed pieces. ``run`` writes every stage's result to shared storage before the next
 one starts, so a lost executor costs no earlier stage.
+
+Documents with null or empty texts pass every stage and end as a single end-of-text id. A repeated row counts as a
+near duplicate of itself, so one stays. Further columns are carried along until the texts are packed. Without labels,
+test items or documents the stages keep everything, or nothing to keep.
 """
 
 from __future__ import annotations
