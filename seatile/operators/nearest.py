@@ -42,6 +42,8 @@ SORTED_VALUES = 10_000
 HISTOGRAM_BINS = 4096
 # Growth of the bucket side between rounds of the coastal search.
 LEVEL_GROWTH = 4.0
+# Tiles that the broadcast buckets of one round may list.
+COAST_ROWS = 200_000
 # Resolution margin against rounding in bucket arithmetic.
 SAFE_FRACTION = 0.999
 
@@ -307,7 +309,9 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, lon: Column, lat: Colu
     coast = keep(
         coastal_tiles(grid).select("tile_id", "j", "i", F.col("tile_lon").alias("lon"), F.col("tile_lat").alias("lat"))
     )
-    extent = coast.agg(F.greatest(F.max("lon") - F.min("lon"), F.max("lat") - F.min("lat"))).first()[0]
+    n_coast, extent = coast.agg(
+        F.count("*"), F.greatest(F.max("lon") - F.min("lon"), F.max("lat") - F.min("lat"))
+    ).first()
     best = F.array_min(
         F.transform(
             F.col("cands"),
@@ -322,16 +326,19 @@ def _coastal_search(remaining: DataFrame, grid: TileGrid, lon: Column, lat: Colu
     parts = []
     while side <= 4 * extent:
         occupied = todo.select(_bucket(lon, side).alias("bx"), _bucket(lat, side).alias("by")).distinct()
-        buckets = keep(
+        buckets = (
             coast.select(F.struct("tile_id", "j", "i", "lon", "lat").alias("t"), F.explode(steps).alias("dx"))
             .select("t", "dx", F.explode(steps).alias("dy"))
             .select((_bucket(F.col("t.lon"), side) + F.col("dx")).alias("bx"), (_bucket(F.col("t.lat"), side) + F.col("dy")).alias("by"), "t")
             .join(occupied, ["bx", "by"], "left_semi")
             .groupBy("bx", "by").agg(F.collect_list("t").alias("cands"))
         )
-        listed = buckets.agg(F.sum(F.size("cands"))).first()[0] or 0
+        listed = 9 * n_coast
+        if listed > COAST_ROWS:  # a long coast, of which the points may need little
+            buckets = keep(buckets)
+            listed = buckets.agg(F.sum(F.size("cands"))).first()[0] or 0
         joined = todo.withColumn("bx", _bucket(lon, side)).withColumn("by", _bucket(lat, side)).join(
-            broadcast_if_small(buckets, max_rows=200_000, rows=listed), ["bx", "by"], "left"
+            broadcast_if_small(buckets, max_rows=COAST_ROWS, rows=listed), ["bx", "by"], "left"
         )
         # Each round is computed once: the finished points and the rest both read the written result.
         near = F.sqrt("best.d2") < F.col("_scale") * F.lit(SAFE_FRACTION * side)
