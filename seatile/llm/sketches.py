@@ -1,32 +1,34 @@
 """Fingerprints of documents that tell which paragraphs changed: invertible Bloom lookup sketches.
 
-A text is cut into paragraphs: its lines, long ones in pieces of 96 characters. Each paragraph's digest is added to three
-cells of a sketch, and a cell keeps a count, a sum of digests and a sum of their checks. Subtracting the
-sketches of two versions cancels what they share. What is left is peeled: a cell that holds a single
-digest gives it away. When the digests found don't account for everything in the sketch, a larger one is
-tried.
+A text is cut into paragraphs: its lines, long ones in pieces of 96 characters. Each paragraph's 40-bit digest is added
+to one cell in each third of a sketch; a cell keeps the sum of its digests. Subtracting the sketches of two versions
+cancels what they share. What is left is peeled: a cell that holds a single digest gives it away, and taking that
+digest out of its other cells frees more. That a digest hashes to the very cell it was found in is the cell's check.
 
-The fingerprint is a sketch of fixed size over the whole text. Comparisons use sketches sized by the two
-texts, whose cells are rows, so a long text is never held in one place. All steps are DataFrame
-expressions.
+A fingerprint is a sketch without its empty cells, written as text, so it grows with its document. All steps are
+column expressions on one row.
 
 Odd rows: null and empty texts have no paragraphs; two such texts have likeness 1. A paragraph that
-occurs several times in a text counts once. Of rows that share an id one is compared, and rows whose id is null
-are not.
+occurs several times in a text counts once. Rows don't affect each other, so repeated rows and ids do no harm.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from seatile.session import materialize
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 PARAGRAPH = r"[^\n]{1,96}\n*|\n+"
-FINGERPRINT_CELLS = 24
-# Cells that each digest has in a third of a sketch. At 32, one digest in 40,000 shares all its cells.
-ROOM = 32
+# Cells in a third of a fingerprint. Peeling works up to about twice as many changed paragraphs.
+CELLS = 1 << 20
+# Sizes tried in turn to find changed paragraphs: most versions differ in few.
+SIZES = (1 << 12, CELLS)
+# The more changes a sketch holds, the more rounds peeling takes; once all is found, rounds cost nothing.
+PEELING_ROUNDS = 12
+# An entry of a sketch is one number: the cell above these bits, the sum of digests, cut to them, below.
 _DIGEST_BITS = 40
+_DIGEST = (1 << _DIGEST_BITS) - 1
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -35,89 +37,146 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda p: F.shiftrightunsigned(F.xxhash64(p), 64 - _DIGEST_BITS)))
 
 
-def fingerprint(digests: Column, cells: int = FINGERPRINT_CELLS) -> Column:
-    """The sketch of ``digests`` as text: per cell the count and the sum of digests, in hexadecimal."""
-    third = cells // 3
+def fingerprint(text: Column, cells: int = CELLS) -> Column:
+    """The sketch of ``text`` as JSON: how many paragraphs it has, then a number for each cell in use."""
+
+    def written(digests: Column) -> Column:
+        return F.to_json(F.concat(F.array(F.size(digests).cast("long")), _sketch(digests, cells)))
 
-    def held(k: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(third - 1)), lambda cell: _sum_where(digests, k, cell, third))
+    return _let(paragraph_digests(text), written)
 
-    return F.concat_ws("", F.concat(held(0), held(1), held(2)))
 
+def likeness(one: Column, other: Column, cells: int = CELLS) -> Column:
+    """Share of paragraphs that two texts have in common (0 to 1), from their fingerprints alone.
 
-def _sum_where(digests: Column, k: int, cell: Column, third: int) -> Column:
-    mine = F.filter(digests, lambda d: _cell(d, k, third) == cell)
-    total = F.aggregate(mine, F.lit(0).cast("long"), lambda s, d: s + d)
-    return F.concat(F.lower(F.hex(F.size(mine))), F.lit("."), F.lower(F.hex(total)), F.lit(";"))
+    Should peeling get stuck, what is left counts by its cells.
+    """
+
+    def share(both: Column) -> Column:
+        n = both[0][0] + both[1][0]
+        one, other = (F.slice(both[k], 2, F.size(both[k])) for k in (0, 1))
 
+        def alike(peeled: Column) -> Column:
+            changes = F.size(peeled["found"]) + F.ceil(F.size(peeled["cells"]) / 3)
+            return F.greatest(F.lit(0.0), (n - changes) / (n + changes))
 
-def _cell(digest: Column, k: int, third: int) -> Column:
-    """The digest's cell in the k-th third of a sketch."""
-    return F.shiftright(digest, 12 * k).bitwiseAND(F.lit(4095)) % third
+        return F.when(n == 0, F.lit(1.0)).otherwise(_let(_peeled(_difference(one, other), cells), alike))
 
+    return F.when(one == other, F.lit(1.0)).otherwise(
+        _let(F.array(*(F.from_json(x, "array<bigint>") for x in (one, other))), share)
+    )
 
-def _sketched(pairs: DataFrame, room: int) -> DataFrame:
-    """Subtract the sketches of each pair and peel: (id, removed, added, complete).
 
-    A third of a sketch has ``room`` cells for each digest of the pair. Empty cells take no space, since
-    only cells with something in them become rows.
+def changed_paragraphs(old: Column, new: Column, sizes: tuple[int, ...] = SIZES) -> Column:
+    """Digests of paragraphs in only one of two texts: a struct of the arrays ``removed`` and ``added``.
+
+    Where a sketch can't be peeled to the end, the next larger of ``sizes`` is tried. NULL if all are too small.
     """
-    third = F.greatest(F.lit(1), F.size("old") + F.size("new")) * room
 
-    def signed(side: str, n: int):
-        return F.transform(side, lambda d: F.struct(d.alias("d"), F.lit(n).cast("long").alias("n")))
+    def attempt(cells: int) -> Column:
+        def sides(both: Column) -> Column:
+            found = both["peeled"]["found"]
+            removed = F.filter(found, lambda d: d > 0)
+            added = F.transform(F.filter(found, lambda d: d < 0), lambda d: -d)
+            # In small sketches a sum may look like a digest by chance, but then the totals differ.
+            in_first = F.filter(both["sketch"], lambda x: _cell(x) < cells)
+            complete = (F.size(both["peeled"]["cells"]) == 0) & (_total(found) == _total(in_first))
+            return F.when(complete, F.struct(removed.alias("removed"), added.alias("added")))
 
-    # Dealt by id before the digests are spread over cells, so that no later step moves them.
-    digests = pairs.repartition("id").select(
-        "id", third.alias("third"), F.inline(F.concat(signed("old", 1), signed("new", -1)))
-    )
-    check = F.hash("d").cast("long")
-    spread = digests.select("id", "d", "n", check.alias("c"), "third", F.explode(F.array(*map(F.lit, range(3)))).alias("k"))
-    cells = (
-        spread.groupBy("id", "k", F.pmod(F.xxhash64("d", "k"), "third").alias("cell"))
-        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("d")).alias("d"), F.sum(F.col("n") * F.col("c")).alias("c"))
-        .where("n <> 0 or d <> 0 or c <> 0")
-    )
-    # A cell that holds one digest gives it away; it may be alone in several cells.
-    alone = (F.abs("n") == 1) & (F.hash(F.col("n") * F.col("d")).cast("long") == F.col("n") * F.col("c"))
-    in_first = F.col("k") == 0
-    found = cells.groupBy(
-        "id", F.when(alone, F.col("n") * F.col("d")).alias("digest"), F.when(alone, F.col("n")).alias("sign")
-    ).agg(*(F.sum(F.when(in_first, F.col(x)).otherwise(0)).alias(x) for x in ("n", "d", "c")))
-    # Every digest is in one cell of the first third: taken away from there, nothing may be left.
-    left = [
-        F.sum(F.col("n") - F.coalesce("sign", F.lit(0))) == 0,
-        F.sum(F.col("d") - F.coalesce(F.col("sign") * F.col("digest"), F.lit(0))) == 0,
-        F.sum(F.col("c") - F.coalesce(F.col("sign") * F.hash("digest"), F.lit(0))) == 0,
-    ]
-    return found.groupBy("id").agg(
-        F.collect_list(F.when(F.col("sign") == 1, F.col("digest"))).alias("removed"),
-        F.collect_list(F.when(F.col("sign") == -1, F.col("digest"))).alias("added"),
-        (left[0] & left[1] & left[2]).alias("complete"),
-    )
+        one, other = (_sketch(paragraph_digests(text), cells) for text in (old, new))
+        return _let(
+            _let(_difference(one, other), lambda d: F.struct(d.alias("sketch"), _peeled(d, cells).alias("peeled"))), sides
+        )
 
+    return F.coalesce(*map(attempt, sizes))
 
-def changed_paragraphs(pairs: DataFrame, room: int = ROOM) -> DataFrame:
-    """Digests in only one of two versions: rows (id, removed, added) for pairs that differ.
 
-    ``pairs`` has an id and the digest arrays ``old`` and ``new``. Pairs whose sketch could not be peeled
-    to the end are sketched again with more room, until none is left.
-    """
-    pairs = pairs.select("id", "old", "new").where("id is not null")
-    peeled = materialize(_sketched(pairs, room))
-    done = peeled.where("complete")
-    while not (stuck := peeled.where("not complete").select("id")).isEmpty():
-        room *= 16
-        # A repeated id would add up in every cell for ever, so only one row of it is tried again.
-        again = pairs.join(stuck, "id", "left_semi").dropDuplicates(["id"])
-        peeled = materialize(_sketched(again, room))
-        done = done.unionByName(peeled.where("complete"))
-    return done.drop("complete")
-
-
-def likeness(pairs: DataFrame) -> DataFrame:
-    """Share of paragraphs that two versions have in common (0 to 1), from their sketches: (id, likeness)."""
-    changed = changed_paragraphs(pairs).select("id", (F.size("removed") + F.size("added")).alias("changed"))
-    n, changes = F.size("old") + F.size("new"), F.coalesce("changed", F.lit(0))
-    alike = F.when(n == 0, F.lit(1.0)).otherwise((n - changes) / (n + changes))
-    return pairs.join(changed, "id", "left").select("id", alike.alias("likeness"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _cell(entry: Column) -> Column:
+    return F.shiftright(entry, _DIGEST_BITS)
+
+
+def _sum(entry: Column) -> Column:
+    return entry.bitwiseAND(F.lit(_DIGEST))
+
+
+def _total(entries: Column) -> Column:
+    return F.aggregate(entries, F.lit(0).cast("long"), lambda total, x: _sum(total + x))
+
+
+def _entry(cell: Column, total: Column) -> Column:
+    return F.shiftleft(cell, _DIGEST_BITS) + _sum(total)
+
+
+def _place(digest: Column, third: Column, cells: int) -> Column:
+    """The digest's cell in one third of a sketch."""
+    return F.pmod(F.xxhash64(digest, third), F.lit(cells).cast("long")) + third * cells
+
+
+def _entries(signed: Column, cells: int) -> Column:
+    """What digests add to a sketch, or take from it where they are negative."""
+    thirds = [F.lit(k).cast("long") for k in range(3)]
+    return F.flatten(F.transform(signed, lambda d: F.array(*(_entry(_place(F.abs(d), k, cells), d) for k in thirds))))
+
+
+def _sketch(digests: Column, cells: int) -> Column:
+    return _added_up(_entries(digests, cells))
+
+
+def _added_up(entries: Column) -> Column:
+    """One entry for each cell, in order, without cells that come to nothing."""
+
+    def by_cell(e: Column) -> Column:
+        starts = F.filter(F.transform(e, lambda x, k: F.when((k == 0) | (_cell(x) != _cell(F.get(e, k - 1))), k)), F.isnotnull)
+
+        def totals(first: Column) -> Column:
+            def total(start: Column, k: Column) -> Column:
+                run = F.slice(e, start + 1, F.coalesce(F.get(first, k + 1), F.size(e)) - start)
+                return _entry(_cell(e[start]), _total(run))
+
+            return F.transform(first, total)
+
+        # Mostly no two entries share a cell.
+        cells_in_use = F.size(F.array_distinct(F.transform(e, _cell)))
+        return F.when(cells_in_use == F.size(e), e).otherwise(_let(starts, totals))
+
+    return F.filter(_let(F.array_sort(entries), by_cell), lambda x: _sum(x) != 0)
+
+
+def _difference(one: Column, other: Column) -> Column:
+    """The first sketch less the second; cells that are equal in both cancel at once."""
+    taken = F.transform(F.array_except(other, one), lambda x: _entry(_cell(x), -_sum(x)))
+    return _added_up(F.concat(F.array_except(one, other), taken))
+
+
+def _peeled(sketch: Column, cells: int) -> Column:
+    """Struct of the digests ``found`` in a sketch, negative if taken from it, and the ``cells`` left unresolved."""
+
+    def single(entry: Column) -> Column:
+        """The digest that is alone in a cell, else NULL."""
+        cell, added, taken = _cell(entry), _sum(entry), _sum(-_sum(entry))
+        third = F.floor(cell / cells)
+        return F.when(_place(added, third, cells) == cell, added).when(_place(taken, third, cells) == cell, -taken)
+
+    def again(state: Column, _: Column) -> Column:
+        def resolved(singles: Column) -> Column:
+            new = F.array_distinct(F.filter(singles, F.isnotnull))
+            rest = F.filter(state["cells"], lambda x, k: F.isnull(F.get(singles, k)))
+            return _let(F.struct(new.alias("new"), rest.alias("rest")), without)
+
+        def without(now: Column) -> Column:
+            def less(held: Column) -> Column:
+                shared = F.filter(_entries(F.transform(now["new"], lambda d: -d), cells), lambda x: F.array_contains(held, _cell(x)))
+                return _added_up(F.concat(now["rest"], shared))
+
+            left = F.when(F.size(now["rest"]) == 0, now["rest"]).otherwise(_let(F.transform(now["rest"], _cell), less))
+            return F.struct(left.alias("cells"), F.concat(state["found"], now["new"]).alias("found"))
+
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(_let(F.transform(state["cells"], single), resolved))
+
+    start = F.struct(sketch.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)), start, again)

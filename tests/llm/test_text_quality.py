@@ -104,23 +104,35 @@ def test_language_scores_equal_counts_over_all_documents(documents, texts, no_do
     assert backoff_scores(no_documents, order).count() == 0
 
 
+def paragraphs_of(text):
+    return set(re.findall(r"[^\n]{1,96}\n*|\n+", text or ""))
+
+
 def test_sketches_tell_what_changed(spark):
     old = "\n".join(f"line {k} of the first text" for k in range(50))
+    long = "\n".join(f"{k * k} sheep" for k in range(9_000))
     rows = [
         (1, old, old), (2, old, old.replace("line 7 ", "row 7 ")), (3, old, "something else"), (4, None, ""), (5, "", "new"),
-        (6, "same\n" * 2_000, "same\n" * 9),
+        (6, "same\n" * 2_000, "same\n" * 9), (7, long, long[:40_000] + old), (7, long, long[:40_000] + old), (None, "a", "b"),
     ]
-    digested = spark.createDataFrame(rows, "id bigint, a string, b string").select(
-        "id", paragraph_digests(F.col("a")).alias("old"), paragraph_digests(F.col("b")).alias("new")
-    )
-    alike = {r.id: r.likeness for r in likeness(digested).collect()}
-    assert alike == {1: 1.0, 2: 49 / 51, 3: 0.0, 4: 1.0, 5: 0.0, 6: 1.0}
-    # With hardly any room the first sketches get stuck and larger ones take over.
-    for room in (1, 32):
-        for r in changed_paragraphs(digested, room).join(digested, "id").collect():
-            assert (set(r.removed), set(r.added)) == (set(r.old) - set(r.new), set(r.new) - set(r.old))
-    prints = {r.id: (r.x, r.y) for r in digested.select("id", fingerprint(F.col("old")).alias("x"), fingerprint(F.col("new")).alias("y")).collect()}
-    assert prints[1][0] == prints[1][1] == prints[2][0] != prints[2][1]
+    texts = spark.createDataFrame(rows, "id bigint, a string, b string")
+    prints = texts.select("*", fingerprint(F.col("a")).alias("x"), fingerprint(F.col("b")).alias("y"))
+    digests = [paragraph_digests(F.col(c)).alias(f"{c}_digests") for c in "ab"]
+    # The smallest sketches get stuck wherever much has changed, so larger ones take over.
+    found = prints.select(
+        "*", *digests, likeness(F.col("x"), F.col("y")).alias("alike"),
+        changed_paragraphs(F.col("a"), F.col("b"), (4, 64, 1 << 20)).alias("changed"),
+        changed_paragraphs(F.col("a"), F.col("b"), (4,)).alias("stuck"),
+    ).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        one, other = paragraphs_of(r.a), paragraphs_of(r.b)
+        assert math.isclose(r.alike, len(one & other) / len(one | other) if one | other else 1.0)
+        assert set(r.changed.removed) == set(r.a_digests) - set(r.b_digests)
+        assert set(r.changed.added) == set(r.b_digests) - set(r.a_digests)
+        assert (r.x == r.y) == (one == other)
+    stuck = {r.id for r in found if r.stuck is None}
+    assert {3, 7} <= stuck and not stuck & {1, 4, 6}
 
 
 PAGE = (
