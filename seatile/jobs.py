@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatile.operators import audit, cleaning, climatology, cube, extract, grid, nearest, products, regions, temporal
+from seatile.operators import audit, cleaning, climatology, cube, extract, footprint, grid, nearest, products, regions, temporal
 from seatile.plans import conditions, corrections, monthly, product, requests
 from seatile.plans.ordering import global_rank
 from seatile.plans.tile_tables import HaulWorkspace, assigned_table, build_tile_tables as _build_tile_tables, tile_days_table
@@ -209,6 +209,20 @@ def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return global_rank(td, ["tile_id", "time"]).select("rank", "tile_id", "time", "deepest_depth")
 
 
+# --- fishing pressure -------------------------------------------------------------------------
+
+def fishing_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres towed, tows and vessels per grid cell and month."""
+    ws = _ws(spark, tables_dir)
+    return footprint.fishing_footprint(footprint.tows(ws.annotated, ws.tables.haul_fixes), ws.grid)
+
+
+def tow_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clean hauls have a usable tow, and how many do not for each reason."""
+    ws = _ws(spark, tables_dir)
+    return footprint.tow_report(footprint.tows(ws.annotated, ws.tables.haul_fixes))
+
+
 # --- regions ---------------------------------------------------------------------------------
 
 def bbox_extent(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,6 +158,7 @@ def annotate_first_lines(records: DataFrame, fixes: DataFrame) -> DataFrame:
         "idlance",
         *(["vessel_code"] if "vessel_code" in joined.columns else []),
         "n_lines",
+        "lon_inicio", "lat_inicio", "lon_final", "lat_final",
         lon.alias("lon"),
         F.col("lat"),
         F.col("lon").alias("lon_decoded"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from seatile import jobs
-from seatile.operators import cleaning_sql, climatology_sql, cube_sql, grid_sql, nearest_sql, products_sql, regions_sql, temporal_sql
+from seatile.operators import cleaning_sql, climatology_sql, cube_sql, footprint_sql, grid_sql, nearest_sql, products_sql, regions_sql, temporal_sql
 from seatile.plans import extraction_sql, monthly_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -90,6 +90,8 @@ CHECKED = {
     "fetch_plan": (jobs.fetch_plan, extraction_sql.JOINED_FETCHES),
     "regional_ocean_index": (jobs.regional_ocean_index, climatology_sql.REGIONAL_INDEX),
     "mixed_layer_depth": (jobs.mixed_layer_depth, climatology_sql.MIXED_LAYERS),
+    "fishing_footprint": (jobs.fishing_footprint, footprint_sql.FISHING_FOOTPRINT),
+    "tow_report": (jobs.tow_report, footprint_sql.TOW_STATES),
     "grid_mismatches": (jobs.grid_mismatches, cube_sql.FILES_OFF_GRID),
 }
 
