@@ -6,7 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from seatile.functions.metric import rounded
 from seatile.operators import grid as gridops
 from seatile.operators import nearest
 from seatile.operators.grid import GridError, TileGrid
@@ -167,6 +169,23 @@ def test_nearest_tile_by_band_matches_exhaustive_search(spark, seed):
     assert {(r.box_id, r.haul_id): (r.band, r.lat0, r.tile_id) for r in found.collect()} == expected
 
 
+def test_overlapping_boxes_store_no_row_per_box(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(nearest, "keep", lambda df: stored.append(df.count()) or df)
+    grid = make_grid(spark, [float(k) for k in range(6)], [40.0 + k for k in range(6)], {(j, i) for j in range(6) for i in range(4)})
+    points = spark.range(300).selectExpr("id as haul_id", "id % 60 / 10d as lon", "40 + id % 50 / 10d as lat")
+    boxes = spark.range(100).selectExpr("id as box_id", "-1d as min_lon", "39d as min_lat", "7d as max_lon", "46d as max_lat")
+    assert nearest.nearest_tile_by_band(points, grid, boxes).count() == 300 * 100
+    # Of points halfway between two cells, a row per box may be stored.
+    assert sum(stored) < 300 * 100
+
+
+def test_rounding_takes_halves_up_like_round(spark):
+    values = [(0.125,), (0.135,), (2.675,), (1.005,), (0.0,), (123.456,), (7.0049999,)]
+    rows = spark.createDataFrame(values, "v double").select(rounded(F.col("v"), 2).alias("a"), F.round("v", 2).alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+
+
 def test_rows_on_a_global_grid_are_not_shuffled_to_find_their_tile(spark):
     """Nine million made-up cells of a twelfth of a degree, seven of sea and seven of land in turn."""
     n_lon, n_lat = 4320, 2160
