@@ -152,3 +152,12 @@ def test_band_advice_can_use_the_latitude_farthest_from_the_equator(spark):
     boxes = spark.createDataFrame([(0, -30.0, -10.0, 0.1, 2.0)], ADVICE)
     assert regions.band_count_advice(boxes).first().n_bands == 1
     assert regions.band_count_advice(boxes, use_abs_max=True).first().n_bands == 6
+
+
+def test_boxes_are_looked_up_by_one_number(spark):
+    points = spark.createDataFrame([(1, -8.5, 42.0)], "haul_id long, lon double, lat double")
+    boxes = spark.createDataFrame([(7, -9.0, 41.0, -8.0, 44.0)], "box_id long, min_lon double, min_lat double, max_lon double, max_lat double")
+    found = regions.lat_band_assign(points, boxes)
+    assert [tuple(r) for r in found.collect()] == [(7, 1, 1)]
+    # Spark packs two int keys into one long.
+    assert "shiftleft" in found._jdf.queryExecution().executedPlan().toString()
