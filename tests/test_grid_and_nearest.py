@@ -170,8 +170,14 @@ def test_nearest_tile_by_band_matches_exhaustive_search(spark, seed):
 
 
 def test_overlapping_boxes_store_no_row_per_box(spark, monkeypatch):
-    stored = []
-    monkeypatch.setattr(nearest, "keep", lambda df: stored.append(df.count()) or df)
+    stored, keep = [], nearest.keep
+
+    def counted(df):
+        kept = keep(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(nearest, "keep", counted)
     grid = make_grid(spark, [float(k) for k in range(6)], [40.0 + k for k in range(6)], {(j, i) for j in range(6) for i in range(4)})
     points = spark.range(300).selectExpr("id as haul_id", "id % 60 / 10d as lon", "40 + id % 50 / 10d as lat")
     boxes = spark.range(100).selectExpr("id as box_id", "-1d as min_lon", "39d as min_lat", "7d as max_lon", "46d as max_lat")
