@@ -28,7 +28,9 @@ def tile_climatology(grid: TileGrid, *cubes: DataFrame) -> DataFrame:
     """
     days = None
     for cube in cubes:
-        found = grid.with_tile_id(cube, how="inner").distinct().select(
+        # Copies agree in every column, so they are found by the few that are needed.
+        needed = cube.select("time", "depth_idx", "depth", "j", "i", *CUBE_VARIABLES)
+        found = grid.with_tile_id(needed, how="inner").drop("j", "i").distinct().select(
             "tile_id", F.month(utc_date(F.col("time"))).alias("month"), "depth_idx", "depth", F.year(utc_date(F.col("time"))).alias("year"),
             *(_number(v).alias(v) for v in CUBE_VARIABLES),
         )
@@ -46,11 +48,11 @@ def tile_climatology(grid: TileGrid, *cubes: DataFrame) -> DataFrame:
 def anomalies(conditions: DataFrame, climatology: DataFrame) -> DataFrame:
     """Each row of ``conditions`` with its distance from the usual value, plain and in standard deviations.
 
-    A distance is NULL without a value or a mean, a score also where the values never vary.
+    A distance is NULL without a value or a mean, a score also where the values never vary. Other columns are kept.
     """
     usual = climatology.select(*CLIMATE_KEY, *(f"{v}_{s}" for v in CUBE_VARIABLES for s in ("mean", "std")))
     joined = conditions.withColumn("month", F.month(utc_date(F.col("time")))).join(usual, list(CLIMATE_KEY), "left")
-    columns = ["haul_id", "tile_id", "time", "depth_idx", "depth"]
+    columns = [c for c in conditions.columns if c not in CUBE_VARIABLES]
     for v in CUBE_VARIABLES:
         diff = _number(v) - F.col(f"{v}_mean")
         spread = F.when(F.col(f"{v}_std") > 0, F.col(f"{v}_std"))

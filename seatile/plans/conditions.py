@@ -30,18 +30,14 @@ def tile_day_conditions(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
     return rows.select("tile_id", "time", "depth", "lon", "lat", "thetao", "so").distinct()
 
 
-def haul_conditions(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
-    """Per clean haul, the cube levels at its tile's cell on its UTC day within its depth range.
-
-    Tile-day levels are extracted first (one lookup per tile-day, not per haul) and then joined back
-    to the hauls of that tile-day.
-    """
+def tile_day_levels(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
+    """Per tile-day, the cube levels at the tile's cell on that UTC day within the tile's depth range."""
     td = ws.tile_days.filter(F.col("tile_id") >= 0).select(
         "tile_id", F.col("tile_j").alias("j"), F.col("tile_i").alias("i"), utc_date(F.col("time")).alias("day"),
         F.greatest(F.col("deepest_depth"), F.lit(extract.DEPTH_FLOOR)).alias("z_max"),
     )
     wanted = broadcast_if_small(td)
-    levels = (
+    return (
         extract.within_days(cube, td)
         .select(utc_date(F.col("time")).alias("day"), "j", "i", "time", "depth_idx", "depth", "thetao", "so")
         .join(wanted, ["day", "j", "i"])
@@ -49,10 +45,21 @@ def haul_conditions(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
         .select("tile_id", "day", "time", "depth_idx", "depth", "thetao", "so")
         .distinct()
     )
+
+
+def at_hauls(ws: HaulWorkspace, levels: DataFrame) -> DataFrame:
+    """The rows of ``levels`` for each clean haul of their ``tile_id`` and ``day``."""
     hauls = ws.assigned.filter((F.col("tile_id") >= 0) & F.col("day").isNotNull()).select("haul_id", "tile_id", "day")
-    return hauls.join(levels, ["tile_id", "day"]).select(
-        "haul_id", "tile_id", "time", "depth_idx", "depth", "thetao", "so"
-    )
+    return hauls.join(levels, ["tile_id", "day"]).select("haul_id", *(c for c in levels.columns if c != "day"))
+
+
+def haul_conditions(ws: HaulWorkspace, cube: DataFrame) -> DataFrame:
+    """Per clean haul, the cube levels at its tile's cell on its UTC day within its depth range.
+
+    Tile-day levels are extracted first (one lookup per tile-day, not per haul) and then joined back
+    to the hauls of that tile-day.
+    """
+    return at_hauls(ws, tile_day_levels(ws, cube))
 
 
 def haul_surface_conditions(ws: HaulWorkspace, cube: DataFrame, surface: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from seatile import jobs
 from seatile.operators.climatology import anomalies
 from seatile.operators.extract import store_log_audit
 
@@ -32,3 +33,8 @@ def test_distances_without_spread_or_value(spark):
                IF(id = 2, 0D, 4D) AS thetao_std, 35D AS so_mean, CAST(NULL AS DOUBLE) AS so_std FROM range(1, 4)""")
     found = {r.haul_id: (r.thetao_diff, r.thetao_score, r.so_diff, r.so_score) for r in anomalies(rows, usual).collect()}
     assert found == {1: (2, 0.5, 0, None), 2: (2, None, 0, None), 3: (None, None, 0, None), 4: (None,) * 4}
+
+
+def test_usual_values_are_found_without_moving_whole_cube_rows(spark, small_tables):
+    usual = jobs.tile_day_climatology(spark, small_tables)
+    assert "source_file" not in usual._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
