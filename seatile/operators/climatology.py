@@ -26,15 +26,18 @@ def tile_climatology(grid: TileGrid, *cubes: DataFrame) -> DataFrame:
     Rows loaded twice into a cube count once. Missing values are ignored, and levels without any value
     have no row. Every day counts alike, however many a year has.
     """
-    days = None
-    for cube in cubes:
+    rows = None
+    for k, cube in enumerate(cubes):
         # Copies agree in every column, so they are found by the few that are needed.
-        needed = cube.select("time", "depth_idx", "depth", "j", "i", *CUBE_VARIABLES)
-        found = grid.with_tile_id(needed, how="inner").drop("j", "i").distinct().select(
-            "tile_id", F.month(utc_date(F.col("time"))).alias("month"), "depth_idx", "depth", F.year(utc_date(F.col("time"))).alias("year"),
-            *(_number(v).alias(v) for v in CUBE_VARIABLES),
+        found = grid.with_tile_id(cube.select("time", "depth_idx", "depth", "j", "i", *CUBE_VARIABLES), how="inner").select(
+            F.lit(k).alias("cube"), "tile_id", "time", "depth_idx", "depth", *CUBE_VARIABLES
         )
-        days = found if days is None else days.unionByName(found)
+        rows = found if rows is None else rows.unionByName(found)
+    # Most groups have few days, so rows are moved once, for the copies and the figures alike.
+    days = rows.repartition("tile_id", "depth_idx").distinct().select(
+        "tile_id", F.month(utc_date(F.col("time"))).alias("month"), "depth_idx", "depth", F.year(utc_date(F.col("time"))).alias("year"),
+        *(_number(v).alias(v) for v in CUBE_VARIABLES),
+    )
     figures = [
         figure(v).alias(f"{v}_{name}") for v in CUBE_VARIABLES
         for name, figure in (("n", F.count), ("mean", F.avg), ("std", F.stddev_samp))
