@@ -1,21 +1,21 @@
 """Tile-days kept up to date while haul lines arrive as a stream, late lines included.
 
-Two stages:
-
-1. **First line per haul id.** A streaming aggregation keyed by ``idlance`` keeps the line with the
-   lowest ``row_no`` in the state store (``min`` of a struct led by ``row_no``), so a line that
-   arrives late but comes first in file order still wins. Repeats are absorbed by the state; only
-   keys touched by a micro-batch leave it (update mode).
-2. **Tile-days.** Each micro-batch cleans the touched lines only and appends them to a point log, with
-   the sea tile of every point that lies well inside one. The reference latitude (median of all point
-   latitudes) moves as points arrive, but it can't change those tiles. Only points off the sea, or on the
-   border of two cells, are assigned anew, so a small batch costs a search for few points and one pass
-   over the narrow log. The result equals the batch job's over all lines read so far.
+Each micro-batch does three things:
+
+1. **Lines.** Its lines are appended to a line log as they are.
+2. **Points.** The first of its lines per haul id is cleaned and appended to a point log, with the sea tile of
+   every point that lies well inside one. Hauls that earlier batches logged as well are looked up by their id:
+   the line with the lowest ``row_no`` counts, even if it arrives last, and the other one is listed as replaced.
+3. **Tile-days.** They are counted from the points that weren't replaced. The reference latitude (median of all
+   point latitudes) moves as points arrive, but it can't change the tiles logged. Only points off the sea, or on
+   the border of two cells, are assigned anew. The result equals the batch job's over all lines read so far.
+
+All state is in these logs, on storage. None is held in memory between batches, however many hauls there are.
 
 Corrections are taken as they are when a haul's line is cleaned; ``rebuild`` recomputes everything with
 the present ones.
 
-Restarts: the stream's checkpoint records the last committed batch and the state store. A batch
+Restarts: the stream's checkpoint records the last committed batch. A batch
 that is replayed after a failure overwrites its own log and result partitions (dynamic partition
 overwrite), so replays never duplicate rows. Results of batch ``n`` live in ``tile_days/batch_id=n``, and
 ``finished`` lists the batches whose result is whole; ``latest`` reads the newest of them, which is empty as long
@@ -34,7 +34,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from seatile.operators import cleaning, extract, nearest
 from seatile.operators.grid import TileGrid
 from seatile.plans.tile_tables import HaulWorkspace, tile_days_table
-from seatile.session import materialize, stage_tables
+from seatile.session import broadcast_if_small, materialize, stage_tables
 from seatile.sources.tables import REQUIRED, SCHEMAS, Tables, require_columns
 
 LINE_COLUMNS = (
@@ -43,9 +43,11 @@ LINE_COLUMNS = (
 )
 
 POINT_LOG = (
-    "haul_id BIGINT, kept BOOLEAN, lon DOUBLE, lat DOUBLE, depth DOUBLE, day DATE, tile_id BIGINT, tile_j INT, tile_i INT, "
+    "haul_id BIGINT, row_no BIGINT, kept BOOLEAN, lon DOUBLE, lat DOUBLE, depth DOUBLE, day DATE, tile_id BIGINT, "
     "tile_lon_center DOUBLE, tile_lat_center DOUBLE"
 )
+# The hauls whose point in the log of batch ``logged_in`` no longer counts.
+REPLACED = "haul_id BIGINT, logged_in INT"
 TILE_DAYS = "tile_id BIGINT, tile_lon_center DOUBLE, tile_lat_center DOUBLE, time TIMESTAMP, deepest_depth DOUBLE"
 
 
@@ -55,18 +57,13 @@ def haul_line_schema() -> StructType:
 
 
 def change_log_schema() -> StructType:
-    """Schema of the first-line change log: the line fields and the batch that logged them."""
+    """Schema of the line log: the line fields and the batch that logged them."""
     fields = [f for f in haul_line_schema().fields if f.name in LINE_COLUMNS]
     return StructType([*fields, StructField("batch_id", IntegerType())])
 
 
-def first_lines_stream(lines: DataFrame) -> DataFrame:
-    """Streaming first line per ``idlance``: the lowest ``row_no`` seen so far, all line fields."""
-    require_columns(lines.columns, REQUIRED["haul_records"], "haul line stream")
-    present = [c for c in LINE_COLUMNS if c in lines.columns]
-    others = [c for c in present if c not in ("row_no", "idlance")]
-    agg = lines.groupBy("idlance").agg(F.min(F.struct("row_no", *others)).alias("_first"))
-    return agg.select("idlance", *[F.col(f"_first.{c}").alias(c) for c in ("row_no", *others)])
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
 class IncrementalTileDays:
@@ -82,8 +79,9 @@ class IncrementalTileDays:
         self.tables_dir = tables_dir
         base = state_dir.rstrip("/")
         self.checkpoint_path = f"{base}/checkpoint"
-        self.log_path = f"{base}/first_line_changes"
+        self.log_path = f"{base}/lines"
         self.points_path = f"{base}/points"
+        self.replaced_path = f"{base}/replaced"
         self.result_path = f"{base}/tile_days"
         self.finished_path = f"{base}/finished"
         self.sea_value = sea_value
@@ -93,7 +91,7 @@ class IncrementalTileDays:
         log = self.spark.read.schema(change_log_schema()).parquet(self.log_path)
         if up_to_batch is not None:
             log = log.filter(F.col("batch_id") <= F.lit(int(up_to_batch)))
-        return first_lines_stream(log.drop("batch_id"))
+        return cleaning.dedupe_first(log.drop("batch_id")).drop("n_lines")
 
     @cached_property
     def grid(self) -> TileGrid:
@@ -109,11 +107,13 @@ class IncrementalTileDays:
 
     def points(self, up_to_batch: int) -> DataFrame:
         """The clean point of every haul after ``up_to_batch``, with its tile where that is settled."""
-        log = self.spark.read.schema(f"{POINT_LOG}, batch_id INT").parquet(self.points_path)
-        newest = log.filter(F.col("batch_id") <= F.lit(int(up_to_batch))).groupBy("haul_id").agg(
-            F.max_by(F.struct(*log.columns), "batch_id").alias("point")
-        )
-        return newest.select("point.*").filter("kept").drop("kept", "batch_id")
+        def logged(schema: str, path: str) -> DataFrame:
+            return self.spark.read.schema(f"{schema}, batch_id INT").parquet(path).filter(F.col("batch_id") <= int(up_to_batch))
+
+        points = logged(POINT_LOG, self.points_path).filter("kept").drop("kept", "row_no")
+        replaced = broadcast_if_small(logged(REPLACED, self.replaced_path).select(F.col("haul_id").alias("id"), "logged_in"))
+        gone = F.col("haul_id").eqNullSafe(F.col("id")) & (F.col("batch_id") == F.col("logged_in"))
+        return points.join(replaced, gone, "left_anti").drop("batch_id")
 
     def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
         (
@@ -124,13 +124,23 @@ class IncrementalTileDays:
             .parquet(path)
         )
 
-    def _log_points(self, changed: DataFrame, batch_id: int) -> None:
-        """Clean the changed first lines; those that give no point are logged as such."""
+    def _log_points(self, batch_id: int) -> None:
+        """Clean the batch's first line of each haul; those that give no point are logged as such."""
+        lines = self.spark.read.schema(change_log_schema()).parquet(self.log_path).filter(F.col("batch_id") == batch_id)
         fixes = Tables(self.spark, self.tables_dir).haul_fixes
-        cleaned = cleaning.annotate_first_lines(changed, fixes).select(
-            F.col("idlance").alias("haul_id"), (F.col("reason") == "kept").alias("kept"), "date", "lon", "lat", "depth"
+        cleaned = cleaning.annotate_first_lines(lines.drop("batch_id"), fixes).select(
+            F.col("idlance").alias("haul_id"), "row_no", (F.col("reason") == "kept").alias("kept"), "date", "lon", "lat", "depth"
         )
-        self._write(nearest.settled_tile(extract.with_day(cleaned).drop("date"), self.grid), batch_id, self.points_path)
+        settled = nearest.settled_tile(extract.with_day(cleaned), self.grid)
+        self._write(settled.select(*_names(POINT_LOG)), batch_id, self.points_path)
+
+    def _log_replaced(self, batch_id: int) -> None:
+        """Of each haul that an earlier batch logged too, list the point whose line comes later in the file."""
+        log = self.spark.read.schema(f"{POINT_LOG}, batch_id INT").parquet(self.points_path)
+        new = log.filter(F.col("batch_id") == batch_id).select(F.col("haul_id").alias("id"), F.col("row_no").alias("new_row"))
+        both = log.filter(F.col("batch_id") < batch_id).join(new, F.col("haul_id").eqNullSafe(F.col("id")))
+        loser = F.when(F.col("row_no") > F.col("new_row"), F.col("batch_id")).otherwise(F.lit(batch_id))
+        self._write(both.select("haul_id", loser.alias("logged_in")), batch_id, self.replaced_path)
 
     def _assigned(self, points: DataFrame) -> DataFrame:
         """Every point with its nearest tile; only those without a settled one are searched for."""
@@ -139,18 +149,18 @@ class IncrementalTileDays:
         if lat0 is None or open_points.isEmpty():
             return points
         found = nearest.nearest_tile(open_points.select("haul_id", "day", "lon", "lat", "depth"), self.grid, lat0)
-        return points.filter(F.col("tile_id").isNotNull()).unionByName(found.drop("d2"))
+        return points.filter(F.col("tile_id").isNotNull()).unionByName(found.select(*points.columns))
 
-    def _process_batch(self, changed: DataFrame, batch_id: int) -> None:
+    def _process_batch(self, lines: DataFrame, batch_id: int) -> None:
         self.grid.require_sea()
         # Build the grid's axes outside the block: they are reused by every later batch.
         self.grid.axes()
         with stage_tables(self.spark):
-            changed = materialize(changed)
-            self._write(changed, batch_id, self.log_path)
-            self._log_points(changed, batch_id)
+            self._write(lines, batch_id, self.log_path)
+            self._log_points(batch_id)
+            self._log_replaced(batch_id)
             days = extract.tile_days(self._assigned(materialize(self.points(batch_id))))
-            self._write(days.select(*(c.split()[0] for c in TILE_DAYS.split(", "))), batch_id, self.result_path)
+            self._write(days.select(*_names(TILE_DAYS)), batch_id, self.result_path)
         self._write(self.spark.range(1).select("id"), batch_id, self.finished_path)
 
     def start(self, lines: DataFrame, trigger: dict | None = None) -> StreamingQuery:
@@ -160,10 +170,10 @@ class IncrementalTileDays:
         available and stops. Restarting with the same ``state_dir`` resumes after the last
         committed batch.
         """
+        require_columns(lines.columns, REQUIRED["haul_records"], "haul line stream")
         writer = (
-            first_lines_stream(lines)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint_path)
+            lines.select(*(c for c in LINE_COLUMNS if c in lines.columns))
+            .writeStream.option("checkpointLocation", self.checkpoint_path)
             .foreachBatch(self._process_batch)
         )
         writer = writer.trigger(**(trigger or {"availableNow": True}))

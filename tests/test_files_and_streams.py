@@ -125,3 +125,18 @@ def test_stream_that_starts_with_bad_lines_keeps_running(spark, small_tables, tm
     # Hauls well inside a sea tile keep it, so later batches don't search for them again.
     points = job.points(up_to_batch=10)
     assert 0 < points.filter("tile_id IS NULL").count() < points.count()
+
+
+def test_stream_keeps_replaced_hauls_in_logs_and_nothing_in_memory(spark, small_tables, tmp_path):
+    lines, source = read_table(spark, small_tables, "haul_records").limit(60).localCheckpoint(), str(tmp_path / "lines")
+    # Made-up deliveries: all lines, the same lines again, then each haul's earlier line with another depth.
+    earlier = lines.withColumn("row_no", F.col("row_no") - 1_000_000).withColumn("profmax", F.lit(5000.0))
+    later = lines.withColumn("row_no", F.col("row_no") + 1_000_000).withColumn("profmax", F.lit(9000.0))
+    job = IncrementalTileDays(spark, small_tables, str(tmp_path / "state"))
+    for delivery in (lines, lines, earlier, later):
+        delivery.write.mode("append").parquet(source)
+        job.start(spark.readStream.schema(haul_line_schema()).parquet(source)).awaitTermination()
+        assert sorted(job.latest().collect()) == sorted(job.rebuild().collect())
+    assert {r.deepest_depth for r in job.latest().collect()} == {5000.0}
+    # A state store would hold every haul in the executors' memory.
+    assert not (tmp_path / "state" / "checkpoint" / "state").exists()
