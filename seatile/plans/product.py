@@ -10,17 +10,16 @@ readers take only the runs that the log names. Nothing stored is compared or del
 
 from __future__ import annotations
 
+import csv
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from seatile.operators import extract, regions
 from seatile.plans.tile_tables import HaulWorkspace
 from seatile.session import materialize, stage_tables
-from seatile.sources.csvfiles import files_by_header, list_files
 
 # Names the write that a stored row and a log row belong to.
 RUN = "run_id"
@@ -179,21 +178,36 @@ def amalgamate_tiles(spark: SparkSession, product_root: str, types: dict[str, st
 
     ``tile_id`` comes from the first run of digits in each file's name. Known series columns get
     their types back (``types`` overrides); others stay text. No files gives an empty table.
+
+    There may be a file per sea tile of a fine grid, so tasks open them, each file once. The driver only sees the
+    different header lines. A task holds one file at a time: a tile's series, bounded by its days × levels.
     """
-    files = [f for f in list_files(spark, product_root, "*.csv") if "/csv/all/" in f]
+    texts = spark.read.text(product_root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    stem = F.regexp_replace(F.col("_metadata.file_name"), r"[.][^.]*$", "")
+    files = materialize(
+        texts.filter(F.col("_metadata.file_path").contains("/csv/all/"))
+        .select(F.regexp_extract(stem, r"([0-9]+)", 1).cast("bigint").alias("tile_id"), F.split("value", r"\r\n|\r|\n").alias("lines"))
+        .select("tile_id", F.col("lines")[0].alias("header"), F.slice("lines", 2, F.size("lines")).alias("lines"))
+        .filter("header <> ''")
+    )
+    headers = {
+        r.header: [name.strip() for name in next(csv.reader([r.header.lstrip("\ufeff")]))] for r in files.select("header").distinct().collect()
+    }
+    if not headers:
+        return spark.createDataFrame([], "tile_id BIGINT")
     wanted = {**SERIES_TYPES, **(types or {})}
-    out = None
-    for header, paths in sorted(files_by_header(spark, files).items()):
-        names = [name.strip() for name in header]
-        schema = StructType([StructField(name, StringType()) for name in names])
-        rows = spark.read.schema(schema).option("header", True).csv(paths)
-        stem = F.regexp_replace(F.col("_metadata.file_name"), r"[.][^.]*$", "")
-        part = rows.select(
-            F.regexp_extract(stem, r"([0-9]+)", 1).cast("bigint").alias("tile_id"),
-            *[F.col(f"`{c}`").cast(wanted.get(c, "string")).alias(c) for c in names if c != "tile_id"],
-        )
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return spark.createDataFrame([], "tile_id BIGINT") if out is None else out
+    width = max(map(len, headers.values()))
+    rows = files.select("tile_id", "header", F.explode("lines").alias("line")).filter(F.trim("line") != "").select(
+        "tile_id", "header", F.from_csv("line", ", ".join(f"_{k} STRING" for k in range(width))).alias("fields")
+    )
+
+    def field(name: str) -> Column:
+        """The field called ``name``, wherever the row's file has it."""
+        places = [F.when(F.col("header") == line, F.col(f"fields._{names.index(name)}")) for line, names in headers.items() if name in names]
+        return F.coalesce(*places).cast(wanted.get(name, "string")).alias(name)
+
+    found = dict.fromkeys(name for names in sorted(headers.values()) for name in names if name != "tile_id")
+    return rows.select("tile_id", *map(field, found))
 
 
 def publish(tables: dict[str, DataFrame], prefix: str, slug: str, compression: str = "zstd") -> dict[str, str]:

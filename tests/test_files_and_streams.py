@@ -48,6 +48,19 @@ def test_tile_csvs_merge_by_column_name(spark, tmp_path):
     assert [(r.tile_id, r.seq, r.depth, r.thetao) for r in rows] == [(146, 1, 0.5, 14.25), (325, 1, 2.5, 13.5)]
 
 
+def test_tile_csvs_are_opened_by_tasks_only(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "bbox_00" / "csv" / "all"
+    folder.mkdir(parents=True)
+    (folder / "00007.csv").write_text('\ufeffseq, note\r\n1,"a, b"\r\n\r\n2,\r\n', newline="")
+    (folder / "00008.csv").write_text("depth,seq\n0.5,3\n")
+    (folder / "00009.csv").write_text("")
+    (tmp_path / "00010.csv").write_text("seq\n4\n")
+    # Opening files one by one on the driver takes hours for a fine grid.
+    monkeypatch.setattr("seatile.sources.csvfiles.ThreadPoolExecutor", None)
+    rows = amalgamate_tiles(spark, str(tmp_path)).select("tile_id", "seq", "depth", "note").collect()
+    assert {tuple(r) for r in rows} == {(7, 1, None, "a, b"), (7, 2, None, None), (8, 3, 0.5, None)}
+
+
 def test_request_window_and_padding(spark):
     td = spark.createDataFrame(
         [(146, dt.datetime(2021, 1, 5), 1.0, 40.0, 0.2)],
